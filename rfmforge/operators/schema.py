@@ -80,6 +80,14 @@ def _typed(source: Column, dtype: T.DataType, role: str) -> Column:
     return source.try_cast("double")
 
 
+def role_column(df: DataFrame, source: str, role: str) -> Column:
+    """One source column typed for its role (without checking the rest of a mapping)."""
+    dtype = field_type(df.schema, source)
+    if dtype is None:
+        raise ValueError(f"mapped column not in the input: {source}")
+    return _typed(F.col(source), dtype, role).alias(role)
+
+
 def normalize(df: DataFrame, mapping: Mapping[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical transactions: one row per input row with the mapped roles, in role order.
 

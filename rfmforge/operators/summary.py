@@ -50,8 +50,15 @@ def _range(lo: Column, hi: Column, suffix: str = "") -> Column:
 
 
 def _money_text(cents: Column) -> Column:
-    # Two fixed decimals from an exact number of cents, e.g. -100.00 or 300.01.
-    return F.format_string("%.2f", (cents.cast("decimal(38,0)") / 100).cast("decimal(38,2)"))
+    """Two fixed decimals from an exact number of cents, e.g. ``-100.00`` or ``300.01``."""
+    text = F.abs(cents).cast("string")
+    # lpad would cut longer text, so pad only short values.
+    digits = F.when(F.length(text) < 3, F.lpad(text, 3, "0")).otherwise(text)
+    sign = F.when(cents < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(
+        cents.isNotNull(),
+        F.concat(sign, digits.substr(F.lit(1), F.length(digits) - 2), F.lit("."), F.substring(digits, -2, 2)),
+    )
 
 
 def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
