@@ -23,7 +23,7 @@ from rfmforge.operators.scoring import label, score
 from rfmforge.operators.summary import basket_by_segment as _basket_by_segment
 from rfmforge.operators.summary import score_cells, segment_summary as _segment_summary, tier_label_counts
 from rfmforge.functions.ids import repeatable_uid
-from rfmforge.plans import insights, periods as P
+from rfmforge.plans import insights, ml, periods as P
 from rfmforge.plans.requests import request_periods as _request_periods
 from rfmforge.plans.requests import run_requests, validate_requests
 from rfmforge.plans.rfm import run_rfm_job, segments
@@ -604,3 +604,16 @@ def rfm_job_requests(spark: SparkSession, folder: str) -> DataFrame:
     sources = _sources(spark, folder)
     validated = validate_requests(table(spark, folder, "rfm_requests"), {n: d.schema for n, d in sources.items()})
     return run_requests(spark, validated, sources, fresh_folder(spark, "rfm-requests"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """2024 customers grouped into five clusters by recency, frequency and spend."""
+    return ml.kmeans_clusters(_profile_2024(spark, folder))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability of each labelled customer from its history before the label date."""
+    return ml.churn_propensity(lines_tx(spark, folder), table(spark, folder, "retention_labels"))
