@@ -85,51 +85,41 @@ def quintile_cutpoints(
     for f in FIFTHS:
         p = f / 5
         probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = vals.groupBy(*gk).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("x", probs, accuracy).alias("_b")
-    )
+    stats = vals.groupBy(*gk).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("x", probs, accuracy).alias("_b"))
     brackets = stats.select(
-        *gk,
-        *[_rank(f, F.col("_n")).alias(f"_k{i}") for i, f in enumerate(FIFTHS)],
-        *[F.col("_b")[2 * i].alias(f"_lo{i}") for i in range(len(FIFTHS))],
-        *[F.col("_b")[2 * i + 1].alias(f"_hi{i}") for i in range(len(FIFTHS))],
-    )
-    # Bounded: one row per key and measure.  Without keys it is three rows.
-    joined = vals.join(F.broadcast(brackets) if not keys else brackets, gk)
-    below = joined.groupBy(*gk).agg(
-        *[F.count_if(F.col("x") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(len(FIFTHS))],
-        *[F.first(f"_k{i}").alias(f"_k{i}") for i in range(len(FIFTHS))],
-    )
-    below_long = below.select(
         *gk,
         F.explode(
-            F.array(*[F.struct(F.lit(i).alias("_i"), F.col(f"_below{i}").alias("_below"), F.col(f"_k{i}").alias("_k")) for i in range(len(FIFTHS))])
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_i"),
+                        _rank(f, F.col("_n")).alias("_k"),
+                        F.col("_b")[2 * i].alias("_lo"),
+                        F.col("_b")[2 * i + 1].alias("_hi"),
+                    )
+                    for i, f in enumerate(FIFTHS)
+                ]
+            )
         ).alias("_c"),
-    ).select(*gk, "_c._i", "_c._below", "_c._k")
-    hits = F.filter(
-        F.array(*[F.when((F.col("x") >= F.col(f"_lo{i}")) & (F.col("x") <= F.col(f"_hi{i}")), F.lit(i)) for i in range(len(FIFTHS))]),
-        lambda e: e.isNotNull(),
-    )
-    candidates = (
-        joined.select(*gk, "x", F.explode(hits).alias("_i")).groupBy(*gk, "_i", "x").agg(F.count(F.lit(1)).alias("_c"))
+    ).select(*gk, "_c.*")
+    # Bounded: four rows per key and measure (twelve without keys).
+    joined = vals.join(F.broadcast(brackets) if not keys else brackets, gk).where(F.col("x") <= F.col("_hi"))
+    # Values under a bracket collapse into one NULL-keyed count per cut; only
+    # the distinct values inside a bracket survive as their own rows.
+    inside = F.when(F.col("x") >= F.col("_lo"), F.col("x"))
+    counted = joined.groupBy(*gk, "_i", "_k", inside.alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*gk, "_i").orderBy(F.col("_x").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    w = Window.partitionBy(*gk, "_i").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = candidates.join(below_long, [*gk, "_i"]).withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-    picked = ranked.groupBy(*gk, "_i").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_k"), F.col("x"))).alias("_cut"),
-        F.first("_below").alias("_below"),
-        F.max("_cum").alias("_top"),
-        F.first("_k").alias("_k"),
+    ranked = counted.withColumn("_cum", F.sum("_c").over(w))
+    hit = ranked.groupBy(*gk, "_i").agg(
+        F.min(F.when(F.col("_cum") >= F.col("_k"), F.struct(F.col("_cum"), F.col("_x")))).alias("_hit")
     )
-    checked = picked.select(
-        *gk,
-        "_i",
-        F.when(
-            (F.col("_below") < F.col("_k")) & (F.col("_top") >= F.col("_k")), F.col("_cut")
-        ).otherwise(F.raise_error(F.lit("quantile bracket missed its cut")).cast("double")).alias("_cut"),
+    cut = F.when(F.col("_hit._x").isNotNull(), F.col("_hit._x")).otherwise(
+        F.raise_error(F.lit("quantile bracket missed its cut")).cast("double")
     )
-    wide = checked.groupBy(*gk).agg(
-        *[F.max(F.when(F.col("_i") == i, F.col("_cut"))).alias(CUT_COLUMNS[i]) for i in range(len(FIFTHS))]
+    wide = hit.groupBy(*gk).agg(
+        *[F.max(F.when(F.col("_i") == i, cut)).alias(CUT_COLUMNS[i]) for i in range(len(FIFTHS))]
     )
     return _finish(wide, profile, keys, skeleton)
 

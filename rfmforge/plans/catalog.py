@@ -183,7 +183,8 @@ def customer_uid_repeatable(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profile_2024(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_profile(lines_tx(spark, folder), YEAR_2024)
+    # Read by several cut aggregates: computed once.
+    return materialize(customer_profile(lines_tx(spark, folder), YEAR_2024))
 
 
 def quintile_cutpoints_2024(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,7 +260,7 @@ def cutpoints_by_period(spark: SparkSession, folder: str) -> DataFrame:
     periods = P.resolve_periods(table(spark, folder, "analysis_periods"), tx)
     from rfmforge.operators.profile import period_profiles
 
-    prof = period_profiles(tx, periods)
+    prof = materialize(period_profiles(tx, periods))
     return quintile_cutpoints(prof, ["period_id"], skeleton=periods)
 
 

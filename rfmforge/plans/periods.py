@@ -20,6 +20,7 @@ from rfmforge.operators.cutpoints import quintile_cutpoints
 from rfmforge.operators.profile import period_profiles
 from rfmforge.operators.scoring import label, score
 from rfmforge.sources.files import write_table
+from rfmforge.sources.workspace import materialize
 
 PERIOD_COLUMNS = ("period_id", "start_date", "end_date", "whole_end_day", "end_bound")
 
@@ -59,7 +60,7 @@ def month_ends(year: int) -> list[dt.date]:
 
 def period_segments(tx: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customer tables of every period (keyed by ``period_id``) and their cuts."""
-    prof = period_profiles(tx, periods)
+    prof = materialize(period_profiles(tx, periods))
     cuts = quintile_cutpoints(prof, ["period_id"], skeleton=periods)
     return label(score(prof, cuts, ["period_id"])), cuts
 

@@ -52,10 +52,12 @@ def segments(
 
     ``dims`` defaults to every mapped dimension.  ``cut_error`` switches to
     approximate cuts with that relative rank error.  Returns the table and
-    its cut points.
+    its cut points.  The profile is computed eagerly, once.
     """
     dims = mapped_dimensions(tx) if dims is None else tuple(dims)
-    prof = customer_profile(tx, period, dims, gap_dims)
+    # The profile feeds three cut aggregates and the scoring; computing it
+    # once into the checkpoint folder keeps the transactions to a single scan.
+    prof = materialize(customer_profile(tx, period, dims, gap_dims))
     cuts = quintile_cutpoints(prof) if cut_error is None else approx_quintile_cutpoints(prof, relative_error=cut_error)
     return label(score(prof, cuts)), cuts
 
