@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # The writer trims spaces by default, which would change ids such as 'GUEST '.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -53,7 +56,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "append", single_file: bool
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` back into typed rows."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", mode="FAILFAST").csv(path)
+    # Only an unquoted empty field is NULL; a quoted empty field is empty text.
+    # The reader reports unquoted empty fields as its null marker, so the marker
+    # must differ from the empty text that quoted fields give.
+    options = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
