@@ -44,6 +44,14 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", **op
     return spark.read.format(fmt).options(**options).load(path)
 
 
+def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write Avro files, finding the built-in writer by class name when needed."""
+    try:
+        df.write.format("avro").mode(mode).save(path)
+    except Exception:
+        df.write.format(AVRO_CLASS).mode(mode).save(path)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "append", single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header line.
 
