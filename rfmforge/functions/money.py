@@ -25,6 +25,30 @@ def exact(col: Column | str) -> Column:
     return c.try_cast(EXACT)
 
 
+# Whole cents are exact in a long for any realistic total (up to 9e16).
+CENT_LIMIT = 1e13
+
+
+def exact_parts(col: Column | str) -> tuple[Column, Column]:
+    """Split a double into an exact sum-friendly pair: (whole cents as long, or else a decimal).
+
+    Values with at most two decimals (all money) become whole cents, which sum
+    as longs inside generated code; any other value takes the decimal path.
+    Together the two sums are the exact decimal total.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    cents = F.round(c * 100)
+    fits = (F.abs(c) < CENT_LIMIT) & (cents / 100 == c)
+    return F.when(fits, cents.cast("long")), F.when(~fits, c.try_cast(EXACT))
+
+
+def exact_total(cents_sum: Column, decimal_sum: Column) -> Column:
+    """The exact decimal total of :func:`exact_parts` sums; NULL when both are NULL."""
+    whole = (cents_sum.cast("decimal(38,0)") / 100).cast(EXACT)
+    both = F.coalesce(whole, F.lit(0).cast(EXACT)) + F.coalesce(decimal_sum, F.lit(0).cast(EXACT))
+    return F.when(cents_sum.isNotNull() | decimal_sum.isNotNull(), both.cast(EXACT))
+
+
 def round_to_double(dec: Column, places: int = 2) -> Column:
     """Round a decimal half away from zero and return it as a double."""
     return F.round(dec, places).cast("double")

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rfmforge.functions.money import EXACT, exact, round_to_double
+from rfmforge.functions.money import EXACT, exact_parts, exact_total, round_to_double
 from rfmforge.operators.period import Period
 
 # Dimensions whose gap sequence runs within the dimension value.
@@ -67,6 +67,16 @@ def _latency_telescoped(rows_in: Column, min_in: Column, max_in: Column, previou
     )
 
 
+def with_totals(agg: DataFrame) -> DataFrame:
+    """Exact ``_amount`` and ``_orders`` from their cent and decimal partial sums."""
+    return agg.withColumns(
+        {
+            "_amount": exact_total(F.col("_amt_c"), F.col("_amt_d")),
+            "_orders": exact_total(F.col("_ord_c"), F.col("_ord_d")),
+        }
+    )
+
+
 def _finish(agg: DataFrame, keys: Sequence[str], start: Column, end: Column, has_orders: bool, latency: Column) -> DataFrame:
     cols = [F.col(k) for k in keys]
     cols += [
@@ -106,12 +116,16 @@ def customer_profile(
     base = tx.where(period.upper(ts))
     inside = ts >= period.start_ts()
 
+    amt_c, amt_d = exact_parts("amount")
+    ord_c, ord_d = exact_parts("orders") if has_orders else (_null("long"), _null(EXACT))
     parts = {
         "_n": inside.cast("long"),
         "_id": F.when(inside, F.col("track_id")),
-        "_amt": F.when(inside, exact("amount")),
+        "_amt_c": F.when(inside, amt_c),
+        "_amt_d": F.when(inside, amt_d),
         "_ts_in": F.when(inside, ts),
-        "_ord": F.when(inside, exact("orders")) if has_orders else _null(EXACT),
+        "_ord_c": F.when(inside, ord_c),
+        "_ord_d": F.when(inside, ord_d),
         "_before": F.when(~inside, ts),
         "_gap": _null("long"),
         "_null_gap": F.lit(0).cast("long"),
@@ -128,9 +142,11 @@ def customer_profile(
             *[F.col(f"_first.{d}").alias(d) for d in ties],
             F.lit(0).cast("long").alias("_n"),
             _null("string").alias("_id"),
-            _null(EXACT).alias("_amt"),
+            _null("long").alias("_amt_c"),
+            _null(EXACT).alias("_amt_d"),
             _null("timestamp_ntz").alias("_ts_in"),
-            _null(EXACT).alias("_ord"),
+            _null("long").alias("_ord_c"),
+            _null(EXACT).alias("_ord_d"),
             _null("timestamp_ntz").alias("_before"),
             F.col("_gap"),
             F.col("_gap").isNull().cast("long").alias("_null_gap"),
@@ -140,14 +156,17 @@ def customer_profile(
     agg = rows.groupBy(*grain).agg(
         F.sum("_n").alias("_rows_in"),
         F.count("_id").alias("_frequency"),
-        F.sum("_amt").alias("_amount"),
+        F.sum("_amt_c").alias("_amt_c"),
+        F.sum("_amt_d").alias("_amt_d"),
         F.min("_ts_in").alias("_min_in"),
         F.max("_ts_in").alias("_max_in"),
-        F.sum("_ord").alias("_orders"),
+        F.sum("_ord_c").alias("_ord_c"),
+        F.sum("_ord_d").alias("_ord_d"),
         F.max("_before").alias("_last_before"),
         F.sum("_gap").alias("_lat_sum"),
         F.sum("_null_gap").alias("_null_gaps"),
     )
+    agg = with_totals(agg)
     if ties:
         latency = F.coalesce(
             F.col("_lat_sum"), F.when(F.col("_rows_in") > F.col("_null_gaps"), F.lit(0).cast("long"))
@@ -171,18 +190,18 @@ def period_profiles(tx: DataFrame, periods: DataFrame) -> DataFrame:
     ts = F.col("tranx_date")
     day = F.to_date(ts)
     midnight = ts == day.cast("timestamp_ntz")
+    amt_c, amt_d = exact_parts("amount")
+    ord_c, ord_d = exact_parts("orders") if has_orders else (_null("long"), _null(EXACT))
     aggs = [
         F.count(F.lit(1)).alias("_n"),
         F.count("track_id").alias("_n_id"),
-        F.sum(exact("amount")).alias("_amt"),
         F.min(ts).alias("_min_ts"),
         F.max(ts).alias("_max_ts"),
         F.count_if(midnight).alias("_n_mid"),
         F.count(F.when(midnight, F.col("track_id"))).alias("_n_id_mid"),
-        F.sum(F.when(midnight, exact("amount"))).alias("_amt_mid"),
     ]
-    if has_orders:
-        aggs += [F.sum(exact("orders")).alias("_ord"), F.sum(F.when(midnight, exact("orders"))).alias("_ord_mid")]
+    for name, part in (("_amt_c", amt_c), ("_amt_d", amt_d), ("_ord_c", ord_c), ("_ord_d", ord_d)):
+        aggs += [F.sum(part).alias(name), F.sum(F.when(midnight, part)).alias(f"{name}_mid")]
     daily = tx.where(ts.isNotNull()).groupBy("track_id", day.alias("_d")).agg(*aggs)
     daily = daily.withColumn("_prev", F.lag("_d").over(Window.partitionBy("track_id").orderBy("_d")))
 
@@ -203,10 +222,9 @@ def period_profiles(tx: DataFrame, periods: DataFrame) -> DataFrame:
     picked = {
         "_n": pick("_n", F.col("_n_mid")),
         "_id": pick("_n_id", F.col("_n_id_mid")),
-        "_amt": pick("_amt", F.col("_amt_mid")),
         "_lo": pick("_min_ts", mid_ts),
         "_hi": pick("_max_ts", mid_ts),
-        "_ord": pick("_ord", F.col("_ord_mid")) if has_orders else _null(EXACT),
+        **{k: pick(k, F.col(f"{k}_mid")) for k in ("_amt_c", "_amt_d", "_ord_c", "_ord_d")},
     }
     j = j.select("period_id", "start_date", "end_date", "track_id", "_d", "_prev", *[v.alias(k) for k, v in picked.items()])
     agg = (
@@ -215,12 +233,12 @@ def period_profiles(tx: DataFrame, periods: DataFrame) -> DataFrame:
         .agg(
             F.sum("_n").alias("_rows_in"),
             F.sum("_id").alias("_frequency"),
-            F.sum("_amt").alias("_amount"),
             F.min("_lo").alias("_min_in"),
             F.max("_hi").alias("_max_in"),
-            F.sum("_ord").alias("_orders"),
+            *[F.sum(k).alias(k) for k in ("_amt_c", "_amt_d", "_ord_c", "_ord_d")],
             F.min_by("_prev", "_d").alias("_first_prev"),
         )
     )
+    agg = with_totals(agg)
     latency = _latency_telescoped(F.col("_rows_in"), F.col("_min_in"), F.col("_max_in"), F.col("_first_prev"))
     return _finish(agg, ("period_id", "track_id"), F.col("start_date"), F.col("end_date"), has_orders, latency)

@@ -63,10 +63,12 @@ class ProfileStore:
             new = old.select("track_id", *STATE_COLUMNS).unionByName(new).groupBy("track_id").agg(
                 F.sum("_rows_in").alias("_rows_in"),
                 F.sum("_frequency").alias("_frequency"),
-                F.sum("_amount").alias("_amount"),
+                F.sum("_amt_c").alias("_amt_c"),
+                F.sum("_amt_d").alias("_amt_d"),
                 F.min("_min_in").alias("_min_in"),
                 F.max("_max_in").alias("_max_in"),
-                F.sum("_orders").alias("_orders"),
+                F.sum("_ord_c").alias("_ord_c"),
+                F.sum("_ord_d").alias("_ord_d"),
                 F.max("_last_before").alias("_last_before"),
             )
         target = f"v{len(done) + 1:06d}-{uuid.uuid4().hex[:8]}"

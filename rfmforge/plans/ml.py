@@ -20,7 +20,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmforge.functions.money import exact
 
 
 def kmeans_clusters(profile: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
@@ -62,8 +61,8 @@ def history_features(tx: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy(F.col("track_id").alias("customer_id"), F.to_date("tranx_date").alias("_d"))
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum(exact("amount")).alias("_amt"),
-            F.sum(exact("orders")).alias("_qty"),
+            F.sum("amount").alias("_amt"),
+            F.sum("orders").alias("_qty"),
         )
     )
     hist = daily.join(labels.select("customer_id", "as_of"), "customer_id").where(F.col("_d") < F.col("as_of"))
@@ -72,8 +71,8 @@ def history_features(tx: DataFrame, labels: DataFrame) -> DataFrame:
         F.min("_d").alias("_first"),
         F.sum("_n").alias("frequency"),
         F.count(F.lit(1)).alias("active_days"),
-        F.sum("_amt").cast("double").alias("spend"),
-        F.sum("_qty").cast("double").alias("quantity"),
+        F.sum("_amt").alias("spend"),
+        F.sum("_qty").alias("quantity"),
     )
     j = labels.join(agg, "customer_id", "left")
     has = F.col("_last").isNotNull()

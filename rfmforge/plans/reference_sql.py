@@ -339,3 +339,84 @@ ORACLE_SQL = {
     "rfm_job_lines_view": RFM_JOB_LINES_VIEW_SQL,
     "rfm_all_sources": RFM_ALL_SOURCES_SQL,
 }
+
+
+# ------------------------------------------------------------------ many periods
+
+
+def periods_profile_sql(tx: str, periods: str) -> str:
+    """Profiles per period and customer; ``periods`` has period_id, start_date, end_date, whole_end_day."""
+    return f"""WITH t AS ({tx}),
+g AS (SELECT *, date_diff('day', (lag(tranx_date) OVER (PARTITION BY track_id ORDER BY tranx_date ASC NULLS FIRST))::DATE,
+                tranx_date::DATE) AS lag_diff FROM t),
+per AS ({periods}),
+p AS (SELECT per.period_id, per.start_date, per.end_date, g.* EXCLUDE (lag_diff), g.lag_diff FROM g JOIN per
+      ON g.tranx_date >= per.start_date::TIMESTAMP AND CASE WHEN per.whole_end_day
+         THEN g.tranx_date < per.end_date + INTERVAL 1 DAY ELSE g.tranx_date <= per.end_date::TIMESTAMP END)
+SELECT period_id, track_id, count(track_id)::BIGINT AS frequency, min(tranx_date) AS min_tranx_date,
+  max(tranx_date) AS max_tranx_date, date_diff('day', max(tranx_date)::DATE, any_value(end_date))::INT AS recency,
+  round(sum(amount::DECIMAL(38,10)), 2)::DOUBLE AS monetary_value,
+  sum(orders::VARCHAR::DECIMAL(38,18))::DOUBLE AS total_orders,
+  any_value(start_date) AS start_date, any_value(end_date) AS end_date, sum(lag_diff)::BIGINT AS total_latency
+FROM p GROUP BY period_id, track_id"""
+
+
+BOUNDS = ANALYSIS_PERIOD_BOUNDS_SQL.replace("FROM purchase_lines", "FROM purchase_lines")
+PERIOD_PROFILES = periods_profile_sql(LINES, BOUNDS)
+PERIOD_CUSTOMERS = customers_sql(PERIOD_PROFILES, ("period_id",))
+
+CUTPOINTS_BY_PERIOD_SQL = f"""WITH m(measure) AS (VALUES ('recency'), ('frequency'), ('monetary_value')),
+k AS (SELECT period_id, measure FROM analysis_periods, m),
+c AS ({cuts_sql(PERIOD_PROFILES, ('period_id',))})
+SELECT k.period_id, k.measure, q20, q40, q60, q80 FROM k LEFT JOIN c USING (period_id, measure)"""
+
+PERIOD_SNAPSHOTS_SQL = f"""SELECT period_id, track_id, frequency, recency, monetary_value, total_latency, rfm_score,
+  segments, sub_segments FROM ({PERIOD_CUSTOMERS})"""
+
+SEGMENT_COUNTS_PER_PERIOD_SQL = f"""WITH c AS (SELECT period_id, segments, sub_segments, count(track_id)::BIGINT AS customers
+  FROM ({PERIOD_CUSTOMERS}) GROUP BY ALL)
+SELECT *, CASE WHEN sum(customers) OVER (PARTITION BY period_id) > 0
+  THEN customers / sum(customers) OVER (PARTITION BY period_id) END AS share FROM c"""
+
+QUARTERS = """SELECT period_id, start_date, end_date, whole_end_day FROM analysis_periods
+WHERE period_name IN ('quarter 2024-Q2', 'quarter 2024-Q3')"""
+SEGMENT_MIGRATION_SQL = f"""WITH s AS ({customers_sql(periods_profile_sql(LINES, QUARTERS), ('period_id',))}),
+q AS (SELECT period_name, period_id FROM analysis_periods),
+a AS (SELECT track_id, sub_segments FROM s JOIN q USING (period_id) WHERE period_name = 'quarter 2024-Q2' AND track_id IS NOT NULL),
+b AS (SELECT track_id, sub_segments FROM s JOIN q USING (period_id) WHERE period_name = 'quarter 2024-Q3' AND track_id IS NOT NULL)
+SELECT coalesce(a.sub_segments, 'absent') AS from_label, coalesce(b.sub_segments, 'absent') AS to_label,
+  count(*)::BIGINT AS customers FROM a FULL OUTER JOIN b USING (track_id) GROUP BY ALL"""
+
+MONTH_ENDS = """SELECT row_number() OVER (ORDER BY e) AS period_id, (e - INTERVAL 90 DAY)::DATE AS start_date, e AS end_date,
+  true AS whole_end_day FROM (SELECT (DATE '2024-01-01' + INTERVAL (m) MONTH + INTERVAL 1 MONTH - INTERVAL 1 DAY)::DATE AS e
+  FROM range(12) r(m))"""
+ROLLING_TRAILING_SEGMENTS_SQL = f"""SELECT end_date AS as_of, segments, count(track_id)::BIGINT AS customers
+FROM ({customers_sql(periods_profile_sql(LINES, MONTH_ENDS), ('period_id',))}) GROUP BY ALL"""
+
+JOB_LINES = """SELECT customer_id AS track_id, tranx_date, gross_amount AS amount, quantity AS orders FROM purchase_lines"""
+ON_TIME_LINES = JOB_LINES + " WHERE arrived_at < TIMESTAMP '2025-01-01 00:00:00'"
+LATE_ARRIVAL_IMPACT_SQL = f"""WITH a AS ({customers_sql(profile_sql(ON_TIME_LINES, *P2024))}),
+b AS ({customers_sql(profile_sql(JOB_LINES, *P2024))})
+SELECT track_id, a.segments AS on_time_segment, a.sub_segments AS on_time_label, b.segments AS final_segment,
+  b.sub_segments AS final_label
+FROM (SELECT * FROM a WHERE track_id IS NOT NULL) a FULL OUTER JOIN (SELECT * FROM b WHERE track_id IS NOT NULL) b USING (track_id)
+WHERE a.segments IS DISTINCT FROM b.segments OR a.sub_segments IS DISTINCT FROM b.sub_segments"""
+
+SEGMENT_SUMMARY_BY_REGISTER_SQL = f"""SELECT segments, sub_segments, r.country AS home_country, r.customer_type AS home_type,
+  count(c.track_id)::BIGINT AS customers, round(sum(monetary_value::DECIMAL(38,2)), 2)::DOUBLE AS total_monetary_value,
+  count(c.track_id) FILTER (WHERE r.buyer_id IS NULL)::BIGINT AS unregistered
+FROM ({CUSTOMERS_2024}) c LEFT JOIN buyers r ON r.buyer_id = c.track_id GROUP BY ALL"""
+
+CUSTOMER_UID_REPEATABLE_KEYS_SQL = "SELECT track_id, start_date, end_date FROM (" + PROFILE_2024 + ")"
+
+ORACLE_SQL.update(
+    {
+        "cutpoints_by_period": CUTPOINTS_BY_PERIOD_SQL,
+        "period_snapshots": PERIOD_SNAPSHOTS_SQL,
+        "segment_counts_per_period": SEGMENT_COUNTS_PER_PERIOD_SQL,
+        "segment_migration": SEGMENT_MIGRATION_SQL,
+        "rolling_trailing_segments": ROLLING_TRAILING_SEGMENTS_SQL,
+        "late_arrival_impact": LATE_ARRIVAL_IMPACT_SQL,
+        "segment_summary_by_register": SEGMENT_SUMMARY_BY_REGISTER_SQL,
+    }
+)

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rfmforge.functions.money import exact, round_to_double
+from rfmforge.functions.money import EXACT, exact_parts, exact_total, round_to_double
 from rfmforge.operators.period import Period
-from rfmforge.operators.profile import _latency_telescoped
+from rfmforge.operators.profile import _latency_telescoped, with_totals
 from rfmforge.operators.schema import normalize
 from rfmforge.operators.cutpoints import quintile_cutpoints
 from rfmforge.operators.scoring import label, score
@@ -35,7 +35,7 @@ from rfmforge.operators.summary import tier_label_counts
 from rfmforge.sources.feed import typed_feed, with_reason
 from rfmforge.streaming.sinks import changelog, latest, write_batch
 
-STATE_COLUMNS = ("_rows_in", "_frequency", "_amount", "_min_in", "_max_in", "_orders", "_last_before")
+STATE_COLUMNS = ("_rows_in", "_frequency", "_amt_c", "_amt_d", "_min_in", "_max_in", "_ord_c", "_ord_d", "_last_before")
 
 
 def profile_state(tx: DataFrame, period: Period) -> DataFrame:
@@ -44,13 +44,17 @@ def profile_state(tx: DataFrame, period: Period) -> DataFrame:
     inside = ts >= period.start_ts()
     base = tx.where(period.upper(ts))
     has_orders = "orders" in tx.columns
+    amt_c, amt_d = exact_parts("amount")
+    ord_c, ord_d = exact_parts("orders") if has_orders else (F.lit(None).cast("long"), F.lit(None).cast(EXACT))
     return base.groupBy("track_id").agg(
         F.sum(inside.cast("long")).alias("_rows_in"),
         F.count(F.when(inside, F.col("track_id"))).alias("_frequency"),
-        F.sum(F.when(inside, exact("amount"))).alias("_amount"),
+        F.sum(F.when(inside, amt_c)).alias("_amt_c"),
+        F.sum(F.when(inside, amt_d)).alias("_amt_d"),
         F.min(F.when(inside, ts)).alias("_min_in"),
         F.max(F.when(inside, ts)).alias("_max_in"),
-        (F.sum(F.when(inside, exact("orders"))) if has_orders else F.lit(None).cast("decimal(38,18)")).alias("_orders"),
+        F.sum(F.when(inside, ord_c)).alias("_ord_c"),
+        F.sum(F.when(inside, ord_d)).alias("_ord_d"),
         F.max(F.when(~inside, ts)).alias("_last_before"),
     )
 
@@ -58,6 +62,7 @@ def profile_state(tx: DataFrame, period: Period) -> DataFrame:
 def profile_from_state(state: DataFrame, period: Period) -> DataFrame:
     """Customer profiles (without period columns) from state rows."""
     latency = _latency_telescoped(F.col("_rows_in"), F.col("_min_in"), F.col("_max_in"), F.col("_last_before"))
+    state = with_totals(state)
     return state.where(F.col("_rows_in") > 0).select(
         "track_id",
         F.col("_frequency").alias("frequency"),
@@ -102,12 +107,14 @@ def daily_sales_state(lines: DataFrame, close_after_days: int = 3) -> DataFrame:
     day = F.to_date("tranx_date")
     closes = F.date_add(day, close_after_days + 1).cast("timestamp_ntz")
     on_time = F.col("arrived_at") < closes
+    cents, dec = exact_parts("gross_amount")
     return (
         lines.where(F.col("tranx_date").isNotNull())
         .groupBy(day.alias("sale_date"))
         .agg(
             F.sum(on_time.cast("long")).alias("lines_on_time"),
-            F.sum(F.when(on_time, exact("gross_amount"))).alias("_gross"),
+            F.sum(F.when(on_time, cents)).alias("_gross_c"),
+            F.sum(F.when(on_time, dec)).alias("_gross_d"),
             F.sum((~on_time).cast("long")).alias("late_lines"),
         )
     )
@@ -122,7 +129,10 @@ def current_daily_sales(spark: SparkSession, table: str) -> DataFrame:
     """Daily totals as of the last committed batch."""
     rows = latest(spark.read.parquet(table), ["sale_date"])
     return rows.select(
-        "sale_date", "lines_on_time", round_to_double(F.col("_gross")).alias("gross_on_time"), "late_lines"
+        "sale_date",
+        "lines_on_time",
+        round_to_double(exact_total(F.col("_gross_c"), F.col("_gross_d"))).alias("gross_on_time"),
+        "late_lines",
     )
 
 

@@ -46,6 +46,13 @@ REPORTS = {
     "rfm_job_event_purchases": C.rfm_job_event_purchases,
     "rfm_job_lines_view": C.rfm_job_lines_view,
     "rfm_all_sources": C.rfm_all_sources,
+    "cutpoints_by_period": C.cutpoints_by_period,
+    "period_snapshots": C.period_snapshots,
+    "segment_counts_per_period": C.segment_counts_per_period,
+    "segment_migration": C.segment_migration,
+    "rolling_trailing_segments": C.rolling_trailing_segments,
+    "late_arrival_impact": C.late_arrival_impact,
+    "segment_summary_by_register": C.segment_summary_by_register,
 }
 
 # Tables with NULLs, repeated rows and repeated keys, for the reports most
@@ -59,6 +66,8 @@ ODD = (
     "segment_summary",
     "feed_quarantine",
     "dedupe_purchase_lines",
+    "period_snapshots",
+    "late_arrival_impact",
 )
 
 
