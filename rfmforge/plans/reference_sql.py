@@ -420,3 +420,21 @@ ORACLE_SQL.update(
         "segment_summary_by_register": SEGMENT_SUMMARY_BY_REGISTER_SQL,
     }
 )
+
+TRAILING_90 = """SELECT 1 AS period_id, (max(tranx_date)::DATE - INTERVAL 90 DAY)::DATE AS start_date,
+  max(tranx_date)::DATE AS end_date, true AS whole_end_day FROM purchase_lines"""
+# The trailing-days job's customer table without its free uid column.
+TRAILING_JOB_CUSTOMERS_SQL = f"""SELECT * EXCLUDE (period_id)
+FROM ({customers_sql(periods_profile_sql(JOB_LINES, TRAILING_90), ('period_id',))})"""
+
+CLEAN_FEED_TX = f"""SELECT track_id, tranx_date, amount, orders FROM ({FEED_TYPED})
+WHERE record_no NOT IN (SELECT record_no FROM ({FEED_QUARANTINE_SQL}))"""
+RFM_JOB_TEXT_FEED_SQL = f"""SELECT track_id, frequency, recency, monetary_value, total_orders, r_score, f_score, m_score,
+  rfm_score, segments, sub_segments FROM ({customers_sql(profile_sql(CLEAN_FEED_TX, '2024-01-01', '2024-06-30'))})"""
+
+NESTED_TX = "SELECT track_id, tranx_date, amount, orders FROM (" + NESTED_ORDERS_FLAT_SQL + ")"
+RFM_JOB_NESTED_ORDERS_SQL = f"""SELECT track_id, frequency, recency, monetary_value, total_orders, total_latency,
+  r_score, f_score, m_score, rfm_score, segments, sub_segments
+FROM ({customers_sql(profile_sql(NESTED_TX, '2023-07-01', '2024-06-30'))})"""
+
+ORACLE_SQL.update({"rfm_job_text_feed": RFM_JOB_TEXT_FEED_SQL, "rfm_job_nested_orders": RFM_JOB_NESTED_ORDERS_SQL})
