@@ -42,17 +42,21 @@ def _bins(x: Column, prefix: str, ascending: bool) -> Column:
     return expr.otherwise(F.lit(5 if ascending else 1)).cast("int")
 
 
-def score(profile: DataFrame, cuts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def score(profile: DataFrame, cuts: DataFrame, keys: Sequence[str] = (), broadcast_cuts: bool = False) -> DataFrame:
     """Add scores, the three-digit code, the score mean and the score sum.
 
     ``cuts`` is the long cut table (``keys``, ``measure``, ``q20`` ..).  Without
     ``keys`` it is one row once widened, and is broadcast to every profile row;
-    with keys (such as a period id) it is joined on them.
+    with keys (such as a period id) it is joined on them, broadcast when
+    ``broadcast_cuts`` says the caller has checked the table is small.
     """
     keys = tuple(keys)
     wide = wide_cuts(cuts, keys)
     wide = wide.select(*keys, *[F.col(c).alias(f"_{c}") for c in wide.columns if c not in keys])
-    joined = profile.join(wide, list(keys), "left") if keys else profile.crossJoin(F.broadcast(wide))
+    if keys:
+        joined = profile.join(F.broadcast(wide) if broadcast_cuts else wide, list(keys), "left")
+    else:
+        joined = profile.crossJoin(F.broadcast(wide))
     r = _bins(F.col("recency"), "r", ascending=False)
     f = _bins(F.col("frequency"), "f", ascending=True)
     m = _bins(F.col("monetary_value"), "m", ascending=True)

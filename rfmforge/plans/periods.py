@@ -22,6 +22,8 @@ from rfmforge.operators.scoring import label, score
 from rfmforge.sources.files import write_table
 from rfmforge.sources.workspace import materialize
 
+BROADCAST_CUT_ROWS = 300_000
+
 PERIOD_COLUMNS = ("period_id", "start_date", "end_date", "whole_end_day", "end_bound")
 
 
@@ -61,8 +63,12 @@ def month_ends(year: int) -> list[dt.date]:
 def period_segments(tx: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customer tables of every period (keyed by ``period_id``) and their cuts."""
     prof = materialize(period_profiles(tx, periods))
-    cuts = quintile_cutpoints(prof, ["period_id"], skeleton=periods)
-    return label(score(prof, cuts, ["period_id"])), cuts
+    cuts = materialize(quintile_cutpoints(prof, ["period_id"], skeleton=periods))
+    # Three rows per period.  A period id holds all of a period's customers, so
+    # joining on it by shuffle would put each period in one task: broadcast the
+    # cuts when the count proves them small, shuffle otherwise.
+    small = cuts.count() <= BROADCAST_CUT_ROWS
+    return label(score(prof, cuts, ["period_id"], broadcast_cuts=small)), cuts
 
 
 def save_snapshots(snapshots: DataFrame, path: str) -> None:
