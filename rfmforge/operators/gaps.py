@@ -49,7 +49,7 @@ def window_gaps(tx: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The same gaps from one ``lag`` window over each customer's whole history.
 
     Simple and exact, but a customer's rows all sort in one task; kept as
-    the reference definition that :func:`purchase_gaps` is tested against.
+    the plain definition that :func:`purchase_gaps` is tested against.
     """
     keys = ["track_id", *within]
     w = Window.partitionBy(*keys).orderBy(F.col("tranx_date").asc_nulls_first())

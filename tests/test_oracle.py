@@ -73,7 +73,7 @@ ODD = (
 )
 
 
-def test_every_reference_query_has_a_report():
+def test_every_sql_query_has_a_report():
     assert set(ORACLE_SQL) == set(REPORTS)
 
 
