@@ -34,11 +34,15 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the checkpoint folder and continue from the stored rows.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint folder and read it back.
 
-    The stored copy survives lost executors, and later actions (several
-    writes, or a query that reads it twice) do not rerun the plan.
+    The stored copy survives lost executors and cuts the lineage, later
+    actions (several writes, or a plan that reads it several times) do not
+    rerun the plan, and reads of it prune columns.  Unlike an RDD checkpoint,
+    this computes the plan a single time.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
