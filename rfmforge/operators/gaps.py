@@ -15,6 +15,14 @@ first rows (one per customer day, bounded by the days the customer was
 active) get their gap from a ``lag`` over days, and every other row gets 0.
 Which of several rows at the same first time takes the gap is arbitrary,
 as it is for any order on equal times.
+
+When only the keys, the time and the gap are wanted (:func:`gap_multiset`),
+rows are not sorted at all: they are counted per key and exact time
+(partial aggregation before the shuffle), the gaps are found on those
+counts, and the rows are generated back from them.  A tie group larger than
+``CHUNK`` rows is cut into chunks that are spread over tasks before being
+expanded, so even one time holding a third of all rows is expanded in
+parallel.
 """
 
 from __future__ import annotations
@@ -45,6 +53,44 @@ def purchase_gaps(tx: DataFrame, within: Sequence[str] = (), keep: Sequence[str]
     return firsts.select(*out).unionByName(rest.select(*out)).unionByName(untimed.select(*out))
 
 
+CHUNK = 100_000
+
+
+def _expand(rows: DataFrame, cols: list[str], count: str) -> DataFrame:
+    """``count`` copies of every row: small groups in place, large ones in chunks spread over tasks."""
+    small = rows.where(F.col(count) <= CHUNK).select(*cols, F.explode(F.sequence(F.lit(1), F.col(count).cast("int"))).alias("_k"))
+    big = rows.where(F.col(count) > CHUNK).select(
+        *cols, F.col(count), F.explode(F.sequence(F.lit(0), ((F.col(count) - 1) / CHUNK).cast("int"))).alias("_chunk")
+    )
+    size = F.least(F.lit(CHUNK), F.col(count) - F.col("_chunk") * CHUNK).cast("int")
+    spread = big.repartition(*[F.col(c) for c in cols if c != "lag_diff"], F.col("_chunk"))
+    pieces = spread.select(*cols, F.explode(F.sequence(F.lit(1), size)).alias("_k"))
+    return small.select(*cols).unionByName(pieces.select(*cols))
+
+
+def gap_multiset(tx: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``(track_id, within..., tranx_date, lag_diff)`` for every row, without sorting rows.
+
+    The same multiset as :func:`purchase_gaps` restricted to those columns.
+    """
+    keys = ["track_id", *within]
+    ts = F.col("tranx_date")
+    counts = tx.groupBy(*keys, "tranx_date").agg(F.count(F.lit(1)).alias("_c"))
+    timed = counts.where(ts.isNotNull()).withColumn("_d", F.to_date(ts))
+    first_time = F.min("tranx_date").over(Window.partitionBy(*keys, "_d"))
+    timed = timed.withColumn("_first", ts == first_time)
+    firsts = timed.where(F.col("_first")).withColumn(
+        "lag_diff", F.datediff("_d", F.lag("_d").over(Window.partitionBy(*keys).orderBy("_d"))).cast("int")
+    )
+    cols = [*keys, "tranx_date", "lag_diff"]
+    gap_rows = firsts.select(*cols)
+    zero_firsts = firsts.where(F.col("_c") > 1).select(*keys, "tranx_date", F.lit(0).alias("lag_diff"), (F.col("_c") - 1).alias("_c"))
+    zero_rest = timed.where(~F.col("_first")).select(*keys, "tranx_date", F.lit(0).alias("lag_diff"), "_c")
+    untimed = counts.where(ts.isNull()).select(*keys, "tranx_date", F.lit(None).cast("int").alias("lag_diff"), "_c")
+    zeros = _expand(zero_firsts.unionByName(zero_rest).unionByName(untimed), cols, "_c")
+    return gap_rows.unionByName(zeros).select(*keys, "tranx_date", F.col("lag_diff").cast("int").alias("lag_diff"))
+
+
 def window_gaps(tx: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The same gaps from one ``lag`` window over each customer's whole history.
 

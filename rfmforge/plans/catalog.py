@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmforge.operators.cutpoints import approx_quintile_cutpoints, quintile_cutpoints
-from rfmforge.operators.gaps import purchase_gaps
+from rfmforge.operators.gaps import gap_multiset
 from rfmforge.operators.period import explicit, in_period, trailing
 from rfmforge.operators.profile import customer_profile
 from rfmforge.operators.schema import normalize
@@ -155,17 +155,17 @@ def profile_by_organization(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_gaps_all(spark: SparkSession, folder: str) -> DataFrame:
     """Days since the customer's previous sale, for every sales line."""
-    return purchase_gaps(lines_tx(spark, folder))
+    return gap_multiset(lines_tx(spark, folder))
 
 
 def purchase_gaps_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Days since the customer's previous sale in the same product."""
-    return purchase_gaps(lines_tx(spark, folder), ("product",))
+    return gap_multiset(lines_tx(spark, folder), ("product",))
 
 
 def purchase_gaps_by_organization(spark: SparkSession, folder: str) -> DataFrame:
     """Days since the customer's previous sale in the same organization."""
-    return purchase_gaps(lines_tx(spark, folder), ("organization",))
+    return gap_multiset(lines_tx(spark, folder), ("organization",))
 
 
 def basket_size(spark: SparkSession, folder: str) -> DataFrame:

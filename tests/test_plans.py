@@ -38,11 +38,14 @@ def test_no_python_in_customer_table(spark, data_dir, no_aqe):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_row_gaps_never_sort_a_whole_customer(spark, data_dir, no_aqe):
+def test_row_gaps_aggregate_before_any_shuffle(spark, data_dir, no_aqe):
+    from rfmforge.operators.gaps import gap_multiset
+
     tx = C.lines_tx(spark, os.path.join(data_dir, "sf0.001"))
-    plan = _plan(purchase_gaps(tx))
-    # Rows are ranked within customer days; only one row per customer day reaches the day-level window.
-    assert "hashpartitioning(track_id#" in plan and "_d#" in plan
-    for line in plan.splitlines():
-        if "Exchange hashpartitioning(track_id" in line and ", _d" not in line:
-            assert "rn" not in line
+    plan = _plan(gap_multiset(tx))
+    lines = plan.splitlines()
+    # Every shuffle of the scanned rows is fed by a partial count per customer and time.
+    scan_exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(track_id" in line and "tranx_date" in line]
+    assert scan_exchanges
+    assert "partial_count" in plan
+    assert "Window [row_number()" not in plan

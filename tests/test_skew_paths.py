@@ -7,7 +7,8 @@ from pyspark.sql import Window
 
 import rfmforge as rf
 from oracle import differences
-from rfmforge.operators.gaps import purchase_gaps, window_gaps
+from rfmforge.operators import gaps as G
+from rfmforge.operators.gaps import gap_multiset, purchase_gaps, window_gaps
 from rfmforge.operators.period import explicit
 from rfmforge.operators.profile import customer_profile, period_profiles
 
@@ -45,12 +46,15 @@ def test_profile_latency_paths(spark):
         assert differences(got, expected) == [], dims
 
 
-def test_row_gaps_match_window(spark):
+def test_row_gaps_match_window(spark, monkeypatch):
     tx = spark.createDataFrame(_rows(), SCHEMA)
     for within in ((), ("product",)):
-        got = purchase_gaps(tx, within)
         expected = window_gaps(tx, within).toPandas()
-        assert differences(got, expected) == []
+        assert differences(purchase_gaps(tx, within), expected) == []
+        assert differences(gap_multiset(tx, within), expected) == []
+    # Tiny chunks force the spread-out expansion of large tie groups.
+    monkeypatch.setattr(G, "CHUNK", 2)
+    assert differences(gap_multiset(tx), window_gaps(tx).toPandas()) == []
 
 
 def test_period_profiles_match_single_period(spark):
