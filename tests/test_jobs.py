@@ -64,3 +64,15 @@ def test_request_outcomes(spark, data_dir):
     assert errors[8] == "missing_role" and errors[9] == "unknown_role" and errors[10] == "repeated_role"
     assert errors[11] == "missing_period" and errors[12] == "bad_json"
     assert all(errors[i] is None for i in (1, 2, 3, 4, 5, 6, 7, 13, 14))
+
+
+def test_request_runs(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    out = {r["request_id"]: r for r in C.rfm_job_requests(spark, folder).collect()}
+    assert {i for i, r in out.items() if r["status"] == "rejected"} == {8, 9, 10, 11, 12}
+    assert all(out[i]["customers"] is None for i in (8, 9, 10, 11, 12))
+    assert all(out[i]["status"] == "done" for i in (1, 2, 3, 4, 5, 6, 7, 13, 14))
+    assert out[1]["customers"] == C.customer_segments(spark, folder).count()
+    assert out[2]["customers"] == C.customer_segments_by_product(spark, folder).count()
+    assert out[4]["customers"] == C.rfm_job_trailing_days(spark, folder).count()
+    assert out[13]["customers"] == 0
