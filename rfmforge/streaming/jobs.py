@@ -116,13 +116,45 @@ def daily_sales_state(lines: DataFrame, close_after_days: int = 3) -> DataFrame:
             F.sum(F.when(on_time, cents)).alias("_gross_c"),
             F.sum(F.when(on_time, dec)).alias("_gross_d"),
             F.sum((~on_time).cast("long")).alias("late_lines"),
+            F.max("arrived_at").alias("_newest_arrival"),
         )
     )
 
 
-def daily_sales_stream(lines: DataFrame, checkpoint: str, table: str, close_after_days: int = 3) -> StreamingQuery:
-    """Daily sales totals over a stream of sales lines, late lines counted apart."""
-    return _start(daily_sales_state(lines, close_after_days), changelog(table), checkpoint)
+def daily_sales_stream(
+    lines: DataFrame, checkpoint: str, table: str, closed_table: str | None = None, close_after_days: int = 3
+) -> StreamingQuery:
+    """Daily sales totals over a stream of sales lines, late lines counted apart.
+
+    ``table`` is the changelog of every day's running totals.  With
+    ``closed_table``, each day is also emitted there exactly once, in the first
+    batch after which a line has arrived at or past the day's close (midnight
+    ``close_after_days + 1`` days after the day starts); its on-time totals are
+    final from then on, and later lines only add to ``late_lines``.
+    """
+    spark = lines.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table, batch_id)
+        if closed_table is None:
+            return
+        days = latest(spark.read.parquet(table), ["sale_date"])
+        newest = days.agg(F.max("_newest_arrival").alias("_seen"))
+        closes = F.date_add("sale_date", close_after_days + 1).cast("timestamp_ntz")
+        closed = days.crossJoin(F.broadcast(newest)).where(closes <= F.col("_seen"))  # one-row join
+        try:
+            earlier = spark.read.parquet(closed_table).where(F.col("batch_id") != batch_id).select("sale_date")
+            closed = closed.join(earlier, "sale_date", "left_anti")
+        except Exception:  # nothing emitted yet
+            pass
+        out = closed.select(
+            "sale_date",
+            "lines_on_time",
+            round_to_double(exact_total(F.col("_gross_c"), F.col("_gross_d"))).alias("gross_on_time"),
+        )
+        write_batch(out, closed_table, batch_id)
+
+    return _start(daily_sales_state(lines, close_after_days), write, checkpoint)
 
 
 def current_daily_sales(spark: SparkSession, table: str) -> DataFrame:
