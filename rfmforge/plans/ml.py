@@ -85,7 +85,7 @@ def history_features(tx: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce(F.col("spend"), F.lit(0.0)).alias("spend"),
         F.coalesce(F.col("quantity"), F.lit(0.0)).alias("quantity"),
         F.when(has, F.datediff("as_of", "_first")).otherwise(F.lit(0)).cast("double").alias("tenure_days"),
-        F.when(F.col("frequency") > 0, F.col("spend") / F.col("frequency")).otherwise(F.lit(0.0)).alias("avg_line_value"),
+        F.coalesce(F.try_divide(F.col("spend"), F.col("frequency")), F.lit(0.0)).alias("avg_line_value"),
         has.cast("double").alias("has_history"),
     )
 
