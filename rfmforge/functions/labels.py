@@ -61,14 +61,22 @@ def tier(score_sum: Column) -> Column:
     )
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _labels_in_code_order() -> list[str]:
+    table = label_table()
+    return [table[f"{a}{b}{c}"] for a in range(1, 6) for b in range(1, 6) for c in range(1, 6)]
+
+
 def behaviour_label(r: Column, f: Column, m: Column) -> Column:
     """Behaviour label of the scores, looked up by position in a 125-entry array.
 
     Indexing an array literal is a constant-time lookup that stays inside
-    whole-stage code generation.
+    whole-stage code generation.  The array is one SQL literal, so building
+    it costs a single call into Spark.
     """
-    table = label_table()
-    ordered = [table[f"{a}{b}{c}"] for a in range(1, 6) for b in range(1, 6) for c in range(1, 6)]
-    labels = F.array(*[F.lit(x) for x in ordered])
+    labels = F.expr("array(" + ", ".join(_sql_text(x) for x in _labels_in_code_order()) + ")")
     position = (r - 1) * 25 + (f - 1) * 5 + (m - 1) + 1
     return F.element_at(labels, position.cast("int"))

@@ -40,19 +40,20 @@ PREFIX = {"recency": "r", "frequency": "f", "monetary_value": "m"}
 
 def measure_values(profile: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Long form ``(keys..., measure, x)`` of the measures, without NULL or NaN."""
-    arr = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("x")) for m in MEASURES])
-    v = profile.select(*keys, F.explode(arr).alias("_v")).select(*keys, "_v.measure", "_v.x")
-    return v.where(F.col("x").isNotNull() & ~F.isnan("x"))
+    pairs = ", ".join(f"named_struct('measure', '{m}', 'x', CAST({m} AS DOUBLE))" for m in MEASURES)
+    v = profile.select(*keys, F.expr(f"explode(array({pairs}))").alias("_v")).select(*keys, "_v.measure", "_v.x")
+    return v.where("x IS NOT NULL AND NOT isnan(x)")
 
 
-def _rank(fifths: int, n: Column) -> Column:
+def _rank(fifths: int, n: str) -> str:
     # ceil(fifths / 5 * n) in whole numbers, free of floating-point error.
-    return ((F.lit(fifths).cast("long") * n + 4) / 5).cast("long")
+    return f"CAST(({fifths} * {n} + 4) DIV 5 AS BIGINT)"
 
 
 def _skeleton(profile: DataFrame, keys: Sequence[str], skeleton: DataFrame | None) -> DataFrame:
     spark: SparkSession = profile.sparkSession
-    measures = spark.createDataFrame([(m, i) for i, m in enumerate(MEASURES)], "measure string, _order int")
+    rows = ", ".join(f"('{m}', {i})" for i, m in enumerate(MEASURES))
+    measures = spark.sql(f"SELECT * FROM VALUES {rows} AS t(measure, _order)")
     if not keys:
         return measures
     base = skeleton.select(*keys).distinct() if skeleton is not None else profile.select(*keys).distinct()
@@ -86,40 +87,26 @@ def quintile_cutpoints(
         p = f / 5
         probs += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = vals.groupBy(*gk).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("x", probs, accuracy).alias("_b"))
-    brackets = stats.select(
-        *gk,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_i"),
-                        _rank(f, F.col("_n")).alias("_k"),
-                        F.col("_b")[2 * i].alias("_lo"),
-                        F.col("_b")[2 * i + 1].alias("_hi"),
-                    )
-                    for i, f in enumerate(FIFTHS)
-                ]
-            )
-        ).alias("_c"),
-    ).select(*gk, "_c.*")
+    items = ", ".join(
+        f"named_struct('_i', {i}, '_k', {_rank(f, '_n')}, '_lo', _b[{2 * i}], '_hi', _b[{2 * i + 1}])"
+        for i, f in enumerate(FIFTHS)
+    )
+    brackets = stats.select(*gk, F.expr(f"explode(array({items}))").alias("_c")).select(*gk, "_c.*")
     # Bounded: four rows per key and measure (twelve without keys).
-    joined = vals.join(F.broadcast(brackets) if not keys else brackets, gk).where(F.col("x") <= F.col("_hi"))
+    joined = vals.join(F.broadcast(brackets) if not keys else brackets, gk).where("x <= _hi")
     # Values under a bracket collapse into one NULL-keyed count per cut; only
     # the distinct values inside a bracket survive as their own rows.
-    inside = F.when(F.col("x") >= F.col("_lo"), F.col("x"))
-    counted = joined.groupBy(*gk, "_i", "_k", inside.alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    counted = joined.groupBy(*gk, "_i", "_k", F.expr("CASE WHEN x >= _lo THEN x END").alias("_x")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
     w = Window.partitionBy(*gk, "_i").orderBy(F.col("_x").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = counted.withColumn("_cum", F.sum("_c").over(w))
-    hit = ranked.groupBy(*gk, "_i").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_k"), F.struct(F.col("_cum"), F.col("_x")))).alias("_hit")
-    )
-    cut = F.when(F.col("_hit._x").isNotNull(), F.col("_hit._x")).otherwise(
-        F.raise_error(F.lit("quantile bracket missed its cut")).cast("double")
-    )
+    hit = ranked.groupBy(*gk, "_i").agg(F.expr("min(CASE WHEN _cum >= _k THEN struct(_cum, _x) END) AS _hit"))
+    cut = "CASE WHEN _hit._x IS NOT NULL THEN _hit._x ELSE CAST(raise_error('quantile bracket missed its cut') AS DOUBLE) END"
     wide = hit.groupBy(*gk).agg(
-        *[F.max(F.when(F.col("_i") == i, cut)).alias(CUT_COLUMNS[i]) for i in range(len(FIFTHS))]
+        *[F.expr(f"max(CASE WHEN _i = {i} THEN {cut} END) AS {CUT_COLUMNS[i]}") for i in range(len(FIFTHS))]
     )
     return _finish(wide, profile, keys, skeleton)
 
@@ -149,10 +136,11 @@ def approx_quintile_cutpoints(
 def wide_cuts(cuts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys`` with the twelve cuts as ``r20`` .. ``m80``."""
     keys = tuple(keys)
-    aggs = []
-    for m in MEASURES:
-        for c in CUT_COLUMNS:
-            aggs.append(F.max(F.when(F.col("measure") == m, F.col(c))).alias(f"{PREFIX[m]}{c[1:]}"))
+    aggs = [
+        F.expr(f"max(CASE WHEN measure = '{m}' THEN {c} END) AS {PREFIX[m]}{c[1:]}")
+        for m in MEASURES
+        for c in CUT_COLUMNS
+    ]
     if keys:
         return cuts.groupBy(*keys).agg(*aggs)
     return cuts.agg(*aggs)

@@ -33,13 +33,11 @@ SCORE_COLUMNS = ("r_score", "f_score", "m_score", "rfm_score", "rfm_score_avg",
 LABEL_COLUMNS = ("segments", "sub_segments")
 
 
-def _bins(x: Column, prefix: str, ascending: bool) -> Column:
+def _bins(measure: str, prefix: str, ascending: bool) -> Column:
     values = (1, 2, 3, 4) if ascending else (5, 4, 3, 2)
-    expr = None
-    for q, v in zip(("20", "40", "60", "80"), values):
-        cond = x <= F.col(f"_{prefix}{q}")
-        expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-    return expr.otherwise(F.lit(5 if ascending else 1)).cast("int")
+    last = 5 if ascending else 1
+    tests = " ".join(f"WHEN {measure} <= _{prefix}{q} THEN {v}" for q, v in zip(("20", "40", "60", "80"), values))
+    return F.expr(f"CAST(CASE {tests} ELSE {last} END AS INT)")
 
 
 def score(profile: DataFrame, cuts: DataFrame, keys: Sequence[str] = (), broadcast_cuts: bool = False) -> DataFrame:
@@ -57,9 +55,9 @@ def score(profile: DataFrame, cuts: DataFrame, keys: Sequence[str] = (), broadca
         joined = profile.join(F.broadcast(wide) if broadcast_cuts else wide, list(keys), "left")
     else:
         joined = profile.crossJoin(F.broadcast(wide))
-    r = _bins(F.col("recency"), "r", ascending=False)
-    f = _bins(F.col("frequency"), "f", ascending=True)
-    m = _bins(F.col("monetary_value"), "m", ascending=True)
+    r = _bins("recency", "r", ascending=False)
+    f = _bins("frequency", "f", ascending=True)
+    m = _bins("monetary_value", "m", ascending=True)
     scored = joined.withColumns({"r_score": r, "f_score": f, "m_score": m})
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     scored = scored.withColumns(
