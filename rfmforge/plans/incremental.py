@@ -1,12 +1,11 @@
 """Keep a stored customer profile table current, one arrival batch at a time.
 
 The store holds mergeable state per customer (counts, exact sums, first and
-last times in the period, last time before it), so merging a batch is a
-union and a re-aggregation, and late lines simply update their customer.
-Each merge writes a new state version and then records the batch in a
-commit log; a batch already in the log is skipped, so re-applying it changes
-nothing, and a restart continues after the last committed batch.  A merge
-that stopped before its commit left only an unused version folder.
+last times in the period, last time before it), so merging is a union and a
+re-aggregation, and late lines simply update their customer.  Each merge
+writes the batch's own state and then records it in a commit log; a batch
+already in the log is skipped, so re-applying it changes nothing, and a
+restart continues after the last committed batch.
 """
 
 from __future__ import annotations
@@ -19,64 +18,99 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from rfmforge.operators.period import Period
-from rfmforge.streaming.jobs import STATE_COLUMNS, profile_from_state, profile_state
+from rfmforge.streaming.jobs import profile_from_state, profile_state
+
+
+MERGE_AGGS = (
+    ("_rows_in", F.sum),
+    ("_frequency", F.sum),
+    ("_amt_c", F.sum),
+    ("_amt_d", F.sum),
+    ("_min_in", F.min),
+    ("_max_in", F.max),
+    ("_ord_c", F.sum),
+    ("_ord_d", F.sum),
+    ("_last_before", F.max),
+)
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Fold state rows of the same customer into one (a partial + final aggregate)."""
+    return states.groupBy("track_id").agg(*[fn(c).alias(c) for c, fn in MERGE_AGGS])
 
 
 class ProfileStore:
-    """A versioned state table with a commit log under ``root``."""
+    """Per-customer state under ``root``: a base snapshot plus the states of later batches.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Merging a batch writes only that batch's customers (its cost grows with the
+    batch, not with the customer table) and then commits it in the log.  The
+    current table folds the base and the committed batches per customer; every
+    ``compact_every`` batches the fold is written as a new base.  Each attempt
+    writes its own folder, so an interrupted merge leaves an uncommitted folder
+    that is never read.
+    """
+
+    LOG_SCHEMA = "batch string, seq long, kind string, path string"
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
-    def _log(self) -> DataFrame | None:
+    def _entries(self) -> list:
         try:
-            return self.spark.read.schema("batch string, version string, seq long").json(f"{self.root}/log")
+            log = self.spark.read.schema(self.LOG_SCHEMA).json(f"{self.root}/log")
         except AnalysisException:
-            return None
+            return []
+        return log.collect()  # one small row per commit
 
-    def committed(self) -> tuple[set[str], str | None]:
-        """Committed batch keys and the newest state version."""
-        log = self._log()
-        if log is None:
-            return set(), None
-        rows = log.collect()  # one small row per committed batch
-        if not rows:
-            return set(), None
-        newest = max(rows, key=lambda r: r["seq"])
-        return {r["batch"] for r in rows}, newest["version"]
+    def _commit(self, batch: str, seq: int, kind: str, path: str) -> None:
+        entry = self.spark.createDataFrame([(batch, seq, kind, path)], self.LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(f"{self.root}/log")
+
+    def committed(self) -> set[str]:
+        """Keys of the committed batches."""
+        return {e["batch"] for e in self._entries() if e["kind"] == "batch"}
+
+    def _live_paths(self, entries: list) -> list[str]:
+        bases = [e for e in entries if e["kind"] == "base"]
+        through = max((e["seq"] for e in bases), default=0)
+        paths = [max(bases, key=lambda e: e["seq"])["path"]] if bases else []
+        paths += [e["path"] for e in sorted(entries, key=lambda e: e["seq"]) if e["kind"] == "batch" and e["seq"] > through]
+        return paths
 
     def state(self) -> DataFrame | None:
-        _, version = self.committed()
-        if version is None:
+        """The current per-customer state, or None before the first merge."""
+        paths = self._live_paths(self._entries())
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.root}/state/{version}")
+        return merge_states(self.spark.read.parquet(*paths).select("track_id", *[c for c, _ in MERGE_AGGS]))
 
     def merge(self, batch_key: str, tx: DataFrame, period: Period) -> bool:
         """Merge one batch of canonical transactions; False when it was already merged."""
-        done, version = self.committed()
-        if batch_key in done:
+        entries = self._entries()
+        if batch_key in {e["batch"] for e in entries if e["kind"] == "batch"}:
             return False
-        new = profile_state(tx, period)
-        if version is not None:
-            old = self.spark.read.parquet(f"{self.root}/state/{version}")
-            new = old.select("track_id", *STATE_COLUMNS).unionByName(new).groupBy("track_id").agg(
-                F.sum("_rows_in").alias("_rows_in"),
-                F.sum("_frequency").alias("_frequency"),
-                F.sum("_amt_c").alias("_amt_c"),
-                F.sum("_amt_d").alias("_amt_d"),
-                F.min("_min_in").alias("_min_in"),
-                F.max("_max_in").alias("_max_in"),
-                F.sum("_ord_c").alias("_ord_c"),
-                F.sum("_ord_d").alias("_ord_d"),
-                F.max("_last_before").alias("_last_before"),
-            )
-        target = f"v{len(done) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        new.write.parquet(f"{self.root}/state/{target}")
-        entry = self.spark.createDataFrame([(batch_key, target, len(done) + 1)], "batch string, version string, seq long")
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/log")
+        seq = max((e["seq"] for e in entries), default=0) + 1
+        path = f"{self.root}/batches/{uuid.uuid4().hex}"
+        profile_state(tx, period).write.parquet(path)
+        self._commit(batch_key, seq, "batch", path)
+        batches = sum(1 for e in entries if e["kind"] == "batch") + 1
+        if self.compact_every and batches % self.compact_every == 0:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Write the current fold as a new base, so reads touch one snapshot and few batches."""
+        entries = self._entries()
+        state = self.state()
+        if state is None:
+            return
+        seq = max(e["seq"] for e in entries)
+        path = f"{self.root}/base/{uuid.uuid4().hex}"
+        state.write.parquet(path)
+        self._commit(f"base-{seq}", seq, "base", path)
+
     def profiles(self, period: Period) -> DataFrame:
         """The stored profiles with their period columns."""
         state = self.state()

@@ -93,3 +93,15 @@ def test_snapshot_rerun_replaces_only_its_period(spark, data_dir, tmp_path):
     after = spark.read.parquet(path)
     assert after.where(F.col("period_id") != 51).count() == snaps.where(F.col("period_id") != 51).count()
     assert after.where(F.col("period_id") == 51).count() == snaps.where((F.col("period_id") == 51) & (F.col("frequency") > 1)).count()
+
+
+def test_merge_with_compaction(spark, data_dir, tmp_path):
+    from rfmforge.plans.incremental import merge_by_arrival
+
+    folder = os.path.join(data_dir, "sf0.001")
+    tx = C.normalize(C.table(spark, folder, "purchase_lines"), C.JOB_MAPPING, keep=("arrived_at",))
+    store = ProfileStore(spark, str(tmp_path / "store"), compact_every=2)
+    got = merge_by_arrival(store, tx, "arrived_at", C.YEAR_2024, days_per_batch=200)
+    assert differences(got, C.customer_profile_2024(spark, folder).toPandas()) == []
+    kinds = [e["kind"] for e in store._entries()]
+    assert kinds.count("base") >= 1
