@@ -14,7 +14,7 @@ changelog tables (see :mod:`rfmforge.streaming.sinks`).
 * :func:`feed_ingest_stream` types feed records and routes each to the typed
   table or the quarantine, once.
 * :func:`tier_counts_stream` refreshes tier and label counts after every
-  batch, because cut points move as lines arrive.
+  batch from the complete state, because cut points move as lines arrive.
 """
 
 from __future__ import annotations
@@ -193,22 +193,24 @@ def ingested(spark: SparkSession, table: str) -> DataFrame:
 
 
 def tier_counts_stream(
-    lines: DataFrame, mapping: Mapping[str, str], period: Period, checkpoint: str, state_table: str, counts_table: str
+    lines: DataFrame, mapping: Mapping[str, str], period: Period, checkpoint: str, counts_table: str
 ) -> StreamingQuery:
-    """Live tier and label counts: after each batch, rescore the current profiles and store the counts."""
-    spark = lines.sparkSession
-    state = profile_state(normalize(lines, mapping), period)
+    """Live tier and label counts: after each batch, rescore every customer and store the counts.
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, state_table, batch_id)
-        profiles = latest(spark.read.parquet(state_table), ["track_id"])
-        prof = profile_from_state(profiles, period).withColumns(
+    Cut points are global, so a new line can move any customer's score.  The
+    query runs in complete mode: each micro-batch carries the current state of
+    every customer straight from the state store, which is rescored as a whole.
+    """
+
+    def refresh(states: DataFrame, batch_id: int) -> None:
+        prof = profile_from_state(states, period).withColumns(
             {"start_date": period.start_lit(), "end_date": period.end_lit()}
         )
         customers = label(score(prof, quintile_cutpoints(prof)))
         write_batch(tier_label_counts(customers), counts_table, batch_id)
 
-    return _start(state, refresh, checkpoint)
+    state = profile_state(normalize(lines, mapping), period)
+    return _start(state, refresh, checkpoint, mode="complete")
 
 
 def current_tier_counts(spark: SparkSession, counts_table: str) -> DataFrame:
