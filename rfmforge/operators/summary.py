@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmforge.functions.money import EXACT, hundredths, integer_mean, mean_half_away, round_to_double
+from rfmforge.functions.money import EXACT, hundredths, integer_mean, mean_half_away
 
 SUMMARY_COLUMNS = (
     "segments",

@@ -9,17 +9,15 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmforge.operators.cutpoints import approx_quintile_cutpoints, quintile_cutpoints
 from rfmforge.operators.gaps import gap_multiset
-from rfmforge.operators.period import explicit, in_period, trailing
-from rfmforge.operators.profile import customer_profile
+from rfmforge.operators.period import explicit, in_period
+from rfmforge.operators.profile import customer_profile, period_profiles
 from rfmforge.operators.schema import normalize
-from rfmforge.operators.scoring import label, score
+from rfmforge.operators.scoring import score
 from rfmforge.operators.summary import basket_by_segment as _basket_by_segment
 from rfmforge.operators.summary import score_cells, segment_summary as _segment_summary, tier_label_counts
 from rfmforge.functions.ids import repeatable_uid
@@ -258,8 +256,6 @@ def cutpoints_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Exact cuts for every reporting period, in one plan."""
     tx = lines_tx(spark, folder)
     periods = P.resolve_periods(table(spark, folder, "analysis_periods"), tx)
-    from rfmforge.operators.profile import period_profiles
-
     prof = materialize(period_profiles(tx, periods))
     return quintile_cutpoints(prof, ["period_id"], skeleton=periods)
 

@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from rfmforge.operators.gaps import purchase_gaps
 from rfmforge.operators.profile import customer_profile
 from rfmforge.plans import catalog as C
 
