@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmforge.functions.money import EXACT, hundredths, integer_mean, mean_half_away
+from rfmforge.functions.money import EXACT, hundredths
 
 SUMMARY_COLUMNS = (
     "segments",
@@ -44,21 +44,27 @@ SUMMARY_COLUMNS = (
 )
 
 
-def _range(lo: Column, hi: Column, suffix: str = "") -> Column:
-    text = F.concat(lo, F.lit("-"), hi, F.lit(suffix)) if suffix else F.concat(lo, F.lit("-"), hi)
-    return F.when(lo.isNotNull(), text)
+def _mean(units: str, count: str) -> str:
+    # Mean of exact whole hundredths, rounded half away from zero, in integer arithmetic.
+    return f"CASE WHEN {count} > 0 THEN CAST(signum({units}) AS BIGINT) * ((2 * abs({units}) + {count}) DIV (2 * {count})) / 100.0 END"
 
 
-def _money_text(cents: Column) -> Column:
-    """Two fixed decimals from an exact number of cents, e.g. ``-100.00`` or ``300.01``."""
-    text = F.abs(cents).cast("string")
-    # lpad would cut longer text, so pad only short values.
-    digits = F.when(F.length(text) < 3, F.lpad(text, 3, "0")).otherwise(text)
-    sign = F.when(cents < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(
-        cents.isNotNull(),
-        F.concat(sign, digits.substr(F.lit(1), F.length(digits) - 2), F.lit("."), F.substring(digits, -2, 2)),
-    )
+def _money_text(cents: str) -> str:
+    # Two fixed decimals from an exact number of cents, e.g. -100.00 or 300.01.
+    # lpad would cut longer text, so only short values are padded.
+    t = f"CAST(abs({cents}) AS STRING)"
+    d = f"(CASE WHEN length({t}) < 3 THEN lpad({t}, 3, '0') ELSE {t} END)"
+    sign = f"CASE WHEN {cents} < 0 THEN '-' ELSE '' END"
+    return f"concat({sign}, substring({d}, 1, length({d}) - 2), '.', substring({d}, -2, 2))"
+
+
+def _range(lo: str, hi: str, suffix: str = "") -> str:
+    tail = f", '{suffix}'" if suffix else ""
+    return f"CASE WHEN {lo} IS NOT NULL THEN concat({lo}, '-', {hi}{tail}) END"
+
+
+def _cents(col: str) -> str:
+    return f"CAST(round(try_cast({col} AS DECIMAL(38,2)) * 100) AS BIGINT)"
 
 
 def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
@@ -71,71 +77,67 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
     """
     dims = tuple(dims)
     has_orders = "total_orders" in customers.columns
-    cents = hundredths("monetary_value")
-    score_avg_cents = hundredths("rfm_score_avg")
+    cents, avg_cents = _cents("monetary_value"), _cents("rfm_score_avg")
     aggs = [
-        F.count("track_id").alias("total_customers"),
-        F.min(cents).alias("_min_c"),
-        F.max(cents).alias("_max_c"),
-        F.min("recency").alias("min_recency"),
-        F.max("recency").alias("max_recency"),
-        F.min("frequency").alias("min_frequency"),
-        F.max("frequency").alias("max_frequency"),
-        F.sum(cents).alias("_sum_c"),
-        F.count("monetary_value").alias("_n_m"),
-        F.sum("r_score").alias("_sum_r"),
-        F.sum("f_score").alias("_sum_f"),
-        F.sum("m_score").alias("_sum_m"),
-        F.sum("final_rfm_score").alias("_sum_s"),
-        F.min("final_rfm_score").alias("_min_s"),
-        F.max("final_rfm_score").alias("_max_s"),
-        F.sum(score_avg_cents).alias("_sum_avg_c"),
-        F.count("rfm_score_avg").alias("_n_avg"),
-        F.count(F.lit(1)).alias("_n"),
-        F.max("start_date").alias("_start"),
-        F.max("end_date").alias("_end"),
-        F.sum("recency").cast("long").alias("total_recency"),
-        F.sum("frequency").cast("long").alias("total_frequency"),
-        F.sum("total_latency").cast("long").alias("total_latency"),
-        F.sum("total_latency").alias("_sum_lat"),
-        F.count("total_latency").alias("_n_lat"),
+        "count(track_id) AS total_customers",
+        f"min({cents}) AS _min_c",
+        f"max({cents}) AS _max_c",
+        "min(recency) AS min_recency",
+        "max(recency) AS max_recency",
+        "min(frequency) AS min_frequency",
+        "max(frequency) AS max_frequency",
+        f"sum({cents}) AS _sum_c",
+        "count(monetary_value) AS _n_m",
+        "CAST(sum(r_score) AS BIGINT) AS _sum_r",
+        "CAST(sum(f_score) AS BIGINT) AS _sum_f",
+        "CAST(sum(m_score) AS BIGINT) AS _sum_m",
+        "CAST(sum(final_rfm_score) AS BIGINT) AS _sum_s",
+        "min(final_rfm_score) AS _min_s",
+        "max(final_rfm_score) AS _max_s",
+        f"sum({avg_cents}) AS _sum_avg_c",
+        "count(rfm_score_avg) AS _n_avg",
+        "count(1) AS _n",
+        "max(start_date) AS _start",
+        "max(end_date) AS _end",
+        "CAST(sum(recency) AS BIGINT) AS total_recency",
+        "CAST(sum(frequency) AS BIGINT) AS total_frequency",
+        "CAST(sum(total_latency) AS BIGINT) AS total_latency",
+        "count(total_latency) AS _n_lat",
     ]
     if has_orders:
-        aggs.append(F.sum(F.col("total_orders").try_cast(EXACT)).alias("_orders"))
-    agg = customers.groupBy("segments", "sub_segments", *dims).agg(*aggs)
-    n = F.col("_n")
-    cols = {
-        "segments": F.col("segments"),
-        "sub_segments": F.col("sub_segments"),
-        "total_customers": F.col("total_customers"),
-        "monetary_value_range": _range(_money_text(F.col("_min_c")), _money_text(F.col("_max_c"))),
-        "range_of_recency": _range(F.col("min_recency").cast("string"), F.col("max_recency").cast("string"), " days"),
-        "range_of_frequency": _range(F.col("min_frequency").cast("string"), F.col("max_frequency").cast("string")),
-        "min_monetary_value": (F.col("_min_c") / 100.0).alias("min_monetary_value"),
-        "max_monetary_value": (F.col("_max_c") / 100.0),
-        "min_recency": F.col("min_recency"),
-        "max_recency": F.col("max_recency"),
-        "min_frequency": F.col("min_frequency"),
-        "max_frequency": F.col("max_frequency"),
-        "avg_monetary_value": mean_half_away(F.col("_sum_c"), F.col("_n_m")),
-        "r_score": integer_mean(F.col("_sum_r"), n),
-        "f_score": integer_mean(F.col("_sum_f"), n),
-        "m_score": integer_mean(F.col("_sum_m"), n),
-        "range_of_rfm_score": _range(F.col("_min_s").cast("string"), F.col("_max_s").cast("string")),
-        "final_rfm_score": integer_mean(F.col("_sum_s"), n),
-        "rfm_score_avg": mean_half_away(F.col("_sum_avg_c"), F.col("_n_avg")),
-        "date_range": F.concat(F.col("_start").cast("string"), F.lit("-"), F.col("_end").cast("string")),
-        "total_recency": F.col("total_recency"),
-        "total_frequency": F.col("total_frequency"),
-        "total_monetary_value": (F.col("_sum_c") / 100.0),
-        "total_latency": F.col("total_latency"),
-        "avg_latency": integer_mean(F.col("_sum_lat"), F.col("_n_lat")),
-    }
-    out = [v.alias(k) for k, v in cols.items()]
+        aggs.append(f"sum(try_cast(total_orders AS DECIMAL({EXACT.precision},{EXACT.scale}))) AS _orders")
+    agg = customers.groupBy("segments", "sub_segments", *dims).agg(*[F.expr(a) for a in aggs])
+    out = [
+        "segments",
+        "sub_segments",
+        "total_customers",
+        f"{_range(_money_text('_min_c'), _money_text('_max_c'))} AS monetary_value_range",
+        f"{_range('CAST(min_recency AS STRING)', 'CAST(max_recency AS STRING)', ' days')} AS range_of_recency",
+        f"{_range('CAST(min_frequency AS STRING)', 'CAST(max_frequency AS STRING)')} AS range_of_frequency",
+        "_min_c / 100.0 AS min_monetary_value",
+        "_max_c / 100.0 AS max_monetary_value",
+        "min_recency",
+        "max_recency",
+        "min_frequency",
+        "max_frequency",
+        f"{_mean('_sum_c', '_n_m')} AS avg_monetary_value",
+        f"{_mean('_sum_r * 100', '_n')} AS r_score",
+        f"{_mean('_sum_f * 100', '_n')} AS f_score",
+        f"{_mean('_sum_m * 100', '_n')} AS m_score",
+        f"{_range('CAST(_min_s AS STRING)', 'CAST(_max_s AS STRING)')} AS range_of_rfm_score",
+        f"{_mean('_sum_s * 100', '_n')} AS final_rfm_score",
+        f"{_mean('_sum_avg_c', '_n_avg')} AS rfm_score_avg",
+        "concat(CAST(_start AS STRING), '-', CAST(_end AS STRING)) AS date_range",
+        "total_recency",
+        "total_frequency",
+        "_sum_c / 100.0 AS total_monetary_value",
+        "total_latency",
+        f"{_mean('total_latency * 100', '_n_lat')} AS avg_latency",
+    ]
     if has_orders:
-        out.append(F.col("_orders").cast("double").alias("total_orders"))
-    out += [F.col(d) for d in dims]
-    return agg.select(*out)
+        out.append("CAST(_orders AS DOUBLE) AS total_orders")
+    out += list(dims)
+    return agg.selectExpr(*out)
 
 
 def score_cells(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
