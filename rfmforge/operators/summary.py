@@ -46,7 +46,7 @@ SUMMARY_COLUMNS = (
 
 def _mean(units: str, count: str) -> str:
     # Mean of exact whole hundredths, rounded half away from zero, in integer arithmetic.
-    return f"CASE WHEN {count} > 0 THEN CAST(signum({units}) AS BIGINT) * ((2 * abs({units}) + {count}) DIV (2 * {count})) / 100.0 END"
+    return f"CASE WHEN {count} > 0 THEN CAST(signum({units}) AS BIGINT) * ((2 * abs({units}) + {count}) DIV (2 * {count})) / 100.0D END"
 
 
 def _money_text(cents: str) -> str:
@@ -114,8 +114,8 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
         f"{_range(_money_text('_min_c'), _money_text('_max_c'))} AS monetary_value_range",
         f"{_range('CAST(min_recency AS STRING)', 'CAST(max_recency AS STRING)', ' days')} AS range_of_recency",
         f"{_range('CAST(min_frequency AS STRING)', 'CAST(max_frequency AS STRING)')} AS range_of_frequency",
-        "_min_c / 100.0 AS min_monetary_value",
-        "_max_c / 100.0 AS max_monetary_value",
+        "_min_c / 100.0D AS min_monetary_value",
+        "_max_c / 100.0D AS max_monetary_value",
         "min_recency",
         "max_recency",
         "min_frequency",
@@ -130,7 +130,7 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
         "concat(CAST(_start AS STRING), '-', CAST(_end AS STRING)) AS date_range",
         "total_recency",
         "total_frequency",
-        "_sum_c / 100.0 AS total_monetary_value",
+        "_sum_c / 100.0D AS total_monetary_value",
         "total_latency",
         f"{_mean('total_latency * 100', '_n_lat')} AS avg_latency",
     ]
