@@ -15,6 +15,8 @@ from .components import connected_groups
 
 _BITS = 64
 _HALF = _BITS // 2
+#: Up to this many 16-byte keys are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 #: Two 32-bit counters in one long: bits i and i + 32 of a hash.
 _PAIR = (1 << _HALF) | 1
 
@@ -57,10 +59,29 @@ def _blocks(max_bits: int, shared: int = 2) -> Column:
     for k, chosen in enumerate(combinations(masks, shared)):
         mask = sum(chosen)
         value = F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << _BITS) if mask >> (_BITS - 1) else mask))
-        keys.append(F.struct(F.lit(k).alias("choice"), value.alias("block")))
+        keys.append(F.xxhash64(F.lit(k), value))
     return F.explode(F.array(*keys))
 
 
+def _near_lines(marks: DataFrame, max_bits: int, similarity: float) -> DataFrame:
+    """``a, b`` for pairs of lines with close fingerprints and lengths.
+
+    Fingerprints meet under their blocks first, each distinct one once and
+    without its lines; lines are looked up for the close ones only.
+    """
+    seen = marks.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    blocks = seen.select("fingerprint", _blocks(max_bits).alias("block"))
+    x, y = blocks.toDF("p", "block"), blocks.toDF("q", "block")
+    close = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= max_bits
+    near = x.join(y, "block").where((F.col("p") < F.col("q")) & close).select("p", "q").distinct()
+    equal = seen.where("n > 1").select(F.col("fingerprint").alias("p"), F.col("fingerprint").alias("q"))
+    near = materialize(near.unionByName(equal), "near-fingerprints")
+    a, b = marks.toDF("a", "x", "p"), marks.toDF("b", "y", "q")
+    sizes = F.least("x", "y") >= F.greatest("x", "y") * similarity
+    order = (F.col("p") != F.col("q")) | (F.col("a") < F.col("b"))
+    return near.join(a, "p").join(b, "q").where(sizes & order).select("a", "b")
+
+
 def repeated_lines(
     docs: DataFrame, min_words: int = 5, max_bits: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -76,22 +97,19 @@ def repeated_lines(
     text = F.coalesce(F.col(text_col), F.lit(""))
     whole = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     lines = whole.select("id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    # Tested on the line as it is, so that only lines which pass are normalised, and once.
+    lines = lines.where(F.col("content").rlike(rf"^[^\p{{L}}\p{{N}}]*([\p{{L}}\p{{N}}]+[^\p{{L}}\p{{N}}]+){{{min_words - 1}}}[\p{{L}}\p{{N}}]"))
     lines = lines.select("id", "body", "line", _normal(F.col("content")).alias("normal"))
-    lines = lines.where(F.length(F.translate("normal", " ", "")) <= F.length("normal") - (min_words - 1))
     keyed = lines.withColumn("key", F.unhex(F.md5("normal")))
     places = materialize(keyed.select("id", "body", "line", "key"), "line-places")
 
     marks = materialize(_fingerprints(keyed.groupBy("key").agg(F.any_value("normal").alias("normal"))), "line-fingerprints")
-    blocks = marks.select("key", "length", "fingerprint", _blocks(max_bits).alias("b")).select("key", "length", "fingerprint", "b.*")
-    a, b = blocks.alias("a"), blocks.alias("b")
-    close = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_bits
-    sizes = F.least("a.length", "b.length") >= F.greatest("a.length", "b.length") * similarity
-    met = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.block") == F.col("b.block")) & (F.col("a.key") < F.col("b.key"))
-    pairs = a.join(b, met & close & sizes).select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct()
-    pairs = materialize(pairs, "line-pairs")
+    pairs = materialize(_near_lines(marks, max_bits, similarity), "line-pairs")
 
     wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "lines-to-compare")
-    texts = materialize(keyed.select("key", "normal").join(wanted, "key").groupBy("key").agg(F.any_value("normal").alias("normal")), "compared-lines")
+    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
+    compared = keyed.select("key", "normal").join(few, "key").groupBy("key").agg(F.any_value("normal").alias("normal"))
+    texts = materialize(compared, "compared-lines")
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("normal").alias("x")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("normal").alias("y")), "b"
     )
