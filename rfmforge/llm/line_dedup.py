@@ -15,8 +15,8 @@ from .components import connected_groups
 
 _BITS = 64
 _HALF = _BITS // 2
-#: Up to this many 16-byte keys are sent to every task; more are joined by a shuffle.
-BROADCAST_KEYS = 1_000_000
+#: Up to this many rows of four short columns are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 300_000
 #: Two 32-bit counters in one long: bits i and i + 32 of a hash.
 _PAIR = (1 << _HALF) | 1
 
@@ -63,6 +63,20 @@ def _blocks(max_bits: int, shared: int = 2) -> Column:
     return F.explode(F.array(*keys))
 
 
+def _similar(x: Column, y: Column, similarity: float) -> Column:
+    """Whether the edit distance is at most ``1 - similarity`` of the longer text.
+
+    Close texts show it within a narrow band of the distance table, so the
+    whole table is only worked out for the others.
+    """
+    allowed = F.floor(F.greatest(F.length(x), F.length(y)) * (1 - similarity) + 1e-9)
+    answer = F.levenshtein(x, y) <= allowed
+    for band in (200, 20):
+        near = F.levenshtein(x, y, band)
+        answer = F.when(near >= 0, near <= allowed).when(allowed <= band, False).otherwise(answer)
+    return answer
+
+
 def _near_lines(marks: DataFrame, max_bits: int, similarity: float) -> DataFrame:
     """``a, b`` for pairs of lines with close fingerprints and lengths.
 
@@ -106,15 +120,18 @@ def repeated_lines(
     marks = materialize(_fingerprints(keyed.groupBy("key").agg(F.any_value("normal").alias("normal"))), "line-fingerprints")
     pairs = materialize(_near_lines(marks, max_bits, similarity), "line-pairs")
 
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "lines-to-compare")
-    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
-    compared = keyed.select("key", "normal").join(few, "key").groupBy("key").agg(F.any_value("normal").alias("normal"))
-    texts = materialize(compared, "compared-lines")
+    # The texts to compare are fetched from one place each, by document.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    found = places.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "body", "line")).alias("place"))
+    found = materialize(found.select("key", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
+    few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+    texts = whole.join(few, F.col("id").eqNullSafe(F.col("at")) & (F.xxhash64("text") == F.col("body")))
+    texts = texts.select("key", F.split("text", "\n")[F.col("line")].alias("content")).groupBy("key").agg(F.any_value("content").alias("content"))
+    texts = materialize(texts.select("key", _normal(F.col("content")).alias("normal")), "compared-lines")
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("normal").alias("x")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("normal").alias("y")), "b"
     )
-    allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (1 - similarity) + 1e-9)
-    links = both.where(F.levenshtein("x", "y") <= allowed).select("a", "b")
+    links = both.where(_similar(F.col("x"), F.col("y"), similarity)).select("a", "b")
     groups = connected_groups(links).withColumnRenamed("node", "key")
 
     repeated = places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "body", "line")).alias("first"))
