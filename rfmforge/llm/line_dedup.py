@@ -87,7 +87,7 @@ def _near_lines(marks: DataFrame, max_bits: int, similarity: float) -> DataFrame
     blocks = seen.select("fingerprint", _blocks(max_bits).alias("block"))
     x, y = blocks.toDF("p", "block"), blocks.toDF("q", "block")
     close = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= max_bits
-    near = x.join(y, "block").where((F.col("p") < F.col("q")) & close).select("p", "q").distinct()
+    near = x.hint("merge").join(y, "block").where((F.col("p") < F.col("q")) & close).select("p", "q").distinct()
     equal = seen.where("n > 1").select(F.col("fingerprint").alias("p"), F.col("fingerprint").alias("q"))
     near = materialize(near.unionByName(equal), "near-fingerprints")
     a, b = marks.toDF("a", "x", "p"), marks.toDF("b", "y", "q")

@@ -83,7 +83,8 @@ def fingerprint_links(marks: DataFrame, max_bits: int = 3, segments: int = 2) ->
         .select("a", "segment", F.col("part").bitwiseXOR(F.col("mask")).alias("key"))
     )
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return lookups.join(table, ["segment", "key"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # There are many lookups for each stored row, which Spark's size estimates miss; neither side is broadcast.
+    return lookups.hint("merge").join(table, ["segment", "key"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(
