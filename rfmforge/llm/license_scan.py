@@ -35,6 +35,11 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
+def _slot(minima: np.ndarray) -> np.ndarray:
+    """Place of a MinHash value in a table of ``2**12``, from its middle bits."""
+    return (minima >> np.uint64(20)) & np.uint64(4095)
+
+
 def _runs(block: Words, first: int, last: int) -> list[tuple[bytes, ...]]:
     found = [block.word(i) for i in range(first, min(last + SHINGLE - 1, len(block)))]
     return [tuple(found[i : i + SHINGLE]) for i in range(len(found) - SHINGLE + 1)]
@@ -77,26 +82,29 @@ class Scanner:
             minima = np.array([[self._values(h, b).min() for _, _, h in held] for b in range(bands)])
             tables = np.zeros((bands, 1 << 12), bool)
             for b in range(bands):
-                tables[b, minima[b] & np.uint64(4095)] = True
+                tables[b, _slot(minima[b])] = True
             texts = [frozenset(_runs(block, 0, len(block))) for _, block, _ in held]
             self.classes.append(_Class(2**level, [name for name, _, _ in held], texts, minima, tables))
         self.overlap = max((4 * c.half + SHINGLE for c in self.classes), default=0)
 
-    def _values(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        value = (shingles ^ self.salts[band]) * np.uint64(0xD6E8FEB86659FD93)
-        return value ^ (value >> np.uint64(32))
-
-    def _candidates(self, shingles: np.ndarray, group: _Class) -> set[tuple[int, int]]:
-        """First shingle of a window and template number, for windows that share a band's value."""
-        found: set[tuple[int, int]] = set()
-        starts = np.arange(0, len(shingles), group.half)
-        for b, (minima, table) in enumerate(zip(group.minima, group.tables, strict=True)):
-            least = np.minimum.reduceat(self._values(shingles, b), starts)
-            if len(least) > 1:
-                least = np.minimum(least[:-1], least[1:])
-            near = np.flatnonzero(table[least & np.uint64(4095)])
-            for k, minimum in enumerate(minima):
-                found.update((int(w) * group.half, k) for w in near[least[near] == minimum])
+    def _values(self, shingles: np.ndarray, band: int | np.ndarray) -> np.ndarray:
+        return (shingles ^ self.salts[band]) * np.uint64(0xD6E8FEB86659FD93)
+
+    def _candidates(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
+        """Class, first shingle of a window and template number, for windows that share a band's value."""
+        found: set[tuple[int, int, int]] = set()
+        bands = max((len(c.minima) for c in self.classes), default=0)
+        least, width = self._values(shingles, np.arange(bands)[:, None]), 1
+        for c, group in enumerate(self.classes):  # from small windows to large, whose minima build on them
+            if group.half > width:
+                least = np.minimum.reduceat(least, np.arange(0, least.shape[1], group.half // width), axis=1)
+                width = group.half
+            own = least[: len(group.minima)]
+            windows = np.minimum(own[:, :-1], own[:, 1:]) if own.shape[1] > 1 else own
+            band, near = np.nonzero(group.tables[np.arange(len(own))[:, None], _slot(windows)])
+            values = windows[band, near]
+            for k in range(len(group.names)):
+                found.update((c, int(w) * width, k) for w in near[values == group.minima[band, k]])
         return found
 
     def scan(self, text: bytes | None) -> list[tuple[str, int, int, float]]:
@@ -109,14 +117,14 @@ class Scanner:
             shingles = _shingles(block.hashes())
             if not len(shingles):
                 continue
-            for group in self.classes:
-                for first, k in self._candidates(shingles, group):
-                    runs = _runs(block, first, min(first + 2 * group.half, len(shingles)))
-                    shared = [i for i, run in enumerate(runs) if run in group.shingles[k]]
-                    share = len({runs[i] for i in shared}) / len(group.shingles[k])
-                    if share >= self.containment:
-                        at = base + first
-                        spans.setdefault(group.names[k], set()).add((at + shared[0], at + shared[-1] + SHINGLE - 1, share))
+            for c, first, k in self._candidates(shingles):
+                group = self.classes[c]
+                runs = _runs(block, first, min(first + 2 * group.half, len(shingles)))
+                shared = [i for i, run in enumerate(runs) if run in group.shingles[k]]
+                share = len({runs[i] for i in shared}) / len(group.shingles[k])
+                if share >= self.containment:
+                    at = base + first
+                    spans.setdefault(group.names[k], set()).add((at + shared[0], at + shared[-1] + SHINGLE - 1, share))
         found = []
         for name, places in sorted(spans.items()):
             merged: list[list[float]] = []
