@@ -3,7 +3,7 @@
 A period is an inclusive range of dates.  Its start is midnight of the
 start date.  Its end is midnight of the end date, so later rows on that day
 fall out, unless ``whole_end_day`` is set, in which case everything before
-midnight of the next day counts.  NULL times are never in a period.
+midnight of the next day counts.  Explicit bounds may carry a time of day instead.  NULL times are never in a period.
 """
 
 from __future__ import annotations
@@ -16,28 +16,37 @@ from pyspark.sql import functions as F
 
 
 def _date(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.datetime):
+    """The value as a date, or as a datetime if it has a time of day other than midnight."""
+    if isinstance(value, str):
+        text = value.strip()
+        value = dt.date.fromisoformat(text) if len(text) <= 10 else dt.datetime.fromisoformat(text)
+    if isinstance(value, dt.datetime) and value.time() == dt.time():
         return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value).strip())
+    return value
+
+
+def _day(value: dt.date) -> dt.date:
+    return value.date() if isinstance(value, dt.datetime) else value
 
 
 def ts_literal(day: dt.date) -> Column:
-    """Midnight of ``day`` as a zone-free timestamp literal."""
-    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    """A datetime, or midnight of a date, as a zone-free timestamp literal."""
+    at = day if isinstance(day, dt.datetime) else dt.datetime.combine(day, dt.time())
+    return F.lit(at.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")
 
 
 @dataclass(frozen=True)
 class Period:
-    """A resolved analysis period with concrete dates."""
+    """A resolved analysis period with concrete dates, and times of day where its bounds carry them."""
 
     start: dt.date
     end: dt.date
     whole_end_day: bool = False
+    start_time: dt.datetime | None = None
+    end_time: dt.datetime | None = None
 
     def start_ts(self) -> Column:
-        return ts_literal(self.start)
+        return ts_literal(self.start_time or self.start)
 
     def end_exclusive(self) -> dt.date | None:
         """First midnight after the period when the whole end day counts."""
@@ -47,7 +56,7 @@ class Period:
         """True for times at or before the period's end bound."""
         if self.whole_end_day:
             return ts < ts_literal(self.end + dt.timedelta(days=1))
-        return ts <= ts_literal(self.end)
+        return ts <= ts_literal(self.end_time or self.end)
 
     def contains(self, ts: Column) -> Column:
         """True for times inside the period (NULL times give NULL, which filters out)."""
@@ -61,11 +70,16 @@ class Period:
 
 
 def explicit(start: dt.date | str, end: dt.date | str, whole_end_day: bool = False) -> Period:
-    """A fixed period from two dates."""
-    s, e = _date(start), _date(end)
-    if s > e:
-        raise ValueError(f"period starts after it ends: {s} > {e}")
-    return Period(s, e, whole_end_day)
+    """A fixed period from two dates or datetimes, both bounds inclusive.
+
+    ``whole_end_day`` counts the end's day in full, whatever its time.
+    """
+    bounds = _date(start), _date(end)
+    first, last = (b if isinstance(b, dt.datetime) else dt.datetime.combine(b, dt.time()) for b in bounds)
+    if _day(last) < _day(first) or (last < first and not whole_end_day):
+        raise ValueError(f"period starts after it ends: {bounds[0]} > {bounds[1]}")
+    start_time, end_time = (b if isinstance(b, dt.datetime) else None for b in bounds)
+    return Period(_day(first), _day(last), whole_end_day, start_time, end_time)
 
 
 def newest_date(tx: DataFrame) -> dt.date | None:

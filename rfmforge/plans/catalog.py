@@ -214,7 +214,8 @@ def rfm_scores_by_cell_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per score cell under approximate cuts."""
     prof = _profile_2024(spark, folder)
     scored = score(prof, approx_quintile_cutpoints(prof))
-    return scored.groupBy("r_score", "f_score", "m_score").agg(F.count("track_id").alias("customers"))
+    cells = scored.groupBy("r_score", "f_score", "m_score").agg(F.count("track_id").alias("customers"))
+    return cells.where("customers > 0")  # rows without a customer id may stand alone in a cell
 
 
 def _segments_2024(spark: SparkSession, folder: str) -> DataFrame:
@@ -470,6 +471,16 @@ def rfm_job_explicit_period(spark: SparkSession, folder: str) -> DataFrame:
     return result.customers.select(*_JOB_COLUMNS)
 
 
+def rfm_job_timed_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job from the morning of 1 July 2024 to noon of the year's last day."""
+    customers_path, summary_path = _job_outputs(spark, "rfm-job-timed")
+    result = run_rfm_job(
+        spark, f"{folder.rstrip('/')}/purchase_lines.parquet", JOB_MAPPING, customers_path, summary_path,
+        start="2024-07-01 06:00:00", end="2024-12-31 12:00:00",
+    )
+    return result.customers.select(*_JOB_COLUMNS)
+
+
 def rfm_job_trailing_days(spark: SparkSession, folder: str) -> DataFrame:
     """The main job over the 90 days up to the newest sale, whole end day counted."""
     customers_path, summary_path = _job_outputs(spark, "rfm-job-trailing")

@@ -139,7 +139,7 @@ def run_rfm_job(
 
 
 def write_period_output(customers: DataFrame, path: str) -> None:
-    """Write a customer table as CSV partitioned by ``start_date``, replacing that period only.
+    """Write a customer table as CSV partitioned by its period's dates, replacing that period only.
 
     Dynamic partition overwrite stages the files and moves them into place
     when the job commits, so a rerun of a period replaces exactly its own
@@ -149,7 +149,7 @@ def write_period_output(customers: DataFrame, path: str) -> None:
     (
         customers.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_date")
+        .partitionBy("start_date", "end_date")
         .options(**CSV_OPTIONS)
         .csv(path)
     )
