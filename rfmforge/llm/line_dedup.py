@@ -110,9 +110,9 @@ def repeated_lines(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     whole = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    lines = whole.select("id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    split = whole.select("id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Tested on the line as it is, so that only lines which pass are normalised, and once.
-    lines = lines.where(F.col("content").rlike(rf"^[^\p{{L}}\p{{N}}]*([\p{{L}}\p{{N}}]+[^\p{{L}}\p{{N}}]+){{{min_words - 1}}}[\p{{L}}\p{{N}}]"))
+    lines = split.where(F.col("content").rlike(rf"^[^\p{{L}}\p{{N}}]*([\p{{L}}\p{{N}}]+[^\p{{L}}\p{{N}}]+){{{min_words - 1}}}[\p{{L}}\p{{N}}]"))
     lines = lines.select("id", "body", "line", _normal(F.col("content")).alias("normal"))
     keyed = lines.withColumn("key", F.unhex(F.md5("normal")))
     places = materialize(keyed.select("id", "body", "line", "key"), "line-places")
@@ -125,8 +125,8 @@ def repeated_lines(
     found = places.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "body", "line")).alias("place"))
     found = materialize(found.select("key", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
     few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
-    texts = whole.join(few, F.col("id").eqNullSafe(F.col("at")) & (F.xxhash64("text") == F.col("body")))
-    texts = texts.select("key", F.split("text", "\n")[F.col("line")].alias("content")).groupBy("key").agg(F.any_value("content").alias("content"))
+    here = F.col("id").eqNullSafe(F.col("at")) & (F.col("l.body") == F.col("f.body")) & (F.col("l.line") == F.col("f.line"))
+    texts = split.alias("l").join(few.alias("f"), here).groupBy("key").agg(F.any_value("content").alias("content"))
     texts = materialize(texts.select("key", _normal(F.col("content")).alias("normal")), "compared-lines")
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("normal").alias("x")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("normal").alias("y")), "b"
