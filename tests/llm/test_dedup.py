@@ -2,8 +2,10 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 import xxhash
 
+from rfmforge.llm import components
 from rfmforge.llm.components import connected_groups
 from rfmforge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from rfmforge.llm.line_dedup import drop_repeated_lines
@@ -25,7 +27,9 @@ def roots(nodes, links):
     return {n: top(n) for n in nodes}
 
 
-def test_groups_of_paths_stars_and_loops(spark):
+@pytest.mark.parametrize("few", [0, 100, 300_000])
+def test_groups_of_paths_stars_and_loops(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(300)] + [(1000, 1000 + i) for i in range(1, 200)] + [(5000, 5000)]
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(250)] + [(None, 7)]
