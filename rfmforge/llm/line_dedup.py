@@ -27,15 +27,15 @@ def _normal(line: Column) -> Column:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``key, length, fingerprint`` of ``lines(key, normal)``: the SimHash of each line's words.
+    """``key, n, fingerprint`` of ``lines(key, normal)``: number of words and SimHash of each line.
 
     A bit is set if more than half of the words' hashes have it.  Words are
     counted where their line already lies, so they are never shuffled.
     """
-    words = lines.select("key", F.length("normal").alias("length"), F.explode(F.split("normal", " ")).alias("word"))
-    hashed = words.select("key", "length", F.xxhash64("word").alias("h"))
+    words = lines.select("key", F.explode(F.split("normal", " ")).alias("word"))
+    hashed = words.select("key", F.xxhash64("word").alias("h"))
     counts = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_PAIR))).alias(f"c{i}") for i in range(_HALF)]
-    counted = hashed.groupBy("key").agg(F.max("length").alias("length"), F.count("*").alias("n"), *counts)
+    counted = hashed.groupBy("key").agg(F.count("*").alias("n"), *counts)
     bits = F.lit(0).cast("long")
     for i in range(_HALF):
         low = F.col(f"c{i}").bitwiseAND(F.lit((1 << _HALF) - 1))
@@ -43,7 +43,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
         bits = bits.bitwiseOR(F.when(low * 2 > F.col("n"), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
         top = 1 << (i + _HALF)
         bits = bits.bitwiseOR(F.when(high * 2 > F.col("n"), F.lit(top - (1 << _BITS) if i + 1 == _HALF else top)).otherwise(F.lit(0)).cast("long"))
-    return counted.select("key", "length", bits.alias("fingerprint"))
+    return counted.select("key", "n", bits.alias("fingerprint"))
 
 
 def _blocks(max_bits: int, shared: int = 2) -> Column:
@@ -63,6 +63,13 @@ def _blocks(max_bits: int, shared: int = 2) -> Column:
     return F.explode(F.array(*keys))
 
 
+def _word_marks(line: Column) -> Column:
+    """The line with one character for each word, drawn from about 53,000 by the word's hash."""
+    first, past = 0x100, 0xD000  # below the surrogates
+    code = F.transform(F.split(line, " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(past - first)) + first), 4, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+
+
 def _similar(x: Column, y: Column, similarity: float) -> Column:
     """Whether the edit distance is at most ``1 - similarity`` of the longer text.
 
@@ -78,7 +85,7 @@ def _similar(x: Column, y: Column, similarity: float) -> Column:
 
 
 def _near_lines(marks: DataFrame, max_bits: int, similarity: float) -> DataFrame:
-    """``a, b`` for pairs of lines with close fingerprints and lengths.
+    """``a, b`` for pairs of lines with close fingerprints and numbers of words.
 
     Fingerprints meet under their blocks first, each distinct one once and
     without its lines; lines are looked up for the close ones only.
@@ -103,8 +110,8 @@ def repeated_lines(
 
     ``body`` is a hash of the whole text, ``line`` the line's number from 0.  Lines are
     equal if they are after normalising, and near if their fingerprints differ
-    in ``max_bits`` bits or fewer and their edit distance is at most
-    ``1 - similarity`` of the longer one.  Of each connected group, the first
+    in ``max_bits`` bits or fewer and the edits between them, counted in words,
+    are at most ``1 - similarity`` of the longer one.  Of each connected group, the first
     line by document id, text hash and number has ``keep``.  Lines of fewer
     than ``min_words`` words never count as repeated.
     """
@@ -127,9 +134,9 @@ def repeated_lines(
     few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
     here = F.col("id").eqNullSafe(F.col("at")) & (F.col("l.body") == F.col("f.body")) & (F.col("l.line") == F.col("f.line"))
     texts = split.alias("l").join(few.alias("f"), here).groupBy("key").agg(F.any_value("content").alias("content"))
-    texts = materialize(texts.select("key", _normal(F.col("content")).alias("normal")), "compared-lines")
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("normal").alias("x")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("normal").alias("y")), "b"
+    texts = materialize(texts.select("key", _word_marks(_normal(F.col("content"))).alias("marks")), "compared-lines")
+    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("marks").alias("x")), "a").join(
+        texts.select(F.col("key").alias("b"), F.col("marks").alias("y")), "b"
     )
     links = both.where(_similar(F.col("x"), F.col("y"), similarity)).select("a", "b")
     groups = connected_groups(links).withColumnRenamed("node", "key")
