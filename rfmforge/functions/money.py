@@ -42,6 +42,26 @@ def exact_parts(col: Column | str) -> tuple[Column, Column]:
     return F.when(fits, cents.cast("long")), F.when(~fits, c.try_cast(EXACT))
 
 
+# Doubles from here on have no exact decimal of this width.
+EXACT_LIMIT = 1e20
+
+
+def beyond_exact(col: Column | str) -> Column:
+    """A finite double too large for :data:`EXACT`, else NULL; such values are summed as doubles."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when((F.abs(c) >= EXACT_LIMIT) & (F.abs(c) < F.lit(float("inf"))), c)
+
+
+def plus_beyond(total: Column, beyond: Column) -> Column:
+    """A double total and the sum of the values that it could not hold exactly."""
+    return F.when(beyond.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + beyond)
+
+
+def sum_doubles(col: Column | str) -> Column:
+    """Aggregate: the sum of doubles, exact before its last rounding unless a value is beyond the exact range."""
+    return plus_beyond(F.sum(exact(col)).cast("double"), F.sum(beyond_exact(col)))
+
+
 def exact_total(cents_sum: Column, decimal_sum: Column) -> Column:
     """The exact decimal total of :func:`exact_parts` sums; NULL when both are NULL."""
     whole = (cents_sum.cast("decimal(38,0)") / 100).cast(EXACT)
@@ -55,9 +75,9 @@ def round_to_double(dec: Column, places: int = 2) -> Column:
 
 
 def hundredths(col: Column | str) -> Column:
-    """A double that holds a value in hundredths, as an exact whole number of hundredths."""
+    """A double that holds a value in hundredths, as an exact whole number of hundredths; NULL if a long cannot hold it."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c.try_cast(DecimalType(38, 2)) * 100).cast("long")
+    return F.round(c.try_cast(DecimalType(38, 2)) * 100).try_cast("long")
 
 
 def mean_half_away(total_units: Column, count: Column, places: int = 2) -> Column:

@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rfmforge.functions.money import EXACT, exact_parts, exact_total, round_to_double
+from rfmforge.functions.money import EXACT, beyond_exact, exact_parts, exact_total, plus_beyond, round_to_double
 from rfmforge.operators.period import Period
 
 # Dimensions whose gap sequence runs within the dimension value.
@@ -68,11 +68,11 @@ def _latency_telescoped(rows_in: Column, min_in: Column, max_in: Column, previou
 
 
 def with_totals(agg: DataFrame) -> DataFrame:
-    """Exact ``_amount`` and ``_orders`` from their cent and decimal partial sums."""
+    """``_amount`` (two decimals) and ``_orders`` as doubles, from their cent, decimal and oversized partial sums."""
     return agg.withColumns(
         {
-            "_amount": exact_total(F.col("_amt_c"), F.col("_amt_d")),
-            "_orders": exact_total(F.col("_ord_c"), F.col("_ord_d")),
+            "_amount": plus_beyond(round_to_double(exact_total(F.col("_amt_c"), F.col("_amt_d"))), F.col("_amt_x")),
+            "_orders": plus_beyond(exact_total(F.col("_ord_c"), F.col("_ord_d")).cast("double"), F.col("_ord_x")),
         }
     )
 
@@ -84,10 +84,10 @@ def _finish(agg: DataFrame, keys: Sequence[str], start: Column, end: Column, has
         F.col("_min_in").alias("min_tranx_date"),
         F.col("_max_in").alias("max_tranx_date"),
         F.datediff(end, F.col("_max_in")).alias("recency"),
-        round_to_double(F.col("_amount")).alias("monetary_value"),
+        F.col("_amount").alias("monetary_value"),
     ]
     if has_orders:
-        cols.append(F.col("_orders").cast("double").alias("total_orders"))
+        cols.append(F.col("_orders").alias("total_orders"))
     cols += [start.alias("start_date"), end.alias("end_date"), latency.alias("total_latency")]
     return agg.where(F.col("_rows_in") > 0).select(*cols)
 
@@ -123,9 +123,11 @@ def customer_profile(
         "_id": F.when(inside, F.col("track_id")),
         "_amt_c": F.when(inside, amt_c),
         "_amt_d": F.when(inside, amt_d),
+        "_amt_x": F.when(inside, beyond_exact("amount")),
         "_ts_in": F.when(inside, ts),
         "_ord_c": F.when(inside, ord_c),
         "_ord_d": F.when(inside, ord_d),
+        "_ord_x": F.when(inside, beyond_exact("orders")) if has_orders else _null("double"),
         "_before": F.when(~inside, ts),
         "_gap": _null("long"),
         "_null_gap": F.lit(0).cast("long"),
@@ -144,9 +146,11 @@ def customer_profile(
             _null("string").alias("_id"),
             _null("long").alias("_amt_c"),
             _null(EXACT).alias("_amt_d"),
+            _null("double").alias("_amt_x"),
             _null("timestamp_ntz").alias("_ts_in"),
             _null("long").alias("_ord_c"),
             _null(EXACT).alias("_ord_d"),
+            _null("double").alias("_ord_x"),
             _null("timestamp_ntz").alias("_before"),
             F.col("_gap"),
             F.col("_gap").isNull().cast("long").alias("_null_gap"),
@@ -158,10 +162,12 @@ def customer_profile(
         F.count("_id").alias("_frequency"),
         F.sum("_amt_c").alias("_amt_c"),
         F.sum("_amt_d").alias("_amt_d"),
+        F.sum("_amt_x").alias("_amt_x"),
         F.min("_ts_in").alias("_min_in"),
         F.max("_ts_in").alias("_max_in"),
         F.sum("_ord_c").alias("_ord_c"),
         F.sum("_ord_d").alias("_ord_d"),
+        F.sum("_ord_x").alias("_ord_x"),
         F.max("_before").alias("_last_before"),
         F.sum("_gap").alias("_lat_sum"),
         F.sum("_null_gap").alias("_null_gaps"),
@@ -200,7 +206,9 @@ def period_profiles(tx: DataFrame, periods: DataFrame) -> DataFrame:
         F.count_if(midnight).alias("_n_mid"),
         F.count(F.when(midnight, F.col("track_id"))).alias("_n_id_mid"),
     ]
-    for name, part in (("_amt_c", amt_c), ("_amt_d", amt_d), ("_ord_c", ord_c), ("_ord_d", ord_d)):
+    amt_x, ord_x = beyond_exact("amount"), beyond_exact("orders") if has_orders else _null("double")
+    parts = {"_amt_c": amt_c, "_amt_d": amt_d, "_amt_x": amt_x, "_ord_c": ord_c, "_ord_d": ord_d, "_ord_x": ord_x}
+    for name, part in parts.items():
         aggs += [F.sum(part).alias(name), F.sum(F.when(midnight, part)).alias(f"{name}_mid")]
     daily = tx.where(ts.isNotNull()).groupBy("track_id", day.alias("_d")).agg(*aggs)
     daily = daily.withColumn("_prev", F.lag("_d").over(Window.partitionBy("track_id").orderBy("_d")))
@@ -224,7 +232,7 @@ def period_profiles(tx: DataFrame, periods: DataFrame) -> DataFrame:
         "_id": pick("_n_id", F.col("_n_id_mid")),
         "_lo": pick("_min_ts", mid_ts),
         "_hi": pick("_max_ts", mid_ts),
-        **{k: pick(k, F.col(f"{k}_mid")) for k in ("_amt_c", "_amt_d", "_ord_c", "_ord_d")},
+        **{k: pick(k, F.col(f"{k}_mid")) for k in parts},
     }
     j = j.select("period_id", "start_date", "end_date", "track_id", "_d", "_prev", *[v.alias(k) for k, v in picked.items()])
     agg = (
@@ -235,7 +243,7 @@ def period_profiles(tx: DataFrame, periods: DataFrame) -> DataFrame:
             F.sum("_id").alias("_frequency"),
             F.min("_lo").alias("_min_in"),
             F.max("_hi").alias("_max_in"),
-            *[F.sum(k).alias(k) for k in ("_amt_c", "_amt_d", "_ord_c", "_ord_d")],
+            *[F.sum(k).alias(k) for k in parts],
             F.min_by("_prev", "_d").alias("_first_prev"),
         )
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmforge.functions.money import EXACT, hundredths
+from rfmforge.functions.money import EXACT, beyond_exact, hundredths, plus_beyond, sum_doubles
 
 SUMMARY_COLUMNS = (
     "segments",
@@ -64,7 +64,13 @@ def _range(lo: str, hi: str, suffix: str = "") -> str:
 
 
 def _cents(col: str) -> str:
-    return f"CAST(round(try_cast({col} AS DECIMAL(38,2)) * 100) AS BIGINT)"
+    # NULL for values that a long of cents cannot hold; those are added up as doubles.
+    return f"try_cast(round(try_cast({col} AS DECIMAL(38,2)) * 100) AS BIGINT)"
+
+
+def _plain(value: str) -> str:
+    # An amount as text: two fixed decimals, or the double itself where cents do not fit.
+    return f"coalesce({_money_text(_cents(value))}, CAST({value} AS STRING))"
 
 
 def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
@@ -80,13 +86,14 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
     cents, avg_cents = _cents("monetary_value"), _cents("rfm_score_avg")
     aggs = [
         "count(track_id) AS total_customers",
-        f"min({cents}) AS _min_c",
-        f"max({cents}) AS _max_c",
+        "min(monetary_value) AS min_monetary_value",
+        "max(monetary_value) AS max_monetary_value",
         "min(recency) AS min_recency",
         "max(recency) AS max_recency",
         "min(frequency) AS min_frequency",
         "max(frequency) AS max_frequency",
         f"sum({cents}) AS _sum_c",
+        f"sum(CASE WHEN {cents} IS NULL THEN monetary_value END) AS _sum_x",
         "count(monetary_value) AS _n_m",
         "CAST(sum(r_score) AS BIGINT) AS _sum_r",
         "CAST(sum(f_score) AS BIGINT) AS _sum_f",
@@ -104,23 +111,25 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
         "CAST(sum(total_latency) AS BIGINT) AS total_latency",
         "count(total_latency) AS _n_lat",
     ]
+    orders = []
     if has_orders:
-        aggs.append(f"sum(try_cast(total_orders AS DECIMAL({EXACT.precision},{EXACT.scale}))) AS _orders")
-    agg = customers.groupBy("segments", "sub_segments", *dims).agg(*[F.expr(a) for a in aggs])
+        orders = [sum_doubles("total_orders").alias("total_orders")]
+    agg = customers.groupBy("segments", "sub_segments", *dims).agg(*[F.expr(a) for a in aggs], *orders)
+    total = "CASE WHEN _sum_x IS NULL THEN _sum_c / 100.0D ELSE coalesce(_sum_c, 0) / 100.0D + _sum_x END"
     out = [
         "segments",
         "sub_segments",
         "total_customers",
-        f"{_range(_money_text('_min_c'), _money_text('_max_c'))} AS monetary_value_range",
+        f"{_range(_plain('min_monetary_value'), _plain('max_monetary_value'))} AS monetary_value_range",
         f"{_range('CAST(min_recency AS STRING)', 'CAST(max_recency AS STRING)', ' days')} AS range_of_recency",
         f"{_range('CAST(min_frequency AS STRING)', 'CAST(max_frequency AS STRING)')} AS range_of_frequency",
-        "_min_c / 100.0D AS min_monetary_value",
-        "_max_c / 100.0D AS max_monetary_value",
+        "min_monetary_value",
+        "max_monetary_value",
         "min_recency",
         "max_recency",
         "min_frequency",
         "max_frequency",
-        f"{_mean('_sum_c', '_n_m')} AS avg_monetary_value",
+        f"CASE WHEN _sum_x IS NULL THEN {_mean('_sum_c', '_n_m')} ELSE round(({total}) / _n_m, 2) END AS avg_monetary_value",
         f"{_mean('_sum_r * 100', '_n')} AS r_score",
         f"{_mean('_sum_f * 100', '_n')} AS f_score",
         f"{_mean('_sum_m * 100', '_n')} AS m_score",
@@ -130,12 +139,12 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
         "concat(CAST(_start AS STRING), '-', CAST(_end AS STRING)) AS date_range",
         "total_recency",
         "total_frequency",
-        "_sum_c / 100.0D AS total_monetary_value",
+        f"{total} AS total_monetary_value",
         "total_latency",
         f"{_mean('total_latency * 100', '_n_lat')} AS avg_latency",
     ]
     if has_orders:
-        out.append("CAST(_orders AS DOUBLE) AS total_orders")
+        out.append("total_orders")
     out += list(dims)
     return agg.selectExpr(*out)
 
@@ -157,10 +166,12 @@ def score_cells(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
         F.count("track_id").alias("total_customers"),
         F.sum("recency").cast("long").alias("total_recency"),
         F.sum("frequency").cast("long").alias("total_frequency"),
-        (F.sum(hundredths("monetary_value")) / 100.0).alias("total_monetary_value"),
+        plus_beyond(
+            F.sum(hundredths("monetary_value")) / 100.0, F.sum(F.when(hundredths("monetary_value").isNull(), F.col("monetary_value")))
+        ).alias("total_monetary_value"),
     ]
     if has_orders:
-        aggs.append(F.sum(F.col("total_orders").try_cast(EXACT)).cast("double").alias("total_orders"))
+        aggs.append(sum_doubles("total_orders").alias("total_orders"))
     return customers.groupBy("r_score", "f_score", "m_score", *dims).agg(*aggs)
 
 
@@ -175,13 +186,15 @@ def basket_by_segment(customers: DataFrame) -> DataFrame:
         F.sum("frequency").cast("long").alias("lines"),
         F.sum(F.col("monetary_value").try_cast(EXACT)).alias("_m"),
         F.sum(F.col("total_orders").try_cast(EXACT)).alias("_o"),
+        F.sum(beyond_exact("monetary_value")).alias("_mx"),
+        F.sum(beyond_exact("total_orders")).alias("_ox"),
     )
     return agg.select(
         "segments",
         "sub_segments",
         "lines",
-        divide_half_away(F.col("_m"), F.col("lines")).alias("avg_basket_value"),
-        divide_half_away(F.col("_o"), F.col("lines")).alias("avg_basket_size"),
+        plus_beyond(divide_half_away(F.col("_m"), F.col("lines")), F.try_divide("_mx", "lines")).alias("avg_basket_value"),
+        plus_beyond(divide_half_away(F.col("_o"), F.col("lines")), F.try_divide("_ox", "lines")).alias("avg_basket_size"),
     )
 
 

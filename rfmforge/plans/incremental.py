@@ -26,10 +26,12 @@ MERGE_AGGS = (
     ("_frequency", F.sum),
     ("_amt_c", F.sum),
     ("_amt_d", F.sum),
+    ("_amt_x", F.sum),
     ("_min_in", F.min),
     ("_max_in", F.max),
     ("_ord_c", F.sum),
     ("_ord_d", F.sum),
+    ("_ord_x", F.sum),
     ("_last_before", F.max),
 )
 

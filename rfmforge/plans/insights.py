@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rfmforge.functions.money import beyond_exact, exact, plus_beyond
 from rfmforge.operators.summary import divide_half_away
 
 TOP_SALT = 64
@@ -92,8 +93,12 @@ def basket_size(profile: DataFrame) -> DataFrame:
     return profile.select(
         "track_id",
         "frequency",
-        divide_half_away(F.col("total_orders").try_cast("decimal(38,18)"), F.col("frequency")).alias("avg_basket_size"),
-        divide_half_away(F.col("monetary_value").try_cast("decimal(38,18)"), F.col("frequency")).alias("avg_basket_value"),
+        plus_beyond(
+            divide_half_away(exact("total_orders"), F.col("frequency")), F.try_divide(beyond_exact("total_orders"), "frequency")
+        ).alias("avg_basket_size"),
+        plus_beyond(
+            divide_half_away(exact("monetary_value"), F.col("frequency")), F.try_divide(beyond_exact("monetary_value"), "frequency")
+        ).alias("avg_basket_value"),
     )
 
 

@@ -27,7 +27,7 @@ from rfmforge.operators.profile import customer_profile
 from rfmforge.operators.schema import mapped_dimensions, normalize
 from rfmforge.operators.scoring import label, score
 from rfmforge.operators.summary import segment_summary
-from rfmforge.sources.files import CSV_OPTIONS, read_transactions, write_csv
+from rfmforge.sources.files import read_transactions, write_csv
 from rfmforge.sources.workspace import materialize
 
 
@@ -126,7 +126,8 @@ def run_rfm_job(
     The customer table is computed once into the checkpoint folder; both
     writes and the returned table read that copy, so the written files and
     the returned rows agree (random uids included).  Any error propagates.
-    Re-running with ``mode='append'`` adds a second copy to both folders.
+    Re-running with ``mode='append'`` adds a second copy to both folders;
+    ``PeriodOutputs`` replaces a period instead.
     """
     df = source if isinstance(source, DataFrame) else read_transactions(spark, source, fmt)
     result = rfm(df, mapping, start, end, days, whole_end_day, repeatable_uid)
@@ -136,20 +137,3 @@ def run_rfm_job(
     write_csv(customers, customers_path, mode, single_file)
     write_csv(summary, summary_path, mode, single_file)
     return RfmResult(customers, summary, result.cuts, result.period)
-
-
-def write_period_output(customers: DataFrame, path: str) -> None:
-    """Write a customer table as CSV partitioned by its period's dates, replacing that period only.
-
-    Dynamic partition overwrite stages the files and moves them into place
-    when the job commits, so a rerun of a period replaces exactly its own
-    output, other periods stay, and a write that stops part-way leaves no
-    visible files.
-    """
-    (
-        customers.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_date", "end_date")
-        .options(**CSV_OPTIONS)
-        .csv(path)
-    )

@@ -62,7 +62,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "append", single_file: bool
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` back into typed rows."""
     # Only an unquoted empty field is NULL; a quoted empty field is empty text.
     # The reader reports unquoted empty fields as its null marker, so the marker

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rfmforge.functions.money import EXACT, exact_parts, exact_total, round_to_double
+from rfmforge.functions.money import EXACT, beyond_exact, exact_parts, exact_total, plus_beyond, round_to_double
 from rfmforge.operators.period import Period
 from rfmforge.operators.profile import _latency_telescoped, with_totals
 from rfmforge.operators.schema import normalize
@@ -35,7 +35,7 @@ from rfmforge.operators.summary import tier_label_counts
 from rfmforge.sources.feed import typed_feed, with_reason
 from rfmforge.streaming.sinks import changelog, latest, write_batch
 
-STATE_COLUMNS = ("_rows_in", "_frequency", "_amt_c", "_amt_d", "_min_in", "_max_in", "_ord_c", "_ord_d", "_last_before")
+STATE_COLUMNS = ("_rows_in", "_frequency", "_amt_c", "_amt_d", "_amt_x", "_min_in", "_max_in", "_ord_c", "_ord_d", "_ord_x", "_last_before")
 
 
 def profile_state(tx: DataFrame, period: Period) -> DataFrame:
@@ -51,10 +51,12 @@ def profile_state(tx: DataFrame, period: Period) -> DataFrame:
         F.count(F.when(inside, F.col("track_id"))).alias("_frequency"),
         F.sum(F.when(inside, amt_c)).alias("_amt_c"),
         F.sum(F.when(inside, amt_d)).alias("_amt_d"),
+        F.sum(F.when(inside, beyond_exact("amount"))).alias("_amt_x"),
         F.min(F.when(inside, ts)).alias("_min_in"),
         F.max(F.when(inside, ts)).alias("_max_in"),
         F.sum(F.when(inside, ord_c)).alias("_ord_c"),
         F.sum(F.when(inside, ord_d)).alias("_ord_d"),
+        F.sum(F.when(inside, beyond_exact("orders")) if has_orders else F.lit(None).cast("double")).alias("_ord_x"),
         F.max(F.when(~inside, ts)).alias("_last_before"),
     )
 
@@ -69,8 +71,8 @@ def profile_from_state(state: DataFrame, period: Period) -> DataFrame:
         F.col("_min_in").alias("min_tranx_date"),
         F.col("_max_in").alias("max_tranx_date"),
         F.datediff(period.end_lit(), F.col("_max_in")).alias("recency"),
-        round_to_double(F.col("_amount")).alias("monetary_value"),
-        F.col("_orders").cast("double").alias("total_orders"),
+        F.col("_amount").alias("monetary_value"),
+        F.col("_orders").alias("total_orders"),
         latency.alias("total_latency"),
     )
 
@@ -115,6 +117,7 @@ def daily_sales_state(lines: DataFrame, close_after_days: int = 3) -> DataFrame:
             F.sum(on_time.cast("long")).alias("lines_on_time"),
             F.sum(F.when(on_time, cents)).alias("_gross_c"),
             F.sum(F.when(on_time, dec)).alias("_gross_d"),
+            F.sum(F.when(on_time, beyond_exact("gross_amount"))).alias("_gross_x"),
             F.sum((~on_time).cast("long")).alias("late_lines"),
             F.max("arrived_at").alias("_newest_arrival"),
         )
@@ -150,7 +153,7 @@ def daily_sales_stream(
         out = closed.select(
             "sale_date",
             "lines_on_time",
-            round_to_double(exact_total(F.col("_gross_c"), F.col("_gross_d"))).alias("gross_on_time"),
+            plus_beyond(round_to_double(exact_total(F.col("_gross_c"), F.col("_gross_d"))), F.col("_gross_x")).alias("gross_on_time"),
         )
         write_batch(out, closed_table, batch_id)
 
@@ -163,7 +166,7 @@ def current_daily_sales(spark: SparkSession, table: str) -> DataFrame:
     return rows.select(
         "sale_date",
         "lines_on_time",
-        round_to_double(exact_total(F.col("_gross_c"), F.col("_gross_d"))).alias("gross_on_time"),
+        plus_beyond(round_to_double(exact_total(F.col("_gross_c"), F.col("_gross_d"))), F.col("_gross_x")).alias("gross_on_time"),
         "late_lines",
     )
 
