@@ -19,6 +19,9 @@ _HALF = _BITS // 2
 BROADCAST_ROWS = 300_000
 #: Two 32-bit counters in one long: bits i and i + 32 of a hash.
 _PAIR = (1 << _HALF) | 1
+#: Eight 8-bit counters in one long, and how many words they can count without touching its sign.
+_BYTES = 0x0101010101010101
+_PART = 127
 
 
 def _normal(line: Column) -> Column:
@@ -27,15 +30,19 @@ def _normal(line: Column) -> Column:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``key, n, fingerprint`` of ``lines(key, normal)``: number of words and SimHash of each line.
+    """``key, fingerprint`` of ``lines(key, normal)``: the SimHash of each line's different words.
 
-    A bit is set if more than half of the words' hashes have it.  Words are
-    counted where their line already lies, so they are never shuffled.
+    A bit is set if more than half of the words' hashes have it.  Each word
+    counts once, or common words would give all long lines the same bits.  Words are
+    counted where their line already lies, so they are never shuffled: first up to
+    ``_PART`` of them in counters of eight bits, then a line's parts in wider ones.
     """
-    words = lines.select("key", F.explode(F.split("normal", " ")).alias("word"))
-    hashed = words.select("key", F.xxhash64("word").alias("h"))
-    counts = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_PAIR))).alias(f"c{i}") for i in range(_HALF)]
-    counted = hashed.groupBy("key").agg(F.count("*").alias("n"), *counts)
+    words = lines.select("key", F.posexplode(F.array_distinct(F.split("normal", " "))).alias("i", "word"))
+    hashed = words.select("key", F.floor(F.col("i") / _PART).alias("part"), F.xxhash64("word").alias("h"))
+    small = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_BYTES))).alias(f"s{i}") for i in range(8)]
+    parts = hashed.groupBy("key", "part").agg(F.count("*").alias("n"), *small)
+    wide = [F.sum(F.shiftrightunsigned(f"s{i % 8}", i - i % 8).bitwiseAND(F.lit(0xFF * _PAIR))).alias(f"c{i}") for i in range(_HALF)]
+    counted = parts.groupBy("key").agg(F.sum("n").alias("n"), *wide)
     bits = F.lit(0).cast("long")
     for i in range(_HALF):
         low = F.col(f"c{i}").bitwiseAND(F.lit((1 << _HALF) - 1))
@@ -43,7 +50,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
         bits = bits.bitwiseOR(F.when(low * 2 > F.col("n"), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
         top = 1 << (i + _HALF)
         bits = bits.bitwiseOR(F.when(high * 2 > F.col("n"), F.lit(top - (1 << _BITS) if i + 1 == _HALF else top)).otherwise(F.lit(0)).cast("long"))
-    return counted.select("key", "n", bits.alias("fingerprint"))
+    return counted.select("key", bits.alias("fingerprint"))
 
 
 def _blocks(max_bits: int, shared: int = 2) -> Column:
@@ -81,26 +88,45 @@ def _similar(x: Column, y: Column, similarity: float) -> Column:
     for band in (200, 20):
         near = F.levenshtein(x, y, band)
         answer = F.when(near >= 0, near <= allowed).when(allowed <= band, False).otherwise(answer)
-    return answer
+    return F.when(F.abs(F.length(x) - F.length(y)) > allowed, False).otherwise(answer)
 
 
-def _near_lines(marks: DataFrame, max_bits: int, similarity: float) -> DataFrame:
-    """``a, b`` for pairs of lines with close fingerprints and numbers of words.
-
-    Fingerprints meet under their blocks first, each distinct one once and
-    without its lines; lines are looked up for the close ones only.
-    """
+def _near_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
+    """``p, q`` for pairs p < q of close fingerprints, and p = q for one that several lines have."""
     seen = marks.groupBy("fingerprint").agg(F.count("*").alias("n"))
     blocks = seen.select("fingerprint", _blocks(max_bits).alias("block"))
     x, y = blocks.toDF("p", "block"), blocks.toDF("q", "block")
     close = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= max_bits
     near = x.hint("merge").join(y, "block").where((F.col("p") < F.col("q")) & close).select("p", "q").distinct()
-    equal = seen.where("n > 1").select(F.col("fingerprint").alias("p"), F.col("fingerprint").alias("q"))
-    near = materialize(near.unionByName(equal), "near-fingerprints")
-    a, b = marks.toDF("a", "x", "p"), marks.toDF("b", "y", "q")
-    sizes = F.least("x", "y") >= F.greatest("x", "y") * similarity
-    order = (F.col("p") != F.col("q")) | (F.col("a") < F.col("b"))
-    return near.join(a, "p").join(b, "q").where(sizes & order).select("a", "b")
+    return near.unionByName(seen.where("n > 1").select(F.col("fingerprint").alias("p"), F.col("fingerprint").alias("q")))
+
+
+def _similar_lines(near: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: links that join the same lines as all similar pairs under ``near(p, q)`` do.
+
+    ``texts`` has ``key, fingerprint, marks``.  Every line is compared with the
+    first one of its fingerprint, and first lines with each other.  Where these
+    are similar, their lines are joined already; only lines unlike their first
+    one, and fingerprints with unlike first lines, are compared in full.
+    """
+    first = texts.groupBy("fingerprint").agg(F.min(F.struct("key", "marks")).alias("first"))
+    first = materialize(first.select("fingerprint", F.col("first.key").alias("head"), F.col("first.marks").alias("head_marks")), "first-lines")
+    own = texts.join(first, "fingerprint").select(
+        "fingerprint", "key", "head", "marks", _similar(F.col("marks"), F.col("head_marks"), similarity).alias("same")
+    )
+    own = materialize(own, "lines-by-first")
+    x, y = first.toDF("p", "a", "x"), first.toDF("q", "b", "y")
+    across = near.where("p != q").join(x, "p").join(y, "q").select("p", "q", "a", "b", _similar(F.col("x"), F.col("y"), similarity).alias("same"))
+    across = materialize(across, "first-line-pairs")
+
+    near_both = near.unionByName(near.where("p != q").select(F.col("q").alias("p"), F.col("p").alias("q")))
+    left = own.select(F.col("fingerprint").alias("p"), F.col("key").alias("a"), F.col("marks").alias("x"), (F.col("key") == F.col("head")).alias("a_first"), "same")
+    right = own.select(F.col("fingerprint").alias("q"), F.col("key").alias("b"), F.col("marks").alias("y"), (F.col("key") == F.col("head")).alias("b_first"))
+    odd = left.where("not same").drop("same").join(near_both, "p").join(right, "q")
+    unlike = left.drop("same").join(across.where("not same").select("p", "q"), "p").join(right, "q").where("not (a_first and b_first)")
+    rest = odd.unionByName(unlike).where((F.col("a") != F.col("b")) & _similar(F.col("x"), F.col("y"), similarity))
+    links = own.where("same and key != head").select(F.col("head").alias("a"), F.col("key").alias("b"))
+    return links.unionByName(across.where("same").select("a", "b")).unionByName(rest.select("a", "b"))
 
 
 def repeated_lines(
@@ -119,26 +145,24 @@ def repeated_lines(
     whole = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     split = whole.select("id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Tested on the line as it is, so that only lines which pass are normalised, and once.
-    lines = split.where(F.col("content").rlike(rf"^[^\p{{L}}\p{{N}}]*([\p{{L}}\p{{N}}]+[^\p{{L}}\p{{N}}]+){{{min_words - 1}}}[\p{{L}}\p{{N}}]"))
+    lines = split.where(F.col("content").rlike(rf"^[^\p{{L}}\p{{N}}]*+(?:[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}]++){{{min_words - 1}}}[\p{{L}}\p{{N}}]"))
     lines = lines.select("id", "body", "line", _normal(F.col("content")).alias("normal"))
     keyed = lines.withColumn("key", F.unhex(F.md5("normal")))
     places = materialize(keyed.select("id", "body", "line", "key"), "line-places")
 
     marks = materialize(_fingerprints(keyed.groupBy("key").agg(F.any_value("normal").alias("normal"))), "line-fingerprints")
-    pairs = materialize(_near_lines(marks, max_bits, similarity), "line-pairs")
+    near = materialize(_near_fingerprints(marks, max_bits), "near-fingerprints")
 
     # The texts to compare are fetched from one place each, by document.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    found = places.join(wanted, "key").groupBy("key").agg(F.min(F.struct("id", "body", "line")).alias("place"))
-    found = materialize(found.select("key", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
+    met = near.select(F.explode(F.array("p", "q")).alias("fingerprint")).distinct()
+    wanted = marks.join(met, "fingerprint").select("key", "fingerprint")
+    found = places.join(wanted, "key").groupBy("key", "fingerprint").agg(F.min(F.struct("id", "body", "line")).alias("place"))
+    found = materialize(found.select("key", "fingerprint", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
     few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
     here = F.col("id").eqNullSafe(F.col("at")) & (F.col("l.body") == F.col("f.body")) & (F.col("l.line") == F.col("f.line"))
-    texts = split.alias("l").join(few.alias("f"), here).groupBy("key").agg(F.any_value("content").alias("content"))
-    texts = materialize(texts.select("key", _word_marks(_normal(F.col("content"))).alias("marks")), "compared-lines")
-    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("marks").alias("x")), "a").join(
-        texts.select(F.col("key").alias("b"), F.col("marks").alias("y")), "b"
-    )
-    links = both.where(_similar(F.col("x"), F.col("y"), similarity)).select("a", "b")
+    texts = split.alias("l").join(few.alias("f"), here).groupBy("key", "fingerprint").agg(F.any_value("content").alias("content"))
+    texts = materialize(texts.select("key", "fingerprint", _word_marks(_normal(F.col("content"))).alias("marks")), "compared-lines")
+    links = _similar_lines(near, texts, similarity)
     groups = connected_groups(links).withColumnRenamed("node", "key")
 
     repeated = places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "body", "line")).alias("first"))

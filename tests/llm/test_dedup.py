@@ -8,7 +8,7 @@ import xxhash
 from rfmforge.llm import components
 from rfmforge.llm.components import connected_groups
 from rfmforge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from rfmforge.llm.line_dedup import drop_repeated_lines
+from rfmforge.llm.line_dedup import _fingerprints, _similar_lines, drop_repeated_lines
 from rfmforge.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 
 
@@ -151,3 +151,48 @@ def test_nearly_equal_lines_are_found(spark):
         assert r["lines_removed"] in (0, 1) and (r["lines_removed"] == 0 or r["doc_id"] % 2 == 1)
         near += r["lines_removed"]
     assert near > 40
+
+
+def edits(x, y):
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        row, above = [i], row
+        for j, b in enumerate(y, 1):
+            row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_comparing_with_first_lines_joins_what_all_pairs_join(spark):
+    rng = random.Random(5)
+    bases = ["".join(rng.choice("abcdef") for _ in range(12)) for _ in range(8)]
+    texts = []
+    for key in range(150):
+        marks = list(rng.choice(bases))
+        for _ in range(rng.randint(0, 3)):
+            marks[rng.randrange(12)] = rng.choice("abcdef")
+        texts.append((key, rng.randrange(25), "".join(marks)))
+    prints = {f for _, f, _ in texts}
+    near = {(p, q) for p in prints for q in prints if p == q or (p < q and rng.random() < 0.08)}
+    links = [
+        (a, b) for a, p, x in texts for b, q, y in texts
+        if a < b and (min(p, q), max(p, q)) in near and edits(x, y) <= int(12 * 0.2)
+    ]
+    found = _similar_lines(
+        spark.createDataFrame(sorted(near), "p long, q long"), spark.createDataFrame(texts, "key long, fingerprint long, marks string"), 0.8
+    )
+    keys = range(len(texts))
+    expected = roots(keys, links)
+    assert len(set(expected.values())) > 20
+    assert roots(keys, [(r["a"], r["b"]) for r in found.collect()]) == expected
+
+
+def test_line_fingerprints_count_each_word_once(spark):
+    lines = ["a b c d e", "the " * 300 + "end of it", " ".join(f"w{i}" for i in range(700))]
+    rows = [(i, line) for i, line in enumerate(lines)]
+    words = sorted({w for line in lines for w in line.split()})
+    hashed = spark.createDataFrame([(w,) for w in words], "w string").selectExpr("w", "xxhash64(w) h").collect()
+    h = {r["w"]: r["h"] % 2**64 for r in hashed}
+    found = {r["key"]: r["fingerprint"] % 2**64 for r in _fingerprints(spark.createDataFrame(rows, "key long, normal string")).collect()}
+    for i, line in rows:
+        own = set(line.split())
+        assert found[i] == sum(1 << b for b in range(64) if 2 * sum(h[w] >> b & 1 for w in own) > len(own))
