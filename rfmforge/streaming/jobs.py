@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -148,8 +149,10 @@ def daily_sales_stream(
         try:
             earlier = spark.read.parquet(closed_table).where(F.col("batch_id") != batch_id).select("sale_date")
             closed = closed.join(earlier, "sale_date", "left_anti")
-        except Exception:  # nothing emitted yet
-            pass
+        except AnalysisException as e:
+            # Nothing emitted yet.  Any other failure must stop the batch, or closed days would be emitted again.
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
         out = closed.select(
             "sale_date",
             "lines_on_time",
