@@ -5,23 +5,21 @@ Everything here is made of Spark's own functions.
 
 from __future__ import annotations
 
-from itertools import combinations
+import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.workspace import materialize
 from .components import connected_groups
 
-_BITS = 64
-_HALF = _BITS // 2
 #: Up to this many rows of four short columns are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 300_000
-#: Two 32-bit counters in one long: bits i and i + 32 of a hash.
-_PAIR = (1 << _HALF) | 1
-#: Eight 8-bit counters in one long, and how many words they can count without touching its sign.
-_BYTES = 0x0101010101010101
-_PART = 127
+#: Words in a shingle, and MinHash values taken of each line's shingles.  Of two lines of n words with n / 5 edits,
+#: each of which changes three shingles at most, a quarter of the shingles is common.  So one value is equal with
+#: probability 1/4 or more, and one of 16 with 99%.
+SHINGLE = 3
+MINIMA = 16
 
 
 def _normal(line: Column) -> Column:
@@ -29,45 +27,22 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``key, fingerprint`` of ``lines(key, normal)``: the SimHash of each line's different words.
+def _shared_blocks(lines: DataFrame) -> DataFrame:
+    """``block, id, first``: the lines of ``lines(key, normal)`` that have a MinHash value in common with another.
 
-    A bit is set if more than half of the words' hashes have it.  Each word
-    counts once, or common words would give all long lines the same bits.  Words are
-    counted where their line already lies, so they are never shuffled: first up to
-    ``_PART`` of them in counters of eight bits, then a line's parts in wider ones.
+    ``id`` is a hash of the key, ``first`` the smallest in the block.  A line has
+    as many shingles as words; the last ones are shorter.
     """
-    words = lines.select("key", F.posexplode(F.array_distinct(F.split("normal", " "))).alias("i", "word"))
-    hashed = words.select("key", F.floor(F.col("i") / _PART).alias("part"), F.xxhash64("word").alias("h"))
-    small = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(_BYTES))).alias(f"s{i}") for i in range(8)]
-    parts = hashed.groupBy("key", "part").agg(F.count("*").alias("n"), *small)
-    wide = [F.sum(F.shiftrightunsigned(f"s{i % 8}", i - i % 8).bitwiseAND(F.lit(0xFF * _PAIR))).alias(f"c{i}") for i in range(_HALF)]
-    counted = parts.groupBy("key").agg(F.sum("n").alias("n"), *wide)
-    bits = F.lit(0).cast("long")
-    for i in range(_HALF):
-        low = F.col(f"c{i}").bitwiseAND(F.lit((1 << _HALF) - 1))
-        high = F.shiftrightunsigned(f"c{i}", _HALF)
-        bits = bits.bitwiseOR(F.when(low * 2 > F.col("n"), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-        top = 1 << (i + _HALF)
-        bits = bits.bitwiseOR(F.when(high * 2 > F.col("n"), F.lit(top - (1 << _BITS) if i + 1 == _HALF else top)).otherwise(F.lit(0)).cast("long"))
-    return counted.select("key", bits.alias("fingerprint"))
-
-
-def _blocks(max_bits: int, shared: int = 2) -> Column:
-    """Keys under which a fingerprint meets every other one with at most ``max_bits`` different bits.
-
-    The bits are cut into ``max_bits + shared`` blocks; at least ``shared`` of
-    them are equal in such a pair, so each choice of that many blocks is a key.
-    """
-    n = max_bits + shared
-    edges = [_BITS * i // n for i in range(n + 1)]
-    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:], strict=False)]
-    keys = []
-    for k, chosen in enumerate(combinations(masks, shared)):
-        mask = sum(chosen)
-        value = F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << _BITS) if mask >> (_BITS - 1) else mask))
-        keys.append(F.xxhash64(F.lit(k), value))
-    return F.explode(F.array(*keys))
+    words = lines.select("key", F.split("normal", " ").alias("words"))
+    hashed = F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, SHINGLE)]))
+    shingles = words.select("key", F.explode(hashed).alias("h"))
+    salts = random.Random(23)
+    minima = [F.min(F.col("h").bitwiseXOR(F.lit(salts.getrandbits(63)))).alias(f"m{k}") for k in range(MINIMA)]
+    blocks = F.explode(F.array(*[F.xxhash64(F.lit(k), f"m{k}") for k in range(MINIMA)]))
+    held = shingles.groupBy("key").agg(*minima).select(F.xxhash64("key").alias("id"), blocks.alias("block"))
+    block = Window.partitionBy("block")
+    met = held.select("block", "id", F.min("id").over(block).alias("first"), F.max("id").over(block).alias("last"))
+    return met.where("first != last").drop("last")
 
 
 def _word_marks(line: Column) -> Column:
@@ -91,54 +66,37 @@ def _similar(x: Column, y: Column, similarity: float) -> Column:
     return F.when(F.abs(F.length(x) - F.length(y)) > allowed, False).otherwise(answer)
 
 
-def _near_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
-    """``p, q`` for pairs p < q of close fingerprints, and p = q for one that several lines have."""
-    seen = marks.groupBy("fingerprint").agg(F.count("*").alias("n"))
-    blocks = seen.select("fingerprint", _blocks(max_bits).alias("block"))
-    x, y = blocks.toDF("p", "block"), blocks.toDF("q", "block")
-    close = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= max_bits
-    near = x.hint("merge").join(y, "block").where((F.col("p") < F.col("q")) & close).select("p", "q").distinct()
-    return near.unionByName(seen.where("n > 1").select(F.col("fingerprint").alias("p"), F.col("fingerprint").alias("q")))
+def _similar_lines(shared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: links that join the same lines as all similar pairs within a block of ``shared(block, id, first)`` do.
 
+    ``texts`` has ``key, id, marks``.  Every line is compared with the first one
+    of its block.  Those similar to it are joined already; only lines unlike
+    their first one are compared with the whole block.
+    """
 
-def _similar_lines(near: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: links that join the same lines as all similar pairs under ``near(p, q)`` do.
+    def compared(pairs: DataFrame) -> DataFrame:
+        x = texts.select(F.col("id").alias("p"), F.col("key").alias("a"), F.col("marks").alias("x"))
+        y = texts.select(F.col("id").alias("q"), F.col("key").alias("b"), F.col("marks").alias("y"))
+        return pairs.distinct().join(x, "p").join(y, "q").select("p", "q", "a", "b", _similar(F.col("x"), F.col("y"), similarity).alias("same"))
 
-    ``texts`` has ``key, fingerprint, marks``.  Every line is compared with the
-    first one of its fingerprint, and first lines with each other.  Where these
-    are similar, their lines are joined already; only lines unlike their first
-    one, and fingerprints with unlike first lines, are compared in full.
-    """
-    first = texts.groupBy("fingerprint").agg(F.min(F.struct("key", "marks")).alias("first"))
-    first = materialize(first.select("fingerprint", F.col("first.key").alias("head"), F.col("first.marks").alias("head_marks")), "first-lines")
-    own = texts.join(first, "fingerprint").select(
-        "fingerprint", "key", "head", "marks", _similar(F.col("marks"), F.col("head_marks"), similarity).alias("same")
-    )
-    own = materialize(own, "lines-by-first")
-    x, y = first.toDF("p", "a", "x"), first.toDF("q", "b", "y")
-    across = near.where("p != q").join(x, "p").join(y, "q").select("p", "q", "a", "b", _similar(F.col("x"), F.col("y"), similarity).alias("same"))
-    across = materialize(across, "first-line-pairs")
-
-    near_both = near.unionByName(near.where("p != q").select(F.col("q").alias("p"), F.col("p").alias("q")))
-    left = own.select(F.col("fingerprint").alias("p"), F.col("key").alias("a"), F.col("marks").alias("x"), (F.col("key") == F.col("head")).alias("a_first"), "same")
-    right = own.select(F.col("fingerprint").alias("q"), F.col("key").alias("b"), F.col("marks").alias("y"), (F.col("key") == F.col("head")).alias("b_first"))
-    odd = left.where("not same").drop("same").join(near_both, "p").join(right, "q")
-    unlike = left.drop("same").join(across.where("not same").select("p", "q"), "p").join(right, "q").where("not (a_first and b_first)")
-    rest = odd.unionByName(unlike).where((F.col("a") != F.col("b")) & _similar(F.col("x"), F.col("y"), similarity))
-    links = own.where("same and key != head").select(F.col("head").alias("a"), F.col("key").alias("b"))
-    return links.unionByName(across.where("same").select("a", "b")).unionByName(rest.select("a", "b"))
+    others = shared.where("id != first")
+    by_first = materialize(compared(others.select(F.col("first").alias("p"), F.col("id").alias("q"))), "lines-by-first")
+    unlike = by_first.where("not same").select(F.col("p").alias("first"), F.col("q").alias("id")).distinct()
+    odd = others.join(unlike, ["first", "id"]).select("block", F.col("id").alias("odd"))
+    rest = odd.join(others, "block").where("odd != id").select(F.least("odd", "id").alias("p"), F.greatest("odd", "id").alias("q"))
+    return by_first.where("same").select("a", "b").unionByName(compared(rest).where("same").select("a", "b"))
 
 
 def repeated_lines(
-    docs: DataFrame, min_words: int = 5, max_bits: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id, body, line, keep`` for every line that repeats elsewhere, in this text or another.
 
     ``body`` is a hash of the whole text, ``line`` the line's number from 0.  Lines are
-    equal if they are after normalising, and near if their fingerprints differ
-    in ``max_bits`` bits or fewer and the edits between them, counted in words,
-    are at most ``1 - similarity`` of the longer one.  Of each connected group, the first
-    line by document id, text hash and number has ``keep``.  Lines of fewer
+    equal if they are after normalising, and near if the edits between them, counted in
+    words, are at most ``1 - similarity`` of the longer one.  Near lines are looked for by
+    MinHash, which finds 99% of the pairs of similarity 0.8 and more of those above.  Of each
+    connected group, the first line by document id, text hash and number has ``keep``.  Lines of fewer
     than ``min_words`` words never count as repeated.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -150,19 +108,17 @@ def repeated_lines(
     keyed = lines.withColumn("key", F.unhex(F.md5("normal")))
     places = materialize(keyed.select("id", "body", "line", "key"), "line-places")
 
-    marks = materialize(_fingerprints(keyed.groupBy("key").agg(F.any_value("normal").alias("normal"))), "line-fingerprints")
-    near = materialize(_near_fingerprints(marks, max_bits), "near-fingerprints")
+    shared = materialize(_shared_blocks(keyed.groupBy("key").agg(F.any_value("normal").alias("normal"))), "shared-blocks")
 
     # The texts to compare are fetched from one place each, by document.
-    met = near.select(F.explode(F.array("p", "q")).alias("fingerprint")).distinct()
-    wanted = marks.join(met, "fingerprint").select("key", "fingerprint")
-    found = places.join(wanted, "key").groupBy("key", "fingerprint").agg(F.min(F.struct("id", "body", "line")).alias("place"))
-    found = materialize(found.select("key", "fingerprint", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
+    met = shared.select("id").distinct().withColumnRenamed("id", "line_id")
+    found = places.join(met, F.xxhash64("key") == F.col("line_id")).groupBy("key", "line_id").agg(F.min(F.struct("id", "body", "line")).alias("place"))
+    found = materialize(found.select("key", "line_id", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
     few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
     here = F.col("id").eqNullSafe(F.col("at")) & (F.col("l.body") == F.col("f.body")) & (F.col("l.line") == F.col("f.line"))
-    texts = split.alias("l").join(few.alias("f"), here).groupBy("key", "fingerprint").agg(F.any_value("content").alias("content"))
-    texts = materialize(texts.select("key", "fingerprint", _word_marks(_normal(F.col("content"))).alias("marks")), "compared-lines")
-    links = _similar_lines(near, texts, similarity)
+    texts = split.alias("l").join(few.alias("f"), here).groupBy("key", "line_id").agg(F.any_value("content").alias("content"))
+    texts = materialize(texts.select("key", F.col("line_id").alias("id"), _word_marks(_normal(F.col("content"))).alias("marks")), "compared-lines")
+    links = _similar_lines(shared, texts, similarity)
     groups = connected_groups(links).withColumnRenamed("node", "key")
 
     repeated = places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "body", "line")).alias("first"))
@@ -175,14 +131,14 @@ def repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_words: int = 5, max_bits: int = 3, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with ``lines_removed``; of each group of repeated lines (see ``repeated_lines``) one occurrence stays.
 
     Texts without such lines stay as they are, NULL and empty ones included.
     Documents repeated with id and text lose the same lines.
     """
-    found = repeated_lines(docs, min_words, max_bits, similarity, id_col, text_col)
+    found = repeated_lines(docs, min_words, similarity, id_col, text_col)
     gone = found.where("not keep").groupBy("id", "body").agg(F.collect_set("line").alias("gone"))
     gone = gone.select(F.col("id").alias("__id"), F.col("body").alias("__body"), "gone")
     body = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))

@@ -8,7 +8,7 @@ import xxhash
 from rfmforge.llm import components
 from rfmforge.llm.components import connected_groups
 from rfmforge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from rfmforge.llm.line_dedup import _fingerprints, _similar_lines, drop_repeated_lines
+from rfmforge.llm.line_dedup import _similar_lines, drop_repeated_lines
 from rfmforge.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 
 
@@ -170,15 +170,12 @@ def test_comparing_with_first_lines_joins_what_all_pairs_join(spark):
         marks = list(rng.choice(bases))
         for _ in range(rng.randint(0, 3)):
             marks[rng.randrange(12)] = rng.choice("abcdef")
-        texts.append((key, rng.randrange(25), "".join(marks)))
-    prints = {f for _, f, _ in texts}
-    near = {(p, q) for p in prints for q in prints if p == q or (p < q and rng.random() < 0.08)}
-    links = [
-        (a, b) for a, p, x in texts for b, q, y in texts
-        if a < b and (min(p, q), max(p, q)) in near and edits(x, y) <= int(12 * 0.2)
-    ]
+        texts.append((key, 1000 - key, "".join(marks)))
+    blocks = [rng.sample(texts, rng.randint(2, 20)) for _ in range(30)]
+    shared = [(n, i, min(i for _, i, _ in block)) for n, block in enumerate(blocks) for _, i, _ in block]
+    links = [(a, b) for block in blocks for a, _, x in block for b, _, y in block if a < b and edits(x, y) <= int(12 * 0.2)]
     found = _similar_lines(
-        spark.createDataFrame(sorted(near), "p long, q long"), spark.createDataFrame(texts, "key long, fingerprint long, marks string"), 0.8
+        spark.createDataFrame(shared, "block long, id long, first long"), spark.createDataFrame(texts, "key long, id long, marks string"), 0.8
     )
     keys = range(len(texts))
     expected = roots(keys, links)
@@ -186,13 +183,20 @@ def test_comparing_with_first_lines_joins_what_all_pairs_join(spark):
     assert roots(keys, [(r["a"], r["b"]) for r in found.collect()]) == expected
 
 
-def test_line_fingerprints_count_each_word_once(spark):
-    lines = ["a b c d e", "the " * 300 + "end of it", " ".join(f"w{i}" for i in range(700))]
-    rows = [(i, line) for i, line in enumerate(lines)]
-    words = sorted({w for line in lines for w in line.split()})
-    hashed = spark.createDataFrame([(w,) for w in words], "w string").selectExpr("w", "xxhash64(w) h").collect()
-    h = {r["w"]: r["h"] % 2**64 for r in hashed}
-    found = {r["key"]: r["fingerprint"] % 2**64 for r in _fingerprints(spark.createDataFrame(rows, "key long, normal string")).collect()}
-    for i, line in rows:
-        own = set(line.split())
-        assert found[i] == sum(1 << b for b in range(64) if 2 * sum(h[w] >> b & 1 for w in own) > len(own))
+def test_lines_of_similarity_0_8_are_found(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(600):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.randint(10, 100))]
+        changed = [*words]
+        allowed = len(words) // 5
+        # Every third line has its changes spread evenly, which leaves the shortest runs of equal words.
+        for n, at in enumerate(range(2, len(words), 5) if i % 3 == 0 else rng.sample(range(len(words)), allowed)):
+            if n < allowed:
+                changed[at] = f"new{n}" if i % 3 < 2 else ""
+        changed = [w for w in changed if w]
+        assert edits(words, changed) <= 0.2 * len(words)
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    removed = {r["doc_id"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1").collect()}
+    assert all(i % 2 for i in removed)
+    assert len(removed) >= 0.98 * 600
