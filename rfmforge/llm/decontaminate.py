@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from .textbytes import Words, mix, overlapping_blocks, word_blocks, words
 
-#: Benchmark words that one automaton holds; more items make more automata, each a pass over the texts.
+#: Benchmark words that one automaton holds; more items make more automata, each sent to the executors by itself.
 AUTOMATON_WORDS = 200_000
 
 
@@ -175,6 +175,13 @@ def match(automaton: Automaton, text: bytes | None) -> Matches:
     return found
 
 
+def _match_all(automata: list[Broadcast], text: bytes | None) -> Matches:
+    """What one automaton of all the items would find in ``text``."""
+    found = [match(automaton.value, text) for automaton in automata]
+    hits = sorted({hit for one in found for hit in zip(one.starts, one.ends, strict=True)})
+    return Matches(found[0].n_words, [start for start, _ in hits], [end for _, end in hits], set().union(*(one.items for one in found)))
+
+
 def _automata(items: DataFrame, window: int, id_col: str, text_col: str) -> Iterator[Broadcast]:
     """The items in automata of bounded size, sent to the executors one after another."""
     context = items.sparkSession.sparkContext
@@ -205,37 +212,24 @@ def find_items(
 
     Texts stream through an automaton of the items, which gives at each word the
     longest run of item words that ends there.  Items beyond
-    ``AUTOMATON_WORDS`` words go into further automata, and a document's hits
-    are then put together by its id and text hash.  NULL texts have no words.
+    ``AUTOMATON_WORDS`` words go into further automata, whose hits in a text are
+    put together.  NULL texts have no words.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    passes = [_pass(rows, kind, automaton) for automaton in _automata(items, window, item_id_col, item_text_col)]
-    if len(passes) == 1:
-        return passes[0].drop("hash").withColumnRenamed("id", id_col)
-    union = passes[0]
-    for one in passes[1:]:
-        union = union.unionByName(one)
-    spans = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("starts", "ends")))))
-    return (
-        union.groupBy("id", "hash")
-        .agg(F.max("n_words").alias("n_words"), spans.alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-        .select(F.col("id").alias(id_col), "n_words", F.col("spans.starts").alias("starts"), F.col("spans.ends").alias("ends"), "items")
-    )
-
-
-def _pass(rows: DataFrame, kind: str, automaton: Broadcast) -> DataFrame:
+    automata = list(_automata(items, window, item_id_col, item_text_col))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("n_words", pa.int64()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
         for batch in batches:
-            found = [match(automaton.value, text.as_py()) for text in batch.column(1)]
+            found = [_match_all(automata, text.as_py()) for text in batch.column(1)]
             columns = [pa.array(c, t) for c, t in zip(
                 ([m.n_words for m in found], [m.starts for m in found], [m.ends for m in found], [sorted(m.items) for m in found]),
                 schema.types, strict=True,
             )]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["id", "hash", *schema.names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", *schema.names])
 
-    return rows.select("id", "text", F.xxhash64("text").alias("hash")).mapInArrow(run, f"id {kind}, hash long, {_FOUND}")
+    return rows.mapInArrow(run, f"id {kind}, {_FOUND}").withColumnRenamed("id", id_col)
 
 
 def remove_items(
@@ -250,25 +244,23 @@ def remove_items(
     whole.  Texts without a hit, NULL and empty ones included, stay as they
     are, as do all other columns.
     """
-    out = docs
     kind = T.StructType([T.StructField("text", T.StringType()), T.StructField("keep", T.BooleanType())])
-    for automaton in _automata(items, window, item_id_col, item_text_col):
-
-        def clean(text: str | None, automaton: Broadcast = automaton) -> Row | tuple[str | None, bool]:
-            data, hit, total = (text or "").encode(), 0, 0
-            while True:
-                found = match(automaton.value, data)
-                total = total or found.n_words
-                hit += len(found.starts)
-                if not found.starts or hit > max_coverage * total:
-                    break
-                data = _without(data, found)
-            return (text if not hit else data.decode()), hit <= max_coverage * total
-
-        # Not deterministic for the optimizer, which would otherwise run it for the filter and again for the text.
-        cleaned = F.udf(clean, kind, useArrow=True).asNondeterministic()(F.col(text_col))
-        out = out.withColumn("__clean", cleaned).where("__clean.keep").withColumn(text_col, F.col("__clean.text")).drop("__clean")
-    return out
+    automata = list(_automata(items, window, item_id_col, item_text_col))
+
+    def clean(text: str | None) -> Row | tuple[str | None, bool]:
+        data, hit, total = (text or "").encode(), 0, 0
+        while True:
+            found = _match_all(automata, data)
+            total = total or found.n_words
+            hit += len(found.starts)
+            if not found.starts or hit > max_coverage * total:
+                break
+            data = _without(data, found)
+        return (text if not hit else data.decode()), hit <= max_coverage * total
+
+    # Not deterministic for the optimizer, which would otherwise run it for the filter and again for the text.
+    cleaned = F.udf(clean, kind, useArrow=True).asNondeterministic()(F.col(text_col))
+    return docs.withColumn("__clean", cleaned).where("__clean.keep").withColumn(text_col, F.col("__clean.text")).drop("__clean")
 
 
 def _without(data: bytes, found: Matches) -> bytes:

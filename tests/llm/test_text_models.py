@@ -59,6 +59,24 @@ def test_passages_go_and_clean_texts_stay(spark, odd_docs):
     assert (found["n_words"], len(found["starts"])) == (400_022, 12)
 
 
+def test_several_automata_find_what_one_finds(spark, monkeypatch):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(15)) for k in "abc")
+    overlapping = " ".join([*a.split()[5:], *b.split()[:5]])
+    items = spark.createDataFrame([(1, a), (2, b), (3, overlapping)], "item_id long, text string").coalesce(1)
+    own = " ".join(f"w{i}" for i in range(20))
+    texts = [f"{a} {own} {b}", f"{own} {own} {a} {b} {own}", f"{own} {c}", f"{own} {own} {a}", f"{own} {own} {a}"]
+    docs = spark.createDataFrame([(min(i, 3), t) for i, t in enumerate(texts)], "doc_id long, text string")
+
+    def results():
+        found = [(r["doc_id"], r["n_words"], r["starts"], r["ends"], sorted(r["items"])) for r in find_items(docs, items).collect()]
+        return sorted(found), sorted(map(tuple, remove_items(docs, items).collect()))
+
+    one = results()
+    assert len(one[0]) == 5 and [i for i, _ in one[1]] == [1, 2, 3, 3]
+    monkeypatch.setattr("rfmforge.llm.decontaminate.AUTOMATON_WORDS", 10)
+    assert results() == one
+
+
 def test_licenses(spark, odd_docs):
     filler = " ".join(f"w{i}" for i in range(333))
     rows = [(i, f"{filler} {text.upper()}\n{filler}") for i, text in enumerate(NOTICES.values())] + [(99, filler)]
