@@ -20,6 +20,9 @@ BROADCAST_ROWS = 300_000
 #: probability 1/4 or more, and one of 16 with 99%.
 SHINGLE = 3
 MINIMA = 16
+#: A line's id has a hash in its low bits and the number of words, up to ``MOST_WORDS``, above.
+HASH_BITS = 52
+MOST_WORDS = (1 << 63 - HASH_BITS) - 1
 
 
 def _normal(line: Column) -> Column:
@@ -27,10 +30,20 @@ def _normal(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
+def _line_hash(of: Column) -> Column:
+    return of.bitwiseAND(F.lit((1 << HASH_BITS) - 1))
+
+
+def _close_lengths(p: Column, q: Column, similarity: float) -> Column:
+    """Whether lines with these ids have lengths that similar lines can have."""
+    n, m = F.shiftright(p, HASH_BITS), F.shiftright(q, HASH_BITS)
+    return (F.abs(n - m) <= F.floor(F.greatest(n, m) * (1 - similarity) + 1e-9)) | (F.greatest(n, m) == MOST_WORDS)
+
+
 def _shared_blocks(lines: DataFrame) -> DataFrame:
     """``block, id, first``: the lines of ``lines(key, normal)`` that have a MinHash value in common with another.
 
-    ``id`` is a hash of the key, ``first`` the smallest in the block.  A line has
+    ``id`` is made of the key's hash and the line's length, ``first`` is the smallest in the block.  A line has
     as many shingles as words; the last ones are shorter.
     """
     words = lines.select("key", F.split("normal", " ").alias("words"))
@@ -39,7 +52,8 @@ def _shared_blocks(lines: DataFrame) -> DataFrame:
     salts = random.Random(23)
     minima = [F.min(F.col("h").bitwiseXOR(F.lit(salts.getrandbits(63)))).alias(f"m{k}") for k in range(MINIMA)]
     blocks = F.explode(F.array(*[F.xxhash64(F.lit(k), f"m{k}") for k in range(MINIMA)]))
-    held = shingles.groupBy("key").agg(*minima).select(F.xxhash64("key").alias("id"), blocks.alias("block"))
+    line_id = F.shiftleft(F.least("n", F.lit(MOST_WORDS)), HASH_BITS).bitwiseOR(_line_hash(F.xxhash64("key")))
+    held = shingles.groupBy("key").agg(F.count("*").alias("n"), *minima).select(line_id.alias("id"), blocks.alias("block"))
     block = Window.partitionBy("block")
     met = held.select("block", "id", F.min("id").over(block).alias("first"), F.max("id").over(block).alias("last"))
     return met.where("first != last").drop("last")
@@ -77,18 +91,19 @@ def _similar_lines(shared: DataFrame, texts: DataFrame, similarity: float) -> Da
     def compared(pairs: DataFrame) -> DataFrame:
         x = texts.select(F.col("id").alias("p"), F.col("key").alias("a"), F.col("marks").alias("x"))
         y = texts.select(F.col("id").alias("q"), F.col("key").alias("b"), F.col("marks").alias("y"))
-        return pairs.distinct().join(x, "p").join(y, "q").select("p", "q", "a", "b", _similar(F.col("x"), F.col("y"), similarity).alias("same"))
+        near = pairs.where(_close_lengths(F.col("p"), F.col("q"), similarity)).distinct()
+        return near.join(x, "p").join(y, "q").where(_similar(F.col("x"), F.col("y"), similarity)).select("p", "q", "a", "b")
 
     others = shared.where("id != first")
     by_first = materialize(compared(others.select(F.col("first").alias("p"), F.col("id").alias("q"))), "lines-by-first")
-    unlike = by_first.where("not same").select(F.col("p").alias("first"), F.col("q").alias("id")).distinct()
-    odd = others.join(unlike, ["first", "id"]).select("block", F.col("id").alias("odd"))
+    like = by_first.select(F.col("p").alias("first"), F.col("q").alias("id")).distinct()
+    odd = others.join(like, ["first", "id"], "left_anti").select("block", F.col("id").alias("odd"))
     rest = odd.join(others, "block").where("odd != id").select(F.least("odd", "id").alias("p"), F.greatest("odd", "id").alias("q"))
-    return by_first.where("same").select("a", "b").unionByName(compared(rest).where("same").select("a", "b"))
+    return by_first.select("a", "b").unionByName(compared(rest).select("a", "b"))
 
 
 def repeated_lines(
-    docs: DataFrame, min_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 5, min_letters: int = 10, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id, body, line, keep`` for every line that repeats elsewhere, in this text or another.
 
@@ -96,23 +111,27 @@ def repeated_lines(
     equal if they are after normalising, and near if the edits between them, counted in
     words, are at most ``1 - similarity`` of the longer one.  Near lines are looked for by
     MinHash, which finds 99% of the pairs of similarity 0.8 and more of those above.  Of each
-    connected group, the first line by document id, text hash and number has ``keep``.  Lines of fewer
-    than ``min_words`` words never count as repeated.
+    connected group, the first line by document id, text hash and number has ``keep``.
+    Lines of fewer than ``min_words`` words are only compared for being equal, and never
+    count as repeated if they also have fewer than ``min_letters`` letters and digits.
+    Languages without blanks have long lines of one word.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     whole = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     split = whole.select("id", F.xxhash64("text").alias("body"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Tested on the line as it is, so that only lines which pass are normalised, and once.
-    lines = split.where(F.col("content").rlike(rf"^[^\p{{L}}\p{{N}}]*+(?:[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}]++){{{min_words - 1}}}[\p{{L}}\p{{N}}]"))
+    enough = rf"^[^\p{{L}}\p{{N}}]*+(?:(?:[\p{{L}}\p{{N}}][^\p{{L}}\p{{N}}]*+){{{min_letters}}}|(?:[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}]++){{{min_words - 1}}}[\p{{L}}\p{{N}}])"
+    lines = split.where(F.col("content").rlike(enough))
     lines = lines.select("id", "body", "line", _normal(F.col("content")).alias("normal"))
     keyed = lines.withColumn("key", F.unhex(F.md5("normal")))
     places = materialize(keyed.select("id", "body", "line", "key"), "line-places")
 
-    shared = materialize(_shared_blocks(keyed.groupBy("key").agg(F.any_value("normal").alias("normal"))), "shared-blocks")
+    long = keyed.where(F.size(F.split("normal", " ")) >= min_words)
+    shared = materialize(_shared_blocks(long.groupBy("key").agg(F.any_value("normal").alias("normal"))), "shared-blocks")
 
     # The texts to compare are fetched from one place each, by document.
     met = shared.select("id").distinct().withColumnRenamed("id", "line_id")
-    found = places.join(met, F.xxhash64("key") == F.col("line_id")).groupBy("key", "line_id").agg(F.min(F.struct("id", "body", "line")).alias("place"))
+    found = places.join(met, _line_hash(F.xxhash64("key")) == _line_hash(F.col("line_id"))).groupBy("key", "line_id").agg(F.min(F.struct("id", "body", "line")).alias("place"))
     found = materialize(found.select("key", "line_id", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
     few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
     here = F.col("id").eqNullSafe(F.col("at")) & (F.col("l.body") == F.col("f.body")) & (F.col("l.line") == F.col("f.line"))
@@ -131,14 +150,14 @@ def repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 5, min_letters: int = 10, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with ``lines_removed``; of each group of repeated lines (see ``repeated_lines``) one occurrence stays.
 
     Texts without such lines stay as they are, NULL and empty ones included.
     Documents repeated with id and text lose the same lines.
     """
-    found = repeated_lines(docs, min_words, similarity, id_col, text_col)
+    found = repeated_lines(docs, min_words, min_letters, similarity, id_col, text_col)
     gone = found.where("not keep").groupBy("id", "body").agg(F.collect_set("line").alias("gone"))
     gone = gone.select(F.col("id").alias("__id"), F.col("body").alias("__body"), "gone")
     body = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))

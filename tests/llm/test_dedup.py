@@ -153,6 +153,14 @@ def test_nearly_equal_lines_are_found(spark):
     assert near > 40
 
 
+def test_equal_lines_of_few_words_are_found(spark):
+    lines = ["Terms and conditions", "この文章は空白のない長い一行です", "a b c d e"]
+    docs = spark.createDataFrame([(i, "\n".join([*lines, "Contents", f"Terms and condition{i}"])) for i in range(3)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split("\n") for r in drop_repeated_lines(docs).collect()}
+    own = {i: ["Contents", f"Terms and condition{i}"] for i in range(3)}
+    assert found == {0: lines + own[0], 1: own[1], 2: own[2]}
+
+
 def edits(x, y):
     row = list(range(len(y) + 1))
     for i, a in enumerate(x, 1):
