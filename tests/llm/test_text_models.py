@@ -1,10 +1,11 @@
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from rfmforge.llm import language_id, toxicity
+from rfmforge.llm import language_id, license_scan, toxicity
 from rfmforge.llm.decontaminate import find_items, remove_items
 from rfmforge.llm.license_scan import NOTICES, find_licenses
 
@@ -87,6 +88,35 @@ def test_licenses(spark, odd_docs):
     assert all(r["licenses"] == [] for r in find_licenses(odd_docs).collect())
 
 
+def test_licenses_in_other_wordings():
+    # Notices as source files have them, with made-up names.
+    mit = (Path(license_scan.__file__).parent / "licenses" / "MIT.txt").read_text()
+    texts = {
+        "Copyright (c) 2020 Jane Roe\n" + mit.replace("AUTHORS OR COPYRIGHT HOLDERS", "ROE FAMILY").replace("\n", "\n# "): "MIT",
+        "This file is licensed under the MIT License": "MIT",
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": "LGPL-2.1",
+        "This program is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "You may use it under the terms of the GNU GPL v2 only": "GPL-2.0",
+        """Frobnicate is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+        Frobnicate is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details.""": "LGPL-3.0",
+        """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided
+        that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND ROE DISCLAIMS
+        ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL ROE
+        BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+        PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+        PERFORMANCE OF THIS SOFTWARE.""": "ISC",
+        "The license of a driver is issued under the laws of the state": None,
+    }
+    scanner = license_scan.Scanner(license_scan.common_licenses())
+    found = {text[:60]: sorted({f[0] for f in scanner.scan(text.encode())}) for text in texts}
+    assert found == {text[:60]: [name] if name else [] for text, name in texts.items()}
+    for path in (Path(license_scan.__file__).parent / "licenses").glob("*.txt"):
+        assert {f[0] for f in scanner.scan(b"some words before " + path.read_bytes())} == {path.stem}
+
+
 def test_toxicity_on_held_out_documents(spark, odd_docs):
     rng = random.Random(2)
     # Invented marker words stand for insults.
