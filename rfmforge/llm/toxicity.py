@@ -16,6 +16,8 @@ from .textbytes import Words, word_blocks
 #: Whole words and their first bytes each have an embedding, so unseen endings of a known stem still count.
 PREFIXES = (None, 4, 5)
 WIDTHS = (1, 2, 3)
+#: Scores are counted in steps of a twentieth of their log odds.
+STEPS = 20
 
 
 @dataclass
@@ -119,16 +121,42 @@ class Network:
         self.scale, self.shift = float(scale), float(shift)
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+def _score_counts(rows: DataFrame, network: Network, known: set) -> pd.DataFrame:
+    """``language, label, step, n, weight``: scores of ``rows(id, text, language, label)`` whose ids are not ``known``.
+
+    ``weight`` lets those rows stand for all of their language and label.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast((network, known))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, learned = sent.value
+        for batch in batches:
+            scores = [None if i in learned else model.score(t.as_py()) for i, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)]
+            # Scores round to 0 or 1 at the ends, where log odds have no bound.
+            sure = [None if s is None else min(max(s, 1e-7), 1 - 1e-7) for s in scores]
+            steps = [None if s is None else int(np.floor(STEPS * np.log(s / (1 - s)))) for s in sure]
+            yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.array(steps, pa.int32())], ["language", "label", "step"])
+
+    found = rows.select("id", "text", "language", F.col("label").cast("int")).mapInArrow(run, "language string, label int, step int")
+    counts = pd.DataFrame(found.groupBy("language", "label", "step").count().collect(), columns=["language", "label", "step", "n"])
+    group = [counts["language"], counts["label"]]
+    everyone = counts["n"].groupby(group, dropna=False).transform("sum")
+    counts = counts.assign(everyone=everyone).dropna(subset=["step"])
+    scored = counts["n"].groupby([counts["language"], counts["label"]], dropna=False).transform("sum")
+    return counts.assign(weight=counts["n"] * counts["everyone"] / scored)
+
+
+def _best_threshold(counts: pd.DataFrame) -> float:
     """The threshold of highest F1, halfway between the scores around it; 0.5 without both labels."""
-    if not labels.any() or labels.all():
+    if counts["label"].nunique() < 2:
         return 0.5
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum(labels[order])
-    f1 = 2 * right / (np.arange(1, len(order) + 1) + labels.sum())
-    at = int(f1.argmax())
-    below = scores[order[at + 1]] if at + 1 < len(order) else 0.0
-    return float((scores[order[at]] + below) / 2)
+    by_step = counts.pivot_table(index="step", columns="label", values="weight", aggfunc="sum", fill_value=0).sort_index(ascending=False)
+    right = by_step[1].cumsum().to_numpy()
+    f1 = 2 * right / (by_step.sum(axis=1).cumsum().to_numpy() + right[-1])
+    at, steps = int(f1.argmax()), by_step.index.to_numpy()
+    above = 1 / (1 + np.exp(-steps[at] / STEPS))
+    below = 1 / (1 + np.exp(-(steps[at + 1] + 1) / STEPS)) if at + 1 < len(steps) else 0.0
+    return float((above + below) / 2)
 
 
 def fit(
@@ -140,8 +168,9 @@ def fit(
     The sample takes equal shares of toxic and other documents as far as there
     are any, chosen by a hash of their ids; ``learn_from`` limits the ids it may
     use.  A quarter of it is held back to calibrate the score to the true
-    share of toxic documents and to set one threshold for each language,
-    by best F1; languages with under 20 such documents share one.  With no usable
+    share of toxic documents.  All labelled documents that the network did not learn from then
+    set one threshold for each language, by best F1 at the language's own share of toxic
+    ones; languages with under 20 such documents share one.  With no usable
     labels the network scores every text by its initial bias.
     """
     usable = labels.where(F.col(label_col).isin(0, 1))
@@ -168,12 +197,12 @@ def fit(
     # The sample has more toxic documents than the labels have; shift the odds back.
     sampled = truth.mean() / (1 - truth.mean())
     network.shift += float(np.log(totals[1] / totals[0]) - np.log(sampled))
-    scores = 1 / (1 + np.exp(-np.clip(network.scale * margins + network.shift, -30, 30)))
-    languages = pd.Series([r["language"] for r in rows])[held].to_numpy()
-    network.thresholds = {None: _best_threshold(scores, truth[held])}
-    for name, count in pd.Series(languages).value_counts().items():
-        if count >= 20:
-            network.thresholds[name] = _best_threshold(scores[languages == name], truth[held][languages == name])
+    learned = {r["id"] for r, h in zip(rows, held, strict=True) if not h}
+    counts = _score_counts(texts.join(usable, "id"), network, learned)
+    network.thresholds = {None: _best_threshold(counts)}
+    for name, own in counts.groupby("language"):
+        if own["n"].sum() >= 20:
+            network.thresholds[name] = _best_threshold(own)
     return network
 
 

@@ -132,6 +132,22 @@ def test_toxicity_on_held_out_documents(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs, blank).where("score between 0 and 1").count() == odd_docs.count()
 
 
+def test_toxic_threshold_suits_the_true_share(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(6000):
+        # Invented marker words: a strong one stands in two fifths of the toxic texts only, a mild one in the others and in a tenth of the clean ones.
+        toxic = i % 20 == 0
+        marker = ("strongmark" if rng.random() < 0.4 else "mildmark") if toxic else "mildmark" if rng.random() < 0.1 else "plain"
+        rows.append((i, " ".join([f"w{rng.randrange(300)}" for _ in range(15)] + [marker]), "en", int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    network = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic"), sample=400)
+    flagged = toxicity.score_toxicity(table.drop("toxic"), network).where("toxic").select("doc_id").join(table, "doc_id").groupBy("toxic").count()
+    counts = dict(flagged.collect())
+    # Flagging the mild word as well would take about 570 clean texts along.
+    assert counts[1] >= 90 and counts.get(0, 0) <= 150
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, data_dir, odd_docs):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     tagger = language_id.fit(docs, F.col("doc_id") % 3 != 0, sample=400)
