@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, exact_dedup, language_id, license_scan, line_dedup, packing, sharding, simhash, token_counts, toxicity
+from . import (
+    decontaminate, exact_dedup, jaccard_join, language_id, license_scan, line_dedup, packing, sharding, simhash, token_alignment,
+    token_counts, toxicity,
+)
 
 TOXIC_FROM = 0.3
 TOKEN_LIMIT = 512
@@ -101,3 +104,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
     )
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's byte-level tokens correspond to its word-piece tokens."""
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    aligned, _ = token_alignment.token_links(_table(spark, folder, "documents"), *files)
+    return aligned
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that have nine tenths of their three-word shingles in common."""
+    return jaccard_join.similar_documents(_table(spark, folder, "documents"), size=3, percent=90)

@@ -80,11 +80,11 @@ def cut_blocks(data: bytes, boundary: re.Pattern, size: int = BLOCK_BYTES) -> It
         at = end
 
 
-def words(data: bytes) -> Words:
-    """The words of one block."""
+def words(data: bytes, is_word: np.ndarray = IS_WORD) -> Words:
+    """The words of one block; ``is_word`` says of each byte, lower-cased, whether it belongs to one."""
     text = LOWER[np.frombuffer(data, np.uint8)]
     inside = np.zeros(len(text) + 2, np.int8)
-    inside[1:-1] = IS_WORD[text]
+    inside[1:-1] = is_word[text]
     edges = np.flatnonzero(np.diff(inside))
     _grow(len(text) + 1)
     sums = np.zeros(len(text) + 1, np.uint64)
