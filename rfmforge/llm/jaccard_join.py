@@ -131,11 +131,19 @@ def _sent(table: DataFrame) -> DataFrame:
 
 
 def _shared_shingles(profiles: DataFrame) -> DataFrame:
-    """``key, token, rows`` for the first shingles that different sets have in common, once for each set."""
+    """``key, token, sets``: which sets have which first shingles in common, and how many.
+
+    Long copies have very many in common.  Of the shingles that the very same
+    sets share, one is enough.
+    """
     entries = profiles.select("key", F.explode("first").alias("token"))
-    tokens = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
-    tokens = materialize(tokens.where("low != high").select("token", "rows"), "shared-shingles")
-    return materialize(entries.join(_sent(tokens), "token").select("key", "token", "rows").distinct(), "set-shingles")
+    tokens = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
+    tokens = materialize(tokens.select("token"), "shared-shingles")
+    shared = materialize(entries.join(_sent(tokens), "token").select("key", "token").distinct(), "set-shingles")
+    holders = [F.bit_xor(F.xxhash64("key", F.lit(seed))).alias(f"holders{seed}") for seed in (1, 2)]
+    alike = shared.groupBy("token").agg(F.count("*").alias("sets"), *holders).groupBy("sets", "holders1", "holders2")
+    chosen = materialize(alike.agg(F.min("token").alias("token")).select("token", "sets"), "chosen-shingles")
+    return materialize(shared.join(_sent(chosen), "token"), "set-shingles")
 
 
 class _Set:
@@ -196,11 +204,11 @@ def _candidates(sets: DataFrame, shared: DataFrame, percent: int, every_pair: bo
     known to be connected.  Of the sets that share a shingle, the pairs that
     connect them are returned, or with ``every_pair`` all that may be similar.
     """
-    chunks = F.ceil(F.col("rows") / CHUNK).cast("int")
+    chunks = F.ceil(F.col("sets") / CHUNK).cast("int")
     part = F.pmod(F.xxhash64("key"), chunks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda k: F.struct(F.least(k, part).alias("i"), F.greatest(k, part).alias("j")))
     entries = shared.join(_sent(sets), "key").select("token", F.explode(cells).alias("cell"), F.struct("key", "n", "sketch", "others", "root", part.alias("part")).alias("s"))
-    blocks = entries.groupBy("token", "cell").agg(F.collect_list("s").alias("sets")).where(F.size("sets") > 1)
+    blocks = entries.groupBy("token", "cell").agg(F.collect_list("s").alias("members")).where(F.size("members") > 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +219,7 @@ def _candidates(sets: DataFrame, shared: DataFrame, percent: int, every_pair: bo
                 found.extend((token.as_py(), min(a.key, b.key), max(a.key, b.key)) for a, b in chosen)
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in range(3)], ["token", "a", "b"])
 
-    return blocks.select("token", (F.col("cell.i") != F.col("cell.j")).alias("across"), "sets").mapInArrow(run, "token long, a long, b long")
+    return blocks.select("token", (F.col("cell.i") != F.col("cell.j")).alias("across"), "members").mapInArrow(run, "token long, a long, b long")
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
