@@ -45,11 +45,6 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _batches(rows: DataFrame, run, schema: str) -> DataFrame:
-    kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(run, schema.format(kind))
-
-
 def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and the magnitude of how often tasks saw them.
 
@@ -96,7 +91,7 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
         own = shingles(text, size)
         n = len(own)
         if not n:
-            return 0, None, [], b"", b""
+            return 0, None, [], [], [], b""
         known, magnitude = shared.value
         last = np.zeros(n, np.uint64)
         if len(known):
@@ -107,22 +102,25 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
         for seed in _ORDERS:
             rank = (last << np.uint64(58)) | (mix(own ^ seed) >> np.uint64(6))
             orders.append(own[np.argpartition(rank, first - 1)[:first]])
-        places = 1 << max(6, (2 * n - 1).bit_length())
+        places = 1 << max(6, (n - 1).bit_length())
         odd = np.bincount(((own >> np.uint64(20)) & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
         key = int(np.bitwise_xor.reduce(mix(own * _PLACES[0])) ^ np.uint64(n))
-        others = b"".join((part & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes() for part in orders[1:])
-        return n, key - (1 << 64) if key >> 63 else key, orders[0].view(np.int64), np.packbits(odd.astype(bool), bitorder="little").tobytes(), others
+        # The other orders only decide on given pairs, for which half of each hash will do.
+        second, third = ((part >> np.uint64(32)).astype(np.uint32).view(np.int32) for part in orders[1:])
+        sketch = np.packbits(odd.astype(bool), bitorder="little").tobytes()
+        return n, key - (1 << 64) if key >> 63 else key, orders[0].view(np.int64), second, third, sketch
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [profile(text.as_py()) for text in batch.column(1)]
-            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary()]
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names)
 
-    names = ["id", "text_hash", "n", "key", "first", "sketch", "others"]
+    names = ["id", "text_hash", "n", "key", "first", "second", "third", "sketch"]
     rows = texts.select("id", "text", "text_hash")
-    return _batches(rows, run, "id {}, text_hash long, n long, key long, first array<long>, sketch binary, others binary")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, text_hash long, n long, key long, first array<long>, second array<int>, third array<int>, sketch binary")
 
 
 def _sent(table: DataFrame) -> DataFrame:
@@ -130,20 +128,28 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table.hint("merge")
 
 
-def _shared_shingles(profiles: DataFrame) -> DataFrame:
+def _shared_shingles(profiles: DataFrame, percent: int) -> DataFrame:
     """``key, token, sets``: which sets have which first shingles in common, and how many.
 
-    Long copies have very many in common.  Of the shingles that the very same
-    sets share, one is enough.
+    Long copies have very many in common.  A shingle is left out if another one
+    is in all of its sets: either in the very same sets, or in those that are
+    all best covered by that other shingle.  So is one that only two sets of
+    too different sizes have.
     """
-    entries = profiles.select("key", F.explode("first").alias("token"))
+    entries = profiles.select("key", "n", F.explode("first").alias("token"))
     tokens = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
     tokens = materialize(tokens.select("token"), "shared-shingles")
-    shared = materialize(entries.join(_sent(tokens), "token").select("key", "token").distinct(), "set-shingles")
+    shared = materialize(entries.join(_sent(tokens), "token").select("key", "n", "token").distinct(), "set-shingles")
     holders = [F.bit_xor(F.xxhash64("key", F.lit(seed))).alias(f"holders{seed}") for seed in (1, 2)]
-    alike = shared.groupBy("token").agg(F.count("*").alias("sets"), *holders).groupBy("sets", "holders1", "holders2")
+    met = shared.groupBy("token").agg(F.count("*").alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"), *holders)
+    alike = met.where(f"sets > 2 or 100 * least >= {percent} * most").groupBy("sets", "holders1", "holders2")
     chosen = materialize(alike.agg(F.min("token").alias("token")).select("token", "sets"), "chosen-shingles")
-    return materialize(shared.join(_sent(chosen), "token"), "set-shingles")
+    shared = materialize(shared.join(_sent(chosen), "token").select("key", "token", "sets"), "set-shingles")
+    widest = shared.groupBy("key").agg(F.max(F.struct("sets", "token")).alias("widest")).select("key", "widest.token")
+    widest = widest.withColumnRenamed("token", "widest")
+    covers = shared.join(_sent(materialize(widest, "widest-shingles")), "key").groupBy("token").agg(F.min("widest").alias("low"), F.max("widest").alias("high"))
+    needed = materialize(covers.where("low != high or token = low").select("token"), "needed-shingles")
+    return materialize(shared.join(_sent(needed), "token"), "set-shingles")
 
 
 class _Set:
@@ -155,8 +161,6 @@ class _Set:
         self.sketch = int.from_bytes(row["sketch"], "little")
         # The same sketch with half as many places, for sets on the other side of a doubling.
         self.half = (self.sketch >> self.places // 2) ^ (self.sketch & ((1 << self.places // 2) - 1))
-        ids = np.frombuffer(row["others"], "<u4").reshape(len(_ORDERS) - 1, -1)
-        self.others = [frozenset(part.tolist()) for part in ids]
 
     def difference(self, other: _Set) -> int:
         """A lower bound of how many shingles only one of the two sets has."""
@@ -166,7 +170,7 @@ class _Set:
 
 
 def _possible(members: list[_Set], percent: int, across: bool) -> Iterator[tuple[float, _Set, _Set]]:
-    """Pairs that may be similar enough, by size, sketch and the remaining orders, with their estimated distance."""
+    """Pairs that may be similar enough, by their sizes and sketches, with their estimated distance."""
     members.sort(key=lambda s: (s.n, s.key))
     for i, large in enumerate(members):
         for j in range(i - 1, -1, -1):
@@ -177,7 +181,7 @@ def _possible(members: list[_Set], percent: int, across: bool) -> Iterator[tuple
                 continue
             both = small.n + large.n
             apart = small.difference(large)
-            if (100 + percent) * apart <= (100 - percent) * both and not any(map(frozenset.isdisjoint, small.others, large.others)):
+            if (100 + percent) * apart <= (100 - percent) * both:
                 yield apart / both, small, large
 
 
@@ -200,14 +204,14 @@ def _spanning(pairs: Iterator[tuple[float, _Set, _Set]]) -> Iterator[tuple[_Set,
 def _candidates(sets: DataFrame, shared: DataFrame, percent: int, every_pair: bool) -> DataFrame:
     """``token, a, b``: pairs of keys to compare, for sets that have a first shingle in common.
 
-    ``sets`` has ``key, n, sketch, others, root``.  Sets of the same root are
+    ``sets`` has ``key, n, sketch, root``.  Sets of the same root are
     known to be connected.  Of the sets that share a shingle, the pairs that
     connect them are returned, or with ``every_pair`` all that may be similar.
     """
     chunks = F.ceil(F.col("sets") / CHUNK).cast("int")
     part = F.pmod(F.xxhash64("key"), chunks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), chunks - 1), lambda k: F.struct(F.least(k, part).alias("i"), F.greatest(k, part).alias("j")))
-    entries = shared.join(_sent(sets), "key").select("token", F.explode(cells).alias("cell"), F.struct("key", "n", "sketch", "others", "root", part.alias("part")).alias("s"))
+    entries = shared.join(_sent(sets.select("key", "n", "sketch", "root")), "key").select("token", F.explode(cells).alias("cell"), F.struct("key", "n", "sketch", "root", part.alias("part")).alias("s"))
     blocks = entries.groupBy("token", "cell").agg(F.collect_list("s").alias("members")).where(F.size("members") > 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,11 +226,15 @@ def _candidates(sets: DataFrame, shared: DataFrame, percent: int, every_pair: bo
     return blocks.select("token", (F.col("cell.i") != F.col("cell.j")).alias("across"), "members").mapInArrow(run, "token long, a long, b long")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """``a, b, similar`` for every pair of keys, from the whole texts."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = materialize(sets.select("key", "text_hash").join(keys, "key"), "wanted-texts")
-    fetched = texts.join(_sent(wanted), "text_hash").groupBy("key").agg(F.first("text").alias("text"))
+def _compared(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """``a, b, similar`` for every pair of keys: from the whole texts if the sets meet in the other orders too."""
+    keys = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-sets")
+    about = [F.first("second").alias("second"), F.first("third").alias("third"), F.min("text_hash").alias("text_hash")]
+    wanted = materialize(profiles.join(_sent(keys), "key", "left_semi").groupBy("key").agg(*about), "compared-sets")
+    sides = [wanted.select(F.col("key").alias(k), F.col("second").alias(f"{k}2"), F.col("third").alias(f"{k}3")) for k in ("a", "b")]
+    meeting = F.arrays_overlap("a2", "b2") & F.arrays_overlap("a3", "b3")
+    pairs = materialize(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", meeting.alias("meet")), "met-pairs")
+    fetched = texts.join(_sent(wanted.select("key", "text_hash")), "text_hash").groupBy("key").agg(F.first("text").alias("text"))
     fetched = materialize(fetched, "compared-texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,10 +246,11 @@ def _compared(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, pe
                 similar.append(100 * common >= percent * (len(a) + len(b) - common))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similar, pa.bool_())], ["a", "b", "similar"])
 
-    both = pairs.join(fetched.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
+    both = pairs.where("meet").join(fetched.select(F.col("key").alias("a"), F.col("text").alias("x")), "a").join(
         fetched.select(F.col("key").alias("b"), F.col("text").alias("y")), "b"
     )
-    return materialize(both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, similar boolean"), "compared-pairs")
+    compared = both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, similar boolean")
+    return materialize(compared.unionByName(pairs.where("not meet").select("a", "b", F.lit(False).alias("similar"))), "compared-pairs")
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,14 +270,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("text_hash"))
     profiles = materialize(_profiles(texts, size, percent), "shingle-profiles")
-    shared = _shared_shingles(profiles)
+    shared = _shared_shingles(profiles, percent)
     met = _sent(materialize(shared.select("key").distinct(), "met-sets"))
-    firsts = [F.first(c).alias(c) for c in ("n", "sketch", "others")]
-    sets = materialize(profiles.join(met, "key", "left_semi").groupBy("key").agg(*firsts, F.min("text_hash").alias("text_hash")), "sets")
+    sets = profiles.join(met, "key", "left_semi").groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    sets = materialize(sets, "sets")
 
     alone = sets.withColumn("root", F.lit(None).cast("long"))
     pairs = materialize(_candidates(alone, shared, percent, every_pair=False), "candidates")
-    compared = _compared(pairs.select("a", "b").distinct(), texts, sets, size, percent)
+    compared = _compared(pairs.select("a", "b").distinct(), texts, profiles, size, percent)
     links = compared.where("similar").select("a", "b")
     groups = connected_groups(links)
     unlike = compared.where("not similar").select("a", "b")
@@ -277,7 +286,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         rooted = sets.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
         rest = _candidates(materialize(rooted, "rooted-sets"), shared.join(open_tokens, "token", "left_semi"), percent, every_pair=True)
         rest = materialize(rest.select("a", "b").distinct().join(unlike, ["a", "b"], "left_anti"), "candidates")
-        more = _compared(rest, texts, sets, size, percent).where("similar").select("a", "b")
+        more = _compared(rest, texts, profiles, size, percent).where("similar").select("a", "b")
         if more.head(1):
             groups = connected_groups(links.unionByName(more))
     return _named(profiles, groups).withColumnRenamed("id", id_col)
