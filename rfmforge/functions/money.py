@@ -19,14 +19,16 @@ from pyspark.sql.types import DecimalType
 EXACT = DecimalType(38, 18)
 
 
-def exact(col: Column | str) -> Column:
-    """The value as an exact decimal; NULL for NULL, NaN or infinities."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(EXACT)
+# Sums of this width hold 1e20, and sums of whole cents in a long 9e16.  Only smaller values are summed so, which
+# leaves room for billions of the largest ones; larger values are summed as doubles, which no finite total overflows.
+EXACT_LIMIT = 1e10
+CENT_LIMIT = 1e7
 
 
-# Whole cents are exact in a long for any realistic total (up to 9e16).
-CENT_LIMIT = 1e13
+def exact(col: Column | str) -> Column:
+    """The value as an exact decimal; NULL for NULL, NaN and values from :data:`EXACT_LIMIT` on."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.abs(c) < EXACT_LIMIT, c.try_cast(EXACT))
 
 
 def exact_parts(col: Column | str) -> tuple[Column, Column]:
@@ -39,15 +41,11 @@ def exact_parts(col: Column | str) -> tuple[Column, Column]:
     c = F.col(col) if isinstance(col, str) else col
     cents = F.round(c * 100)
     fits = (F.abs(c) < CENT_LIMIT) & (cents / 100 == c)
-    return F.when(fits, cents.cast("long")), F.when(~fits, c.try_cast(EXACT))
-
-
-# Doubles from here on have no exact decimal of this width.
-EXACT_LIMIT = 1e20
+    return F.when(fits, cents.cast("long")), F.when(~fits, exact(c))
 
 
 def beyond_exact(col: Column | str) -> Column:
-    """A finite double too large for :data:`EXACT`, else NULL; such values are summed as doubles."""
+    """A finite double from :data:`EXACT_LIMIT` on, else NULL; such values are summed as doubles."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when((F.abs(c) >= EXACT_LIMIT) & (F.abs(c) < F.lit(float("inf"))), c)
 

@@ -71,7 +71,7 @@ def with_totals(agg: DataFrame) -> DataFrame:
     """``_amount`` (two decimals) and ``_orders`` as doubles, from their cent, decimal and oversized partial sums."""
     return agg.withColumns(
         {
-            "_amount": plus_beyond(round_to_double(exact_total(F.col("_amt_c"), F.col("_amt_d"))), F.col("_amt_x")),
+            "_amount": F.round(plus_beyond(round_to_double(exact_total(F.col("_amt_c"), F.col("_amt_d"))), F.col("_amt_x")), 2),
             "_orders": plus_beyond(exact_total(F.col("_ord_c"), F.col("_ord_d")).cast("double"), F.col("_ord_x")),
         }
     )

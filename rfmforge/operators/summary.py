@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmforge.functions.money import EXACT, beyond_exact, hundredths, plus_beyond, sum_doubles
+from rfmforge.functions.money import EXACT, beyond_exact, exact, hundredths, plus_beyond, sum_doubles
 
 SUMMARY_COLUMNS = (
     "segments",
@@ -92,7 +92,7 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
         "max(recency) AS max_recency",
         "min(frequency) AS min_frequency",
         "max(frequency) AS max_frequency",
-        f"sum({cents}) AS _sum_c",
+        f"sum(CAST({cents} AS DECIMAL(20,0))) AS _sum_c",
         f"sum(CASE WHEN {cents} IS NULL THEN monetary_value END) AS _sum_x",
         "count(monetary_value) AS _n_m",
         "CAST(sum(r_score) AS BIGINT) AS _sum_r",
@@ -115,7 +115,7 @@ def segment_summary(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame
     if has_orders:
         orders = [sum_doubles("total_orders").alias("total_orders")]
     agg = customers.groupBy("segments", "sub_segments", *dims).agg(*[F.expr(a) for a in aggs], *orders)
-    total = "CASE WHEN _sum_x IS NULL THEN _sum_c / 100.0D ELSE coalesce(_sum_c, 0) / 100.0D + _sum_x END"
+    total = "CASE WHEN _sum_x IS NULL THEN CAST(_sum_c AS DOUBLE) / 100.0D ELSE coalesce(CAST(_sum_c AS DOUBLE), 0.0D) / 100.0D + _sum_x END"
     out = [
         "segments",
         "sub_segments",
@@ -167,7 +167,7 @@ def score_cells(customers: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
         F.sum("recency").cast("long").alias("total_recency"),
         F.sum("frequency").cast("long").alias("total_frequency"),
         plus_beyond(
-            F.sum(hundredths("monetary_value")) / 100.0, F.sum(F.when(hundredths("monetary_value").isNull(), F.col("monetary_value")))
+            F.sum(hundredths("monetary_value").cast("decimal(20,0)")).cast("double") / 100.0, F.sum(F.when(hundredths("monetary_value").isNull(), F.col("monetary_value")))
         ).alias("total_monetary_value"),
     ]
     if has_orders:
@@ -184,8 +184,8 @@ def basket_by_segment(customers: DataFrame) -> DataFrame:
     """Average basket per tier and label: spend and quantity per sales line."""
     agg = customers.groupBy("segments", "sub_segments").agg(
         F.sum("frequency").cast("long").alias("lines"),
-        F.sum(F.col("monetary_value").try_cast(EXACT)).alias("_m"),
-        F.sum(F.col("total_orders").try_cast(EXACT)).alias("_o"),
+        F.sum(exact("monetary_value")).alias("_m"),
+        F.sum(exact("total_orders")).alias("_o"),
         F.sum(beyond_exact("monetary_value")).alias("_mx"),
         F.sum(beyond_exact("total_orders")).alias("_ox"),
     )
@@ -193,8 +193,8 @@ def basket_by_segment(customers: DataFrame) -> DataFrame:
         "segments",
         "sub_segments",
         "lines",
-        plus_beyond(divide_half_away(F.col("_m"), F.col("lines")), F.try_divide("_mx", "lines")).alias("avg_basket_value"),
-        plus_beyond(divide_half_away(F.col("_o"), F.col("lines")), F.try_divide("_ox", "lines")).alias("avg_basket_size"),
+        plus_beyond(divide_half_away(F.col("_m"), F.col("lines")), F.round(F.try_divide("_mx", "lines"), 2)).alias("avg_basket_value"),
+        plus_beyond(divide_half_away(F.col("_o"), F.col("lines")), F.round(F.try_divide("_ox", "lines"), 2)).alias("avg_basket_size"),
     )
 
 

@@ -94,10 +94,10 @@ def basket_size(profile: DataFrame) -> DataFrame:
         "track_id",
         "frequency",
         plus_beyond(
-            divide_half_away(exact("total_orders"), F.col("frequency")), F.try_divide(beyond_exact("total_orders"), "frequency")
+            divide_half_away(exact("total_orders"), F.col("frequency")), F.round(F.try_divide(beyond_exact("total_orders"), "frequency"), 2)
         ).alias("avg_basket_size"),
         plus_beyond(
-            divide_half_away(exact("monetary_value"), F.col("frequency")), F.try_divide(beyond_exact("monetary_value"), "frequency")
+            divide_half_away(exact("monetary_value"), F.col("frequency")), F.round(F.try_divide(beyond_exact("monetary_value"), "frequency"), 2)
         ).alias("avg_basket_value"),
     )
 
