@@ -67,6 +67,23 @@ def exact_total(cents_sum: Column, decimal_sum: Column) -> Column:
     return F.when(cents_sum.isNotNull() | decimal_sum.isNotNull(), both.cast(EXACT))
 
 
+def partial_sums(col: Column | str, name: str) -> list[Column]:
+    """Aggregates ``<name>_c``, ``_d`` and ``_x``, whose own sums over groups are again such sums."""
+    cents, dec = exact_parts(col)
+    return [F.sum(v).alias(f"{name}{suffix}") for suffix, v in (("_c", cents), ("_d", dec), ("_x", beyond_exact(col)))]
+
+
+def merged_sums(name: str) -> list[Column]:
+    """Aggregates that add up :func:`partial_sums` of several groups."""
+    return [F.sum(f"{name}{suffix}").alias(f"{name}{suffix}") for suffix in ("_c", "_d", "_x")]
+
+
+def rounded_sum(name: str) -> Column:
+    """Money total of :func:`partial_sums`, rounded half away from zero to cents; NULL if there was nothing to add."""
+    total = round_to_double(exact_total(F.col(f"{name}_c"), F.col(f"{name}_d")))
+    return F.round(plus_beyond(total, F.col(f"{name}_x")), 2)
+
+
 def round_to_double(dec: Column, places: int = 2) -> Column:
     """Round a decimal half away from zero and return it as a double."""
     return F.round(dec, places).cast("double")

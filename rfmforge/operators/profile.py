@@ -92,6 +92,12 @@ def _finish(agg: DataFrame, keys: Sequence[str], start: Column, end: Column, has
     return agg.where(F.col("_rows_in") > 0).select(*cols)
 
 
+def finished_profiles(state: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
+    """Profiles from one row of merged counts, sums and times for each of ``keys``."""
+    latency = _latency_telescoped(F.col("_rows_in"), F.col("_min_in"), F.col("_max_in"), F.col("_last_before"))
+    return _finish(with_totals(state), keys, start, end, True, latency)
+
+
 def customer_profile(
     tx: DataFrame,
     period: Period,

@@ -256,7 +256,7 @@ def value_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cutpoints_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Exact cuts for every reporting period, in one plan."""
     tx = lines_tx(spark, folder)
-    periods = P.resolve_periods(table(spark, folder, "analysis_periods"), tx)
+    periods = materialize(P.resolve_periods(table(spark, folder, "analysis_periods"), tx), "periods")
     prof = materialize(period_profiles(tx, periods))
     return quintile_cutpoints(prof, ["period_id"], skeleton=periods)
 
@@ -403,21 +403,26 @@ def _snapshot_columns(customers: DataFrame) -> DataFrame:
     )
 
 
-def _snapshots(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> DataFrame:
+def _periods_and_snapshots(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> tuple[DataFrame, DataFrame]:
     tx = lines_tx(spark, folder).select("track_id", "tranx_date", "amount", "orders")
     periods = table(spark, folder, "analysis_periods")
     if names is not None:
         periods = periods.where(F.col("period_name").isin(*names))
-    resolved = P.resolve_periods(periods, tx)
+    resolved = materialize(P.resolve_periods(periods, tx), "periods")
     customers, _ = P.period_segments(tx, resolved)
-    return _snapshot_columns(customers)
+    return resolved, _snapshot_columns(customers)
+
+
+def _snapshots(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> DataFrame:
+    return _periods_and_snapshots(spark, folder, names)[1]
 
 
 def period_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Tiers and labels per reporting period, upserted into a history table keyed by period."""
     path = fresh_folder(spark, "period-snapshots")
-    P.save_snapshots(_snapshots(spark, folder), path)
-    return spark.read.parquet(path).select(
+    periods, snapshots = _periods_and_snapshots(spark, folder)
+    P.save_snapshots(materialize(snapshots, "snapshots"), periods, path)
+    return P.read_snapshots(spark, path).select(
         F.col("period_id").cast("long"), "track_id", "frequency", "recency", "monetary_value", "total_latency",
         "rfm_score", "segments", "sub_segments",
     )
@@ -478,7 +483,7 @@ def rfm_job_timed_period(spark: SparkSession, folder: str) -> DataFrame:
         spark, f"{folder.rstrip('/')}/purchase_lines.parquet", JOB_MAPPING, customers_path, summary_path,
         start="2024-07-01 06:00:00", end="2024-12-31 12:00:00",
     )
-    return result.customers.select(*_JOB_COLUMNS)
+    return result.customers.select(*[c for c in CUSTOMER_COLUMNS if c not in ("start_date", "end_date")])
 
 
 def rfm_job_trailing_days(spark: SparkSession, folder: str) -> DataFrame:

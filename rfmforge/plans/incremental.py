@@ -1,150 +1,62 @@
-"""Keep a stored customer profile table current, one arrival batch at a time.
+"""Keep stored customer profiles current as lines arrive, one partition for each arrival date.
 
-The store holds mergeable state per customer (counts, exact sums, first and
-last times in the period, last time before it), so merging is a union and a
-re-aggregation, and late lines simply update their customer.  Each merge
-writes the batch's own state and then records it in a commit log; a batch
-already in the log is skipped, so re-applying it changes nothing, and a
-restart continues after the last committed batch.
+A partition holds mergeable state for the customers of its lines: counts, exact
+sums, first and last times in the period, last time before it.  Reading folds
+the partitions with one grouped aggregate, so late lines simply update their
+customers.  Merging a date again overwrites its partition with the same rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rfmforge.operators.period import Period
-from rfmforge.streaming.jobs import profile_from_state, profile_state
+from rfmforge.sources.files import write_table
+from rfmforge.streaming.jobs import STATE_COLUMNS, profile_from_state, profile_state
 
+_EARLIEST, _LATEST = ("_min_in",), ("_max_in", "_last_before")
 
-MERGE_AGGS = (
-    ("_rows_in", F.sum),
-    ("_frequency", F.sum),
-    ("_amt_c", F.sum),
-    ("_amt_d", F.sum),
-    ("_amt_x", F.sum),
-    ("_min_in", F.min),
-    ("_max_in", F.max),
-    ("_ord_c", F.sum),
-    ("_ord_d", F.sum),
-    ("_ord_x", F.sum),
-    ("_last_before", F.max),
-)
 
+def merge_states(states: DataFrame, keys: Sequence[str] = ("track_id",)) -> DataFrame:
+    """Fold state rows of the same ``keys`` into one."""
+    folds = {c: F.min if c in _EARLIEST else F.max if c in _LATEST else F.sum for c in STATE_COLUMNS}
+    return states.groupBy(*keys).agg(*[fold(c).alias(c) for c, fold in folds.items()])
 
-def merge_states(states: DataFrame) -> DataFrame:
-    """Fold state rows of the same customer into one (a partial + final aggregate)."""
-    return states.groupBy("track_id").agg(*[fn(c).alias(c) for c, fn in MERGE_AGGS])
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-class ProfileStore:
-    """Per-customer state under ``root``: a base snapshot plus the states of later batches.
 
-    Merging a batch writes only that batch's customers (its cost grows with the
-    batch, not with the customer table) and then commits it in the log.  The
-    current table folds the base and the committed batches per customer; every
-    ``compact_every`` batches the fold is written as a new base.  Each attempt
-    writes its own folder, so an interrupted merge leaves an uncommitted folder
-    that is never read.
-    """
-
-    LOG_SCHEMA = "batch string, seq long, kind string, path string"
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def _entries(self) -> list:
-        try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).json(f"{self.root}/log")
-        except AnalysisException:
-            return []
-        return log.collect()  # one small row per commit
-
-    def _commit(self, batch: str, seq: int, kind: str, path: str) -> None:
-        entry = self.spark.createDataFrame([(batch, seq, kind, path)], self.LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/log")
-
-    def committed(self) -> set[str]:
-        """Keys of the committed batches."""
-        return {e["batch"] for e in self._entries() if e["kind"] == "batch"}
-
-    def _live_paths(self, entries: list) -> list[str]:
-        bases = [e for e in entries if e["kind"] == "base"]
-        through = max((e["seq"] for e in bases), default=0)
-        paths = [max(bases, key=lambda e: e["seq"])["path"]] if bases else []
-        paths += [e["path"] for e in sorted(entries, key=lambda e: e["seq"]) if e["kind"] == "batch" and e["seq"] > through]
-        return paths
-
-    def state(self) -> DataFrame | None:
-        """The current per-customer state, or None before the first merge."""
-        paths = self._live_paths(self._entries())
-        if not paths:
-            return None
-        return merge_states(self.spark.read.parquet(*paths).select("track_id", *[c for c, _ in MERGE_AGGS]))
+def merge_arrivals(tx: DataFrame, arrived: str, period: Period, path: str) -> None:
+    """Merge the lines of ``tx`` that arrived after the last stored date, or on it, into the profiles at ``path``.
 
-    def merge(self, batch_key: str, tx: DataFrame, period: Period) -> bool:
-        """Merge one batch of canonical transactions; False when it was already merged."""
-        entries = self._entries()
-        if batch_key in {e["batch"] for e in entries if e["kind"] == "batch"}:
-            return False
-        seq = max((e["seq"] for e in entries), default=0) + 1
-        path = f"{self.root}/batches/{uuid.uuid4().hex}"
-        profile_state(tx, period).write.parquet(path)
-        self._commit(batch_key, seq, "batch", path)
-        batches = sum(1 for e in entries if e["kind"] == "batch") + 1
-        if self.compact_every and batches % self.compact_every == 0:
-            self.compact()
-        return True
-
-    def compact(self) -> None:
-        """Write the current fold as a new base, so reads touch one snapshot and few batches."""
-        entries = self._entries()
-        state = self.state()
-        if state is None:
-            return
-        seq = max(e["seq"] for e in entries)
-        path = f"{self.root}/base/{uuid.uuid4().hex}"
-        state.write.parquet(path)
-        self._commit(f"base-{seq}", seq, "base", path)
-
-    def profiles(self, period: Period) -> DataFrame:
-        """The stored profiles with their period columns."""
-        state = self.state()
-        if state is None:
-            raise ValueError("nothing merged yet")
-        prof = profile_from_state(state, period)
-        return prof.select(
-            "track_id", "frequency", "min_tranx_date", "max_tranx_date", "recency", "monetary_value", "total_orders",
-            period.start_lit().alias("start_date"), period.end_lit().alias("end_date"), "total_latency",
-        )
-
-
-def arrival_batches(tx: DataFrame, arrival_col: str, days_per_batch: int = 1) -> list[tuple[str, dt.date, dt.date]]:
-    """Batch keys and date ranges covering the arrival dates of ``tx``, in date order."""
-    row = tx.agg(F.min(F.to_date(arrival_col)).alias("lo"), F.max(F.to_date(arrival_col)).alias("hi")).first()
-    if row["lo"] is None:
-        return []
-    out = []
-    day = row["lo"]
-    while day <= row["hi"]:
-        last = day + dt.timedelta(days=days_per_batch - 1)
-        out.append((f"{day.isoformat()}..{last.isoformat()}", day, last))
-        day = last + dt.timedelta(days=1)
-    return out
-
-
-def merge_by_arrival(
-    store: ProfileStore, tx: DataFrame, arrival_col: str, period: Period, days_per_batch: int = 1
-) -> DataFrame:
-    """Merge ``tx`` into the store batch by batch, in arrival-date order; return the stored profiles."""
-    arrival_day = F.to_date(arrival_col)
-    for key, lo, hi in arrival_batches(tx, arrival_col, days_per_batch):
-        batch = tx.where((arrival_day >= F.lit(lo)) & (arrival_day <= F.lit(hi))).drop(arrival_col)
-        store.merge(key, batch, period)
-    return store.profiles(period)
+    Every arrival date is a batch of its own.  The last stored date is merged
+    again, since more of its lines may have come in; ``tx`` must hold all of them.
+    A run that was stopped leaves complete dates only, and the next one goes on from there.
+    """
+    day = F.to_date(arrived)
+    stored = _stored(tx.sparkSession, path)
+    last = None if stored is None else stored.agg(F.max("arrived_on")).first()[0]
+    new = tx if last is None else tx.where(day >= F.lit(last))
+    states = profile_state(new.withColumn("arrived_on", day), period, keys=("arrived_on", "track_id"))
+    write_table(states.hint("rebalance", F.col("arrived_on")), path, partition_by=("arrived_on",))
+
+
+def stored_profiles(spark: SparkSession, path: str, period: Period) -> DataFrame:
+    """The profiles of all lines merged so far, with their period columns."""
+    stored = _stored(spark, path)
+    if stored is None:
+        raise ValueError("nothing merged yet")
+    return profile_from_state(merge_states(stored), period).select(
+        "track_id", "frequency", "min_tranx_date", "max_tranx_date", "recency", "monetary_value", "total_orders",
+        period.start_lit().alias("start_date"), period.end_lit().alias("end_date"), "total_latency",
+    )

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from rfmforge.operators.period import Period
 from rfmforge.sources.files import read_csv, write_csv
 
-LOG_SCHEMA = "period string, seq long, folder string"
+LOG_SCHEMA = "period string, seq long, folder string, part string"
+
+
+def _key(period: Period) -> str:
+    bounds = [str(period.start_time or period.start), str(period.end_time or period.end)]
+    return " ".join([*bounds, "whole end day" if period.whole_end_day else "end at its time"])
 
 
 class PeriodOutputs:
@@ -28,29 +34,42 @@ class PeriodOutputs:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _current(self) -> dict[str, tuple[int, str]]:
-        """Latest commit and folder of each period (the log has one small row for each run)."""
+    def _current(self) -> dict[str, Row]:
+        """Latest entry of each period (the log has one small row for each period and run)."""
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log")
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        return {r["period"]: (r["seq"], r["folder"]) for r in log.orderBy("seq").collect()}
+        return {r["period"]: r for r in log.orderBy("seq").collect()}
+
+    def _commit(self, folder: str, parts: dict[Period, str | None]) -> None:
+        """Name ``folder`` as the place of these periods.  One file holds all entries, so readers see all or none."""
+        seq = max((r["seq"] for r in self._current().values()), default=0) + 1
+        entries = self.spark.createDataFrame([(_key(p), seq, folder, part) for p, part in parts.items()], LOG_SCHEMA)
+        entries.coalesce(1).write.mode("append").json(f"{self.root}/log")
 
     def replace(self, period: Period, customers: DataFrame, summary: DataFrame) -> None:
         """Make these tables the output of ``period``; other periods stay as they are."""
         folder = f"runs/{uuid.uuid4().hex}"
         write_csv(customers, f"{self.root}/{folder}/customers")
         write_csv(summary, f"{self.root}/{folder}/summary")
-        seq = max((seq for seq, _ in self._current().values()), default=0) + 1
-        bounds = [str(period.start_time or period.start), str(period.end_time or period.end)]
-        key = " ".join([*bounds, "whole end day" if period.whole_end_day else "end at its time"])
-        entry = self.spark.createDataFrame([(key, seq, folder)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/log")
+        self._commit(folder, {period: ""})
+
+    def replace_all(self, periods: Sequence[Period], customers: DataFrame, summary: DataFrame) -> None:
+        """Make these tables the output of all ``periods`` at once; others stay as they are.
+
+        ``period_id`` in both is the period's place in ``periods``; it is not stored as a column.
+        """
+        folder = f"runs/{uuid.uuid4().hex}"
+        write_csv(customers, f"{self.root}/{folder}/customers", partition_by=("period_id",))
+        write_csv(summary, f"{self.root}/{folder}/summary", partition_by=("period_id",))
+        filled = {r[0] for r in summary.select("period_id").distinct().collect()}
+        self._commit(folder, {p: f"/period_id={i}" if i in filled else None for i, p in enumerate(periods)})
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
-        paths = [f"{self.root}/{folder}/{table}" for _, folder in self._current().values()]
+        paths = [f"{self.root}/{r['folder']}/{table}{r['part']}" for r in self._current().values() if r["part"] is not None]
         return read_csv(self.spark, paths, schema) if paths else self.spark.createDataFrame([], schema)
 
     def customers(self, schema: StructType | str) -> DataFrame:

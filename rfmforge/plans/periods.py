@@ -62,7 +62,11 @@ def month_ends(year: int) -> list[dt.date]:
 
 def period_segments(tx: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customer tables of every period (keyed by ``period_id``) and their cuts."""
-    prof = materialize(period_profiles(tx, periods))
+    return profile_segments(materialize(period_profiles(tx, periods)), periods)
+
+
+def profile_segments(prof: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customer tables and cuts from stored profiles keyed by ``period_id``."""
     cuts = materialize(quintile_cutpoints(prof, ["period_id"], skeleton=periods))
     # Three rows per period.  A period id holds all of a period's customers, so
     # joining on it by shuffle would put each period in one task: broadcast the
@@ -71,14 +75,23 @@ def period_segments(tx: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataF
     return label(score(prof, cuts, ["period_id"], broadcast_cuts=small)), cuts
 
 
-def save_snapshots(snapshots: DataFrame, path: str) -> None:
-    """Upsert period snapshots into a history table partitioned by period.
+def save_snapshots(snapshots: DataFrame, periods: DataFrame, path: str) -> None:
+    """Upsert the snapshots of ``periods(period_id)`` into a history table partitioned by period.
 
-    Writing a period replaces exactly that period's partition and keeps every
-    other period (dynamic partition overwrite, staged and committed by the
-    writer, so readers never see a half-written period).
+    Exactly the partitions of ``periods`` are replaced (dynamic partition
+    overwrite, staged and committed by the writer, so readers never see a
+    half-written period).  A period without customers gets a row of NULLs in place of its
+    old ones, which :func:`read_snapshots` leaves out.
     """
-    write_table(snapshots, path, mode="overwrite", partition_by=("period_id",))
+    wanted = periods.select("period_id").distinct()
+    kept = snapshots.join(F.broadcast(wanted), "period_id", "left_semi")  # one short row for each reporting period
+    empty = wanted.join(snapshots.select("period_id").distinct(), "period_id", "left_anti")
+    write_table(kept.unionByName(empty, allowMissingColumns=True), path, mode="overwrite", partition_by=("period_id",))
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The history table written by :func:`save_snapshots`."""
+    return spark.read.parquet(path).where("frequency is not null")
 
 
 def segment_shares(snapshots: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rfmforge.functions.ids import random_uid, repeatable_uid
 from rfmforge.operators.cutpoints import approx_quintile_cutpoints, quintile_cutpoints
@@ -120,6 +121,8 @@ def run_rfm_job(
     mode: str = "append",
     single_file: bool = False,
     repeatable_uid: bool = False,
+    schema: StructType | str | None = None,
+    reader_options: Mapping[str, str] | None = None,
 ) -> RfmResult:
     """Run the job and write both outputs as CSV with a header.
 
@@ -127,9 +130,10 @@ def run_rfm_job(
     writes and the returned table read that copy, so the written files and
     the returned rows agree (random uids included).  Any error propagates.
     Re-running with ``mode='append'`` adds a second copy to both folders;
-    ``PeriodOutputs`` replaces a period instead.
+    ``PeriodOutputs`` replaces a period instead.  ``schema`` and
+    ``reader_options`` say how the files of ``source`` are read.
     """
-    df = source if isinstance(source, DataFrame) else read_transactions(spark, source, fmt)
+    df = source if isinstance(source, DataFrame) else read_transactions(spark, source, fmt, schema, **(reader_options or {}))
     result = rfm(df, mapping, start, end, days, whole_end_day, repeatable_uid)
     customers = materialize(result.customers)
     dims = mapped_dimensions(normalize(df, mapping))

@@ -9,6 +9,8 @@ per task, unless a single file is asked for.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,10 +29,23 @@ CSV_OPTIONS = {
 }
 
 
-def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Read transaction files with their own schema.
+#: How text files are read so that NULL and empty text, line breaks and microseconds survive.
+TEXT_OPTIONS = {
+    # Only an unquoted empty field is NULL; a quoted empty field is empty text.
+    # The reader reports unquoted empty fields as its null marker, so the marker
+    # must differ from the empty text that quoted fields give.
+    "csv": {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000"},
+    "json": {"mode": "FAILFAST", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"},
+}
+
+
+def read_transactions(
+    spark: SparkSession, path: str | list[str], fmt: str = "parquet", schema: StructType | str | None = None, **options: str
+) -> DataFrame:
+    """Read transaction files with their own schema, or with ``schema``.
 
-    For Avro, files without the ``.avro`` extension are skipped (as the Avro
+    CSV files have a header; without a schema the types of CSV and JSON are
+    inferred.  A value that does not fit its type stops the read.  For Avro, files without the ``.avro`` extension are skipped (as the Avro
     input format does by default), and the built-in reader is found by class
     name when the short name is not registered.
     """
@@ -41,7 +56,18 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", **op
             return spark.read.format("avro").options(**opts).load(path)
         except Exception:
             return spark.read.format(AVRO_CLASS).options(**opts).load(path)
-    return spark.read.format(fmt).options(**options).load(path)
+    reader = spark.read.format(fmt).options(**{**TEXT_OPTIONS.get(fmt, {}), **options})
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif fmt == "csv":
+        reader = reader.option("inferSchema", options.get("inferSchema", "true"))
+    return reader.load(path)
+
+
+def read_archives(spark: SparkSession, archives: dict[str, str | list[str]], schema: StructType | str) -> DataFrame:
+    """All rows of archives kept in different formats, ``{format: path}``, with the same columns and types."""
+    parts = [read_transactions(spark, path, fmt, schema=schema) for fmt, path in archives.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -52,23 +78,20 @@ def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         df.write.format(AVRO_CLASS).mode(mode).save(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "append", single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "append", single_file: bool = False, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as CSV with a header line.
 
     ``single_file`` shuffles the rows into one writer task (the upstream plan
-    stays parallel); by default every task writes its own part file.
+    stays parallel); by default every task writes its own part file.  With
+    ``partition_by``, each value of those columns gets a folder of its own.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).partitionBy(*partition_by).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` back into typed rows."""
-    # Only an unquoted empty field is NULL; a quoted empty field is empty text.
-    # The reader reports unquoted empty fields as its null marker, so the marker
-    # must differ from the empty text that quoted fields give.
-    options = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**TEXT_OPTIONS["csv"]).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:

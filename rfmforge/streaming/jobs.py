@@ -19,7 +19,7 @@ changelog tables (see :mod:`rfmforge.streaming.sinks`).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +39,15 @@ from rfmforge.streaming.sinks import changelog, latest, write_batch
 STATE_COLUMNS = ("_rows_in", "_frequency", "_amt_c", "_amt_d", "_amt_x", "_min_in", "_max_in", "_ord_c", "_ord_d", "_ord_x", "_last_before")
 
 
-def profile_state(tx: DataFrame, period: Period) -> DataFrame:
-    """Mergeable per-customer state of the period's profile (works on batches and streams)."""
+def profile_state(tx: DataFrame, period: Period, keys: Sequence[str] = ("track_id",)) -> DataFrame:
+    """Mergeable state of the period's profiles, by default per customer (works on batches and streams)."""
     ts = F.col("tranx_date")
     inside = ts >= period.start_ts()
     base = tx.where(period.upper(ts))
     has_orders = "orders" in tx.columns
     amt_c, amt_d = exact_parts("amount")
     ord_c, ord_d = exact_parts("orders") if has_orders else (F.lit(None).cast("long"), F.lit(None).cast(EXACT))
-    return base.groupBy("track_id").agg(
+    return base.groupBy(*keys).agg(
         F.sum(inside.cast("long")).alias("_rows_in"),
         F.count(F.when(inside, F.col("track_id"))).alias("_frequency"),
         F.sum(F.when(inside, amt_c)).alias("_amt_c"),

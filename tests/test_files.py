@@ -4,8 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from oracle import differences
-from rfmforge.sources.files import read_csv, write_csv
+from rfmforge.plans.rfm import run_rfm_job
+from rfmforge.sources.files import CSV_OPTIONS, read_archives, read_csv, read_transactions, write_avro, write_csv
 from rfmforge.plans import catalog as C
 
 SCHEMA = "track_id string, note string, n bigint, x double, d date, t timestamp_ntz"
@@ -44,3 +47,55 @@ def test_customer_csv_export(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     got = C.customer_csv_export(spark, folder)
     assert differences(got, C.customer_segments(spark, folder).toPandas()) == []
+
+
+def _write(df, fmt, path):
+    if fmt == "avro":
+        write_avro(df, path)
+    elif fmt == "csv":
+        write_csv(df, path)
+    else:
+        df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").format(fmt).save(path)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "orc", "parquet"])
+def test_archives_keep_every_value(spark, fmt):
+    df, path = spark.createDataFrame(ROWS, SCHEMA), _fresh()
+    _write(df, fmt, path)
+    assert differences(read_archives(spark, {fmt: path}, df.schema), df.toPandas()) == []
+    assert read_archives(spark, {fmt: path}, df.schema).where("track_id is null").count() == 1
+
+
+def test_bad_values_stop_the_read(spark):
+    path = _fresh()
+    write_csv(spark.createDataFrame([("A", "x")], "track_id string, n string"), path)
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        read_transactions(spark, path, "csv", "track_id string, n bigint").collect()
+
+
+def test_avro_read_skips_other_files(spark):
+    df, path = spark.createDataFrame(ROWS[:1], "track_id string, note string, n bigint, x double, d date, t timestamp_ntz"), _fresh()
+    write_avro(df, path)
+    with open(os.path.join(path, "stray.txt"), "w") as stray:
+        stray.write("not avro")
+    assert read_transactions(spark, path, "avro").count() == 1
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "orc", "avro"])
+def test_job_reads_every_format(spark, data_dir, fmt):
+    folder = os.path.join(data_dir, "sf0.001")
+    lines, path = C.table(spark, folder, "purchase_lines").drop("memo"), _fresh()
+    _write(lines, fmt, path)
+    schema = lines.schema if fmt in ("csv", "json") else None
+    result = run_rfm_job(spark, path, C.JOB_MAPPING, f"{path}-out/customers", f"{path}-out/summary", fmt, "2024-01-01", "2024-12-31", schema=schema)
+    assert differences(result.customers.drop("uid"), C.customer_segments(spark, folder).toPandas()) == []
+
+
+def test_job_reads_separated_text_with_its_options(spark):
+    path = _fresh()
+    rows = [("A", "2024-01-05 10:00:00", 2.5), ("A", "2024-01-06 00:00:00", 1.0)]
+    spark.createDataFrame(rows, "who string, at string, paid double").write.options(**CSV_OPTIONS, sep=";").csv(path)
+    mapping = {"who": "track_id", "at": "tranx_date", "paid": "amount"}
+    out = f"{path}-out/customers", f"{path}-out/summary"
+    result = run_rfm_job(spark, path, mapping, *out, "csv", "2024-01-01", "2024-01-31", reader_options={"sep": ";"})
+    assert [(r["track_id"], r["monetary_value"]) for r in result.customers.collect()] == [("A", 3.5)]

@@ -9,7 +9,7 @@ from rfmforge.operators.period import explicit
 from rfmforge.operators.profile import customer_profile
 from rfmforge.plans import catalog as C
 from rfmforge.plans import periods as P
-from rfmforge.plans.incremental import ProfileStore, arrival_batches
+from rfmforge.plans.incremental import merge_arrivals, stored_profiles
 from rfmforge.sources.feed import clean_feed, quarantine
 from rfmforge.streaming import jobs as S
 
@@ -53,27 +53,19 @@ def test_feed_ingest_restarts_without_loss_or_repeat(spark, data_dir, tmp_path):
     assert differences(S.ingested(spark, bad), quarantine(df).toPandas()) == []
 
 
-def test_merge_reapply_and_restart(spark, data_dir, tmp_path):
-    lines = C.table(spark, os.path.join(data_dir, "sf0.001"), "purchase_lines")
-    tx = C.normalize(lines, C.JOB_MAPPING, keep=("arrived_at",))
-    batches = arrival_batches(tx, "arrived_at", 365)
-    day = F.to_date("arrived_at")
-
-    def part(lo, hi):
-        return tx.where((day >= F.lit(lo)) & (day <= F.lit(hi))).drop("arrived_at")
-
-    root = str(tmp_path / "store")
-    store = ProfileStore(spark, root)
-    key, lo, hi = batches[0]
-    assert store.merge(key, part(lo, hi), C.YEAR_2024)
-    before = store.profiles(C.YEAR_2024).toPandas()
-    assert not store.merge(key, part(lo, hi), C.YEAR_2024)  # re-applied: skipped
-    assert differences(store.profiles(C.YEAR_2024), before) == []
-    restarted = ProfileStore(spark, root)  # a new run continues after the last commit
-    for key, lo, hi in batches:
-        restarted.merge(key, part(lo, hi), C.YEAR_2024)
-    expected = C.customer_profile_2024(spark, os.path.join(data_dir, "sf0.001")).toPandas()
-    assert differences(restarted.profiles(C.YEAR_2024), expected) == []
+def test_merging_arrivals_again_changes_nothing(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    tx = C.normalize(C.table(spark, folder, "purchase_lines"), C.JOB_MAPPING, keep=("arrived_at",))
+    path = str(tmp_path / "profiles")
+    # The first delivery ends within a day, so that day has to be merged again.
+    merge_arrivals(tx.where("arrived_at < timestamp_ntz'2024-03-05 12:00:00'"), "arrived_at", C.YEAR_2024, path)
+    first = spark.read.parquet(path).select("arrived_on").distinct().count()
+    for _ in range(2):
+        merge_arrivals(tx, "arrived_at", C.YEAR_2024, path)
+        expected = C.customer_profile_2024(spark, folder).toPandas()
+        assert differences(stored_profiles(spark, path, C.YEAR_2024), expected) == []
+    days = tx.where(C.YEAR_2024.upper(F.col("tranx_date"))).select(F.to_date("arrived_at")).distinct().count()
+    assert first < spark.read.parquet(path).select("arrived_on").distinct().count() == days
 
 
 def test_snapshot_rerun_replaces_only_its_period(spark, data_dir, tmp_path):
@@ -83,25 +75,17 @@ def test_snapshot_rerun_replaces_only_its_period(spark, data_dir, tmp_path):
     customers, _ = P.period_segments(tx, periods)
     snaps = customers.select("period_id", "track_id", "frequency", "segments", "sub_segments")
     path = str(tmp_path / "history")
-    P.save_snapshots(snaps, path)
-    full = spark.read.parquet(path).toPandas()
-    P.save_snapshots(snaps.where(F.col("period_id") == 51), path)  # rerun one period
-    again = spark.read.parquet(path)
+    P.save_snapshots(snaps, periods, path)
+    full = P.read_snapshots(spark, path).toPandas()
+    P.save_snapshots(snaps, periods.where("period_id = 51"), path)  # rerun one period
+    again = P.read_snapshots(spark, path)
     assert differences(again.select(*full.columns), full) == []
     # A rerun with fewer rows for that period replaces exactly its rows.
-    P.save_snapshots(snaps.where((F.col("period_id") == 51) & (F.col("frequency") > 1)), path)
-    after = spark.read.parquet(path)
+    P.save_snapshots(snaps.where("frequency > 1"), periods.where("period_id = 51"), path)
+    after = P.read_snapshots(spark, path)
     assert after.where(F.col("period_id") != 51).count() == snaps.where(F.col("period_id") != 51).count()
     assert after.where(F.col("period_id") == 51).count() == snaps.where((F.col("period_id") == 51) & (F.col("frequency") > 1)).count()
-
-
-def test_merge_with_compaction(spark, data_dir, tmp_path):
-    from rfmforge.plans.incremental import merge_by_arrival
-
-    folder = os.path.join(data_dir, "sf0.001")
-    tx = C.normalize(C.table(spark, folder, "purchase_lines"), C.JOB_MAPPING, keep=("arrived_at",))
-    store = ProfileStore(spark, str(tmp_path / "store"), compact_every=2)
-    got = merge_by_arrival(store, tx, "arrived_at", C.YEAR_2024, days_per_batch=200)
-    assert differences(got, C.customer_profile_2024(spark, folder).toPandas()) == []
-    kinds = [e["kind"] for e in store._entries()]
-    assert kinds.count("base") >= 1
+    # A period without customers loses its old rows.
+    P.save_snapshots(snaps.where("false"), periods.where("period_id = 51"), path)
+    emptied = P.read_snapshots(spark, path)
+    assert emptied.where("period_id = 51").count() == 0 < emptied.count() == after.where("period_id != 51").count()
