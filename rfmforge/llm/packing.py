@@ -38,7 +38,11 @@ def token_pieces(
             table = PieceTable.of(tokenizer_file, ids=True)
             rows, places = [], []
             for i, value in enumerate(batch.column(1)):
-                ids = b"".join(map(table.__getitem__, (value.as_py() or b"").lower().split())) + end
+                text = value.as_py() or b""
+                lower = text.lower()
+                # The tokenizer reads A-Z as a-z itself, but only after it has looked for special strings.
+                pieces = text.split() if any(map(lower.__contains__, table.specials)) else lower.split()
+                ids = b"".join(map(table.__getitem__, pieces)) + end
                 for k, at in enumerate(range(0, len(ids), capacity * _ID_BYTES)):
                     part = ids[at : at + capacity * _ID_BYTES]
                     rows.append((k, at // _ID_BYTES, len(part) // _ID_BYTES, zlib.crc32(part)))
@@ -129,25 +133,28 @@ class _Search:
         self._put(source, best[1], best[2], best[3])
         return True
 
-    def run(self, near: int = 32, patience: int = 100) -> list[list[int]]:
-        """Drain bins from the emptiest on into the ``near`` next ones, until ``patience`` bins could not be emptied."""
+    def run(self, near: int = 400, patience: int = 100) -> list[list[int]]:
+        """Drain bins from the emptiest on into the ``near`` next ones, until ``patience`` in a row could not be emptied."""
+        order = [b for b in range(len(self.bins)) if self.fill[b] < self.capacity]
+        free = sum(self.capacity - self.fill[b] for b in order)
         stuck: set[int] = set()
-        for _ in range(patience):
-            open_bins = [b for b in range(len(self.bins)) if self.bins[b] and self.fill[b] < self.capacity]
-            if sum(self.capacity - self.fill[b] for b in open_bins) < self.capacity:
-                break  # the documents need every bin that is left
-            order = sorted(open_bins, key=self.fill.__getitem__)
-            source = next((b for b in order[:-1] if b not in stuck), None)
-            if source is None:
+        failed = 0
+        while free >= self.capacity and failed < patience:  # with less room the documents need every bin that is left
+            order = sorted((b for b in order if 0 < self.fill[b] < self.capacity), key=self.fill.__getitem__)
+            at = next((k for k, b in enumerate(order[:-1]) if b not in stuck), None)
+            if at is None:
                 break
-            at = order.index(source)
-            changed = False
+            source, changed = order[at], False
             while self.bins[source] and self._step(source, order[at + 1 : at + near + 1]):
                 changed = True
             if changed:
                 stuck.clear()  # other bins have changed and may take more now
             if self.bins[source]:
                 stuck.add(source)
+                failed += 1
+            else:
+                free -= self.capacity
+                failed = 0
         return [b for b in self.bins if b]
 
 

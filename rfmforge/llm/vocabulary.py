@@ -40,6 +40,7 @@ class PieceTable(dict):
                 self.written.update(zip(raw, letters.pre_tokenize_str(chr(code))[0][0], strict=True))
         self.start = prefix.translate(self.written)
         self.stops = {c: self._encoded(c) for c in _STOPS}
+        self.specials = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     @classmethod
     def of(cls, file: str, ids: bool, prefix: str = "") -> PieceTable:

@@ -12,7 +12,7 @@ from rfmforge.llm.packing import pack, pack_lengths, token_pieces
 from rfmforge.llm.sharding import curve_position, hilbert_shards, write_shards
 from rfmforge.llm.token_counts import count_tokens
 
-PARTS = ["a", "The", " ", "  ", "\n", "'s", "É", "é", "́", "ß", "İ", "Σ", "12", "½", "一", "🙂", " ", " ", "\x1c", "\x00", "<|endoftext|>", ".", "!!", "don't"]
+PARTS = ["a", "The", " ", "  ", "\n", "'s", "É", "é", "́", "ß", "İ", "Σ", "12", "½", "一", "🙂", " ", " ", "\x1c", "\x00", "<|endoftext|>", "<|EndOfText|>", ".", "!!", "don't"]
 
 
 def texts():
@@ -56,6 +56,10 @@ def test_local_search_saves_bins_that_best_fit_leaves():
     # Best fit makes 5+5, 4+4, 3+3+3 and 3; exchanging a 4 for a 3 lets the last bin empty into another.
     assert len(pack_lengths([5, 5, 4, 4, 3, 3, 3, 3], 10)) == 3
     assert pack_lengths([], 10) == []
+    # Made-up pieces that fill 300 bins exactly; best fit takes 326.
+    rng = random.Random(1)
+    pairs = [(rng.randint(500, 850), rng.randint(500, 850)) for _ in range(300)]
+    assert len(pack_lengths([n for a, b in pairs for n in (a, b, 2048 - a - b)], 2048)) <= 314
     assert len(pack_lengths([10, 10], 10)) == 2
 
 
