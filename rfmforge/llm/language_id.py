@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ CHAIN = 64
 TOGETHER = 100_000
 GRAMS = (2, 3, 4)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -231,7 +229,7 @@ def predict_language(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", te
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             if model.languages:
                 for i, shares in enumerate(model.documents(texts)):
-                    if shares.any() and _LETTER.search(texts[i].decode()):
+                    if shares.any() and any(map(str.isalpha, texts[i].decode())):
                         best = int(shares.argmax())
                         names[i], scores[i] = model.languages[best], float(min(1.0, shares[best]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])

@@ -156,5 +156,7 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir, odd_docs):
     assert (tagger.moves.diagonal() > 0).all()
     odd = {r["doc_id"]: r["lang_pred"] for r in language_id.predict_language(odd_docs, tagger).collect()}
     assert [odd[i] for i in range(4)] == ["und"] * 4 and odd[4] != "und"
+    numbers = spark.createDataFrame([(1, "½ ² ①②"), (2, "½ día")], "doc_id long, text string")
+    assert [r["lang_pred"] == "und" for r in language_id.predict_language(numbers, tagger).orderBy("doc_id").collect()] == [True, False]
     nothing = language_id.fit(odd_docs.limit(0))
     assert {r["lang_pred"] for r in language_id.predict_language(odd_docs, nothing).collect()} == {"und"}
