@@ -42,8 +42,7 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with a quarter of the labels held out to test the classifier."""
     docs = _table(spark, folder, "documents")
-    network = toxicity.fit(docs, _table(spark, folder, "labels"), _fold(4) != 2)
-    scored = toxicity.score_toxicity(docs, network)
+    _, scored = toxicity.fit_and_score(docs, _table(spark, folder, "labels"), _fold(4) != 2)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", predicted.alias("predicted"), "threshold", "toxic")
 

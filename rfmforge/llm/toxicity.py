@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.workspace import materialize
 from .textbytes import Words, word_blocks
 
 #: Whole words and their first bytes each have an embedding, so unseen endings of a known stem still count.
@@ -121,29 +122,22 @@ class Network:
         self.scale, self.shift = float(scale), float(shift)
 
 
-def _score_counts(rows: DataFrame, network: Network, known: set) -> pd.DataFrame:
-    """``language, label, step, n, weight``: scores of ``rows(id, text, language, label)`` whose ids are not ``known``.
+def _score_counts(scored: DataFrame, labels: DataFrame, learned: DataFrame) -> pd.DataFrame:
+    """``language, label, step, n, weight``: scores of the labelled documents that were not learned from.
 
     ``weight`` lets those rows stand for all of their language and label.
     """
-    sent = rows.sparkSession.sparkContext.broadcast((network, known))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, learned = sent.value
-        for batch in batches:
-            scores = [None if i in learned else model.score(t.as_py()) for i, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)]
-            # Scores round to 0 or 1 at the ends, where log odds have no bound.
-            sure = [None if s is None else min(max(s, 1e-7), 1 - 1e-7) for s in scores]
-            steps = [None if s is None else int(np.floor(STEPS * np.log(s / (1 - s)))) for s in sure]
-            yield pa.RecordBatch.from_arrays([batch.column(2), batch.column(3), pa.array(steps, pa.int32())], ["language", "label", "step"])
-
-    found = rows.select("id", "text", "language", F.col("label").cast("int")).mapInArrow(run, "language string, label int, step int")
-    counts = pd.DataFrame(found.groupBy("language", "label", "step").count().collect(), columns=["language", "label", "step", "n"])
+    # Scores round to 0 or 1 at the ends, where log odds have no bound.
+    sure = F.least(F.greatest("score", F.lit(1e-7)), F.lit(1 - 1e-7))
+    step = F.when(F.col("learned").isNull(), F.floor(STEPS * F.ln(sure / (1 - sure))).cast("int"))
+    rows = scored.join(labels, "id").join(F.broadcast(learned.withColumn("learned", F.lit(True))), "id", "left")
+    found = rows.groupBy("language", F.col("label").cast("int").alias("label"), step.alias("step")).count()
+    counts = pd.DataFrame(found.collect(), columns=["language", "label", "step", "n"])
     group = [counts["language"], counts["label"]]
     everyone = counts["n"].groupby(group, dropna=False).transform("sum")
     counts = counts.assign(everyone=everyone).dropna(subset=["step"])
-    scored = counts["n"].groupby([counts["language"], counts["label"]], dropna=False).transform("sum")
-    return counts.assign(weight=counts["n"] * counts["everyone"] / scored)
+    scored_too = counts["n"].groupby([counts["language"], counts["label"]], dropna=False).transform("sum")
+    return counts.assign(weight=counts["n"] * counts["everyone"] / scored_too)
 
 
 def _best_threshold(counts: pd.DataFrame) -> float:
@@ -159,34 +153,21 @@ def _best_threshold(counts: pd.DataFrame) -> float:
     return float((above + below) / 2)
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 6000, longest: int = 20_000,
-    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", language_col: str | None = "lang",
-) -> Network:
-    """A network fitted to at most ``sample`` labelled documents of up to ``longest`` characters.
+def _rows(docs: DataFrame, id_col: str, text_col: str, language_col: str | None) -> DataFrame:
+    language = F.col(language_col) if language_col else F.lit(None).cast("string")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), language.alias("language"))
 
-    The sample takes equal shares of toxic and other documents as far as there
-    are any, chosen by a hash of their ids; ``learn_from`` limits the ids it may
-    use.  A quarter of it is held back to calibrate the score to the true
-    share of toxic documents.  All labelled documents that the network did not learn from then
-    set one threshold for each language, by best F1 at the language's own share of toxic
-    ones; languages with under 20 such documents share one.  With no usable
-    labels the network scores every text by its initial bias.
-    """
-    usable = labels.where(F.col(label_col).isin(0, 1))
-    if learn_from is not None:
-        usable = usable.where(learn_from)
-    usable = usable.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropDuplicates(["id"])
-    totals = dict(usable.groupBy("label").count().collect())
+
+def _train(texts: DataFrame, labels: DataFrame, sample: int, longest: int) -> tuple[Network, list]:
+    """A network without thresholds, and the ids that it learned from."""
+    totals = dict(labels.groupBy("label").count().collect())
     order = F.xxhash64("id", F.lit(11))
-    ids = usable.where("label = 1").orderBy(order).limit(sample // 2).unionByName(usable.where("label = 0").orderBy(order).limit(sample // 2))
-    language = F.col(language_col) if language_col else F.lit(None).cast("string")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), language.alias("language"))
+    ids = labels.where("label = 1").orderBy(order).limit(sample // 2).unionByName(labels.where("label = 0").orderBy(order).limit(sample // 2))
     # The sample has a fixed bound, so it can be sent to every task.
     rows = texts.where(F.length(F.col("text")) <= longest).join(F.broadcast(ids), "id").orderBy(F.xxhash64("id")).limit(sample).collect()
     network = Network()
     if not rows or len({r["label"] for r in rows}) < 2:
-        return network
+        return network, []
     found = [[network.features(block) for _, block in word_blocks(bytes(r["text"]))] for r in rows]
     features = [np.concatenate(f) if f else np.zeros((0, len(PREFIXES)), np.int32) for f in found]
     truth = np.array([r["label"] for r in rows], np.float64)
@@ -197,13 +178,65 @@ def fit(
     # The sample has more toxic documents than the labels have; shift the odds back.
     sampled = truth.mean() / (1 - truth.mean())
     network.shift += float(np.log(totals[1] / totals[0]) - np.log(sampled))
-    learned = {r["id"] for r, h in zip(rows, held, strict=True) if not h}
-    counts = _score_counts(texts.join(usable, "id"), network, learned)
-    network.thresholds = {None: _best_threshold(counts)}
-    for name, own in counts.groupby("language"):
-        if own["n"].sum() >= 20:
-            network.thresholds[name] = _best_threshold(own)
-    return network
+    return network, [r["id"] for r, h in zip(rows, held, strict=True) if not h]
+
+
+def _scores(texts: DataFrame, network: Network) -> DataFrame:
+    """``id, language, score`` of every text."""
+    sent = texts.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = pa.array([sent.value.score(text.as_py()) for text in batch.column(1)], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), scores], ["id", "language", "score"])
+
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, language string, score double")
+
+
+def _judged(scored: DataFrame, thresholds: dict[str | None, float], id_col: str) -> DataFrame:
+    common = F.lit(thresholds.get(None, 0.5))
+    own = [F.when(F.col("language") == name, F.lit(limit)) for name, limit in thresholds.items() if name is not None]
+    return scored.select(F.col("id").alias(id_col), "score", F.coalesce(*own, common).alias("threshold")).withColumn(
+        "toxic", F.col("score") >= F.col("threshold")
+    )
+
+
+def fit_and_score(
+    docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, sample: int = 6000, longest: int = 20_000,
+    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", language_col: str | None = "lang",
+) -> tuple[Network, DataFrame]:
+    """A network fitted to at most ``sample`` labelled documents of up to ``longest`` characters, and what it says of ``docs``.
+
+    The sample takes equal shares of toxic and other documents as far as there
+    are any, chosen by a hash of their ids; ``learn_from`` limits the ids it may
+    use.  A quarter of it is held back to calibrate the score to the true
+    share of toxic documents.  Every document is scored once and the scores are stored.  Those of all labelled
+    documents that the network did not learn from then
+    set one threshold for each language, by best F1 at the language's own share of toxic
+    ones; languages with under 20 such documents share one.  With no usable
+    labels the network scores every text by its initial bias.  The result is
+    that of :func:`score_toxicity`; empty tables give empty ones.
+    """
+    usable = labels.where(F.col(label_col).isin(0, 1))
+    if learn_from is not None:
+        usable = usable.where(learn_from)
+    usable = usable.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropDuplicates(["id"])
+    texts = _rows(docs, id_col, text_col, language_col)
+    network, learned = _train(texts, usable, sample, longest)
+    scored = materialize(_scores(texts, network), "toxicity-scores")
+    if learned:
+        known = docs.sparkSession.createDataFrame([(i,) for i in learned], f"id {scored.schema['id'].dataType.simpleString()}")
+        counts = _score_counts(scored, usable, known)
+        network.thresholds = {None: _best_threshold(counts)}
+        for name, own in counts.groupby("language"):
+            if own["n"].sum() >= 20:
+                network.thresholds[name] = _best_threshold(own)
+    return network, _judged(scored, network.thresholds, id_col)
+
+
+def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, **options) -> Network:
+    """The network of :func:`fit_and_score`, to score other documents with."""
+    return fit_and_score(docs, labels, learn_from, **options)[0]
 
 
 def score_toxicity(
@@ -215,18 +248,4 @@ def score_toxicity(
     the threshold of the row's language (NULL or new languages: the common one).
     NULL counts as empty.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(network)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
-        common = model.thresholds.get(None, 0.5)
-        for batch in batches:
-            scores = [model.score(text.as_py()) for text in batch.column(1)]
-            limits = [model.thresholds.get(language, common) for language in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(limits, pa.float64())], ["id", "score", "threshold"])
-
-    language = F.col(language_col) if language_col else F.lit(None).cast("string")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), language.alias("language"))
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(run, f"id {kind}, score double, threshold double")
-    return scored.select(F.col("id").alias(id_col), "score", "threshold", (F.col("score") >= F.col("threshold")).alias("toxic"))
+    return _judged(_scores(_rows(docs, id_col, text_col, language_col), network), network.thresholds, id_col)
