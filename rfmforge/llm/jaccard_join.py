@@ -7,11 +7,12 @@ the others before their texts are fetched and compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.workspace import materialize
@@ -102,7 +103,7 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
         for seed in _ORDERS:
             rank = (last << np.uint64(58)) | (mix(own ^ seed) >> np.uint64(6))
             orders.append(own[np.argpartition(rank, first - 1)[:first]])
-        places = 1 << max(6, (n - 1).bit_length())
+        places = 1 << max(6, (n - 1).bit_length() - 1)
         odd = np.bincount(((own >> np.uint64(20)) & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
         key = int(np.bitwise_xor.reduce(mix(own * _PLACES[0])) ^ np.uint64(n))
         # The other orders only decide on given pairs, for which half of each hash will do.
@@ -133,16 +134,21 @@ def _shared_shingles(profiles: DataFrame, percent: int) -> DataFrame:
 
     Long copies have very many in common.  A shingle is left out if another one
     is in all of its sets: either in the very same sets, or in those that are
-    all best covered by that other shingle.  So is one that only two sets of
-    too different sizes have.
+    all best covered by that other shingle.  Sets that have a shingle in common
+    only with much larger or smaller ones are left out too.
     """
+    # Sizes that similar sets can have lie in the same band or in neighbouring ones.
+    band = F.floor(F.ln("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n")
     entries = profiles.select("key", "n", F.explode("first").alias("token"))
     tokens = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
     tokens = materialize(tokens.select("token"), "shared-shingles")
-    shared = materialize(entries.join(_sent(tokens), "token").select("key", "n", "token").distinct(), "set-shingles")
+    shared = materialize(entries.join(_sent(tokens), "token").select("key", band.alias("band"), "token").distinct(), "set-shingles")
+    nearby = Window.partitionBy("token").orderBy("band").rangeBetween(-1, 1)  # a shingle has few bands
+    bands = shared.groupBy("token", "band").agg(F.count("*").alias("sets")).withColumn("near", F.sum("sets").over(nearby))
+    bands = materialize(bands.where("near > 1").select("token", "band"), "shingle-bands")
+    shared = materialize(shared.join(_sent(bands), ["token", "band"]).select("key", "token"), "set-shingles")
     holders = [F.bit_xor(F.xxhash64("key", F.lit(seed))).alias(f"holders{seed}") for seed in (1, 2)]
-    met = shared.groupBy("token").agg(F.count("*").alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"), *holders)
-    alike = met.where(f"sets > 2 or 100 * least >= {percent} * most").groupBy("sets", "holders1", "holders2")
+    alike = shared.groupBy("token").agg(F.count("*").alias("sets"), *holders).groupBy("sets", "holders1", "holders2")
     chosen = materialize(alike.agg(F.min("token").alias("token")).select("token", "sets"), "chosen-shingles")
     shared = materialize(shared.join(_sent(chosen), "token").select("key", "token", "sets"), "set-shingles")
     widest = shared.groupBy("key").agg(F.max(F.struct("sets", "token")).alias("widest")).select("key", "widest.token")
