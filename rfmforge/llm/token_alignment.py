@@ -12,7 +12,6 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +56,17 @@ class Alignments(dict):
         for i, text in self.a_bytes.items():
             self.same[i] = whole.get(text, -1)
         self.twin = self.same.tolist()
+        self.twins = [f"{a}|{b}" for a, b in enumerate(self.twin)]
 
     @classmethod
     def of(cls, a_file: str, b_file: str) -> Alignments:
-        """The table of this Python worker, emptied if it has grown to its bound."""
+        """The table of this Python worker; it and its tokenizer's table are emptied when they have grown to their bounds."""
         table = cls._open.get((a_file, b_file))
         if table is None:
             table = cls._open[a_file, b_file] = cls(a_file, b_file)
-        if len(table) > REMEMBERED // 2:
+        if len(table) > REMEMBERED:
             table.clear()
+        if len(table.a) > REMEMBERED // 4:
             table.a.clear()
         return table
 
@@ -76,24 +77,26 @@ class Alignments(dict):
         return value
 
     def _aligned(self, piece: str) -> tuple | None:
-        a, b = array("I", self.a[piece]), self.b.encode(piece)
-        a_text, b_text = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        a, b = array("I", self.a[piece]).tolist(), self.b.encode(piece)
         text = b" " + piece.encode()
-        if b"".join(a_text) != text or b"".join(b_text) != text:
+        if b"".join(map(self.a_bytes.__getitem__, a)) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
             return None
-        if len(a) == len(b) == 1 and self.twin[a[0]] == b[0]:
-            return 1, 1, 1, f"{a[0]}|{b[0]}", a.tobytes(), b""
-        b_ends = {end: k for k, end in enumerate(accumulate(map(len, b_text)), 1)}
-        plain, pairs, groups, i, j = array("I"), array("Q"), [], 0, 0
-        for k, end in enumerate(accumulate(map(len, a_text)), 1):
-            if m := b_ends.get(end):
-                if k == i + 1 and m == j + 1 and self.twin[a[i]] == b[j]:
-                    plain.append(a[i])
+        plain, pairs, groups = [], [], []
+        a_end = b_end = i = j = m = 0  # where the tokens read so far end, where the group began, and B tokens read
+        for k, token in enumerate(a, 1):
+            a_end += len(self.a_bytes[token])
+            while b_end < a_end:
+                b_end += len(self.b_bytes[b[m]])
+                m += 1
+            if a_end == b_end:
+                if k == i + 1 and m == j + 1 and self.twin[token] == b[j]:
+                    plain.append(token)
+                    groups.append(self.twins[token])
                 else:
-                    pairs.append(a[k - 1] * _PAIR + b[m - 1])
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+                    pairs.append(token * _PAIR + b[m - 1])
+                    groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
                 i, j = k, m
-        return len(a), len(b), len(groups), ";".join(groups), plain.tobytes(), pairs.tobytes()
+        return len(a), len(b), len(groups), ";".join(groups), array("I", plain).tobytes(), array("Q", pairs).tobytes()
 
 
 _NOTHING = (0, 0, 0, "", b"", b"")
