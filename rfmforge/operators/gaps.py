@@ -76,19 +76,18 @@ def gap_multiset(tx: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     keys = ["track_id", *within]
     ts = F.col("tranx_date")
     counts = tx.groupBy(*keys, "tranx_date").agg(F.count(F.lit(1)).alias("_c"))
-    timed = counts.where(ts.isNotNull()).withColumn("_d", F.to_date(ts))
-    first_time = F.min("tranx_date").over(Window.partitionBy(*keys, "_d"))
-    timed = timed.withColumn("_first", ts == first_time)
-    firsts = timed.where(F.col("_first")).withColumn(
-        "lag_diff", F.datediff("_d", F.lag("_d").over(Window.partitionBy(*keys).orderBy("_d"))).cast("int")
-    )
+    timed = counts.where(ts.isNotNull())
+    # One row for each of a customer's days: its first time, which carries the gap.
+    days = timed.groupBy(*keys, F.to_date(ts).alias("_d")).agg(F.min("tranx_date").alias("tranx_date"))
+    gap = F.datediff("_d", F.lag("_d").over(Window.partitionBy(*keys).orderBy("_d"))).cast("int")
+    firsts = days.withColumn("lag_diff", gap)
     cols = [*keys, "tranx_date", "lag_diff"]
-    gap_rows = firsts.select(*cols)
-    zero_firsts = firsts.where(F.col("_c") > 1).select(*keys, "tranx_date", F.lit(0).alias("lag_diff"), (F.col("_c") - 1).alias("_c"))
-    zero_rest = timed.where(~F.col("_first")).select(*keys, "tranx_date", F.lit(0).alias("lag_diff"), "_c")
+    # All other rows have a gap of 0: one row less at each first time.
+    less = days.select(*keys, "tranx_date", F.lit(-1).cast("long").alias("_c"))
+    rest = timed.unionByName(less).groupBy(*keys, "tranx_date").agg(F.sum("_c").alias("_c")).where("_c > 0")
+    zeros = rest.select(*keys, "tranx_date", F.lit(0).alias("lag_diff"), "_c")
     untimed = counts.where(ts.isNull()).select(*keys, "tranx_date", F.lit(None).cast("int").alias("lag_diff"), "_c")
-    zeros = _expand(zero_firsts.unionByName(zero_rest).unionByName(untimed), cols, "_c")
-    return gap_rows.unionByName(zeros).select(*keys, "tranx_date", F.col("lag_diff").cast("int").alias("lag_diff"))
+    return firsts.select(*cols).unionByName(_expand(zeros.unionByName(untimed), cols, "_c")).select(*cols)
 
 
 def window_gaps(tx: DataFrame, within: Sequence[str] = ()) -> DataFrame:

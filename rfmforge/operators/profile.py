@@ -23,9 +23,9 @@ holding a third of all rows costs nothing extra.
 
 When a dimension only breaks ties between rows at the same time (country
 and customer type, whose gaps run per customer), only the first row of each
-customer day can carry a non-zero gap.  Rows are reduced to one per customer
-and day, which bounds even the largest customer by its number of active
-days, and a window over those rows finds each day's gap.
+customer day can carry a non-zero gap.  Rows are reduced to one per customer,
+day and dimension value in the same scan, which bounds even the largest customer by its
+active days, and a window over those rows finds each day's gap.
 """
 
 from __future__ import annotations
@@ -135,49 +135,30 @@ def customer_profile(
         "_ord_d": F.when(inside, ord_d),
         "_ord_x": F.when(inside, beyond_exact("orders")) if has_orders else _null("double"),
         "_before": F.when(~inside, ts),
-        "_gap": _null("long"),
-        "_null_gap": F.lit(0).cast("long"),
     }
-    rows = base.select(*[F.col(k) for k in grain], *[v.alias(k) for k, v in parts.items()])
-
+    rows = base.select(*[F.col(k) for k in grain], ts.alias("_ts"), *[v.alias(k) for k, v in parts.items()])
+    measures = {
+        "_rows_in": F.sum("_n"),
+        "_frequency": F.count("_id"),
+        **{k: F.sum(k) for k in parts if k.startswith(("_amt", "_ord"))},
+        "_min_in": F.min("_ts_in"),
+        "_max_in": F.max("_ts_in"),
+        "_last_before": F.max("_before"),
+    }
     if ties:
-        order = F.struct(ts.alias("tranx_date"), *[c for d in ties for c in (F.col(d).isNotNull().alias(f"_has_{d}"), F.col(d).alias(d))])
-        days = base.groupBy(*gap_keys, F.to_date(ts).alias("_d")).agg(F.min(order).alias("_first"))
-        w = Window.partitionBy(*gap_keys).orderBy("_d")
-        days = days.withColumn("_gap", F.datediff("_d", F.lag("_d").over(w)).cast("long"))
-        firsts = days.where(F.col("_first.tranx_date") >= period.start_ts()).select(
-            *[F.col(k) for k in gap_keys],
-            *[F.col(f"_first.{d}").alias(d) for d in ties],
-            F.lit(0).cast("long").alias("_n"),
-            _null("string").alias("_id"),
-            _null("long").alias("_amt_c"),
-            _null(EXACT).alias("_amt_d"),
-            _null("double").alias("_amt_x"),
-            _null("timestamp_ntz").alias("_ts_in"),
-            _null("long").alias("_ord_c"),
-            _null(EXACT).alias("_ord_d"),
-            _null("double").alias("_ord_x"),
-            _null("timestamp_ntz").alias("_before"),
-            F.col("_gap"),
-            F.col("_gap").isNull().cast("long").alias("_null_gap"),
+        # The rows of a customer's day, by dimension.  All but the day's first row have a gap of 0.
+        days = rows.groupBy(*grain, F.to_date("_ts").alias("_d")).agg(F.min("_ts").alias("_first"), *[v.alias(k) for k, v in measures.items()])
+        in_order = Window.partitionBy(*gap_keys).orderBy("_d", "_first", *[F.col(d).asc_nulls_first() for d in ties])
+        days = days.withColumn("_gap", F.datediff("_d", F.lag("_d").over(in_order)).cast("long"))
+        counted = F.col("_first") >= period.start_ts()
+        folds = {"_min_in": F.min, "_max_in": F.max, "_last_before": F.max}
+        agg = days.groupBy(*grain).agg(
+            F.sum(F.when(counted, F.col("_gap"))).alias("_lat_sum"),
+            F.count_if(counted & F.col("_gap").isNull()).alias("_null_gaps"),
+            *[folds.get(k, F.sum)(k).alias(k) for k in measures],
         )
-        rows = rows.unionByName(firsts)
-
-    agg = rows.groupBy(*grain).agg(
-        F.sum("_n").alias("_rows_in"),
-        F.count("_id").alias("_frequency"),
-        F.sum("_amt_c").alias("_amt_c"),
-        F.sum("_amt_d").alias("_amt_d"),
-        F.sum("_amt_x").alias("_amt_x"),
-        F.min("_ts_in").alias("_min_in"),
-        F.max("_ts_in").alias("_max_in"),
-        F.sum("_ord_c").alias("_ord_c"),
-        F.sum("_ord_d").alias("_ord_d"),
-        F.sum("_ord_x").alias("_ord_x"),
-        F.max("_before").alias("_last_before"),
-        F.sum("_gap").alias("_lat_sum"),
-        F.sum("_null_gap").alias("_null_gaps"),
-    )
+    else:
+        agg = rows.groupBy(*grain).agg(*[v.alias(k) for k, v in measures.items()])
     agg = with_totals(agg)
     if ties:
         latency = F.coalesce(
