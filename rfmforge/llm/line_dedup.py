@@ -5,7 +5,7 @@ Everything here is made of Spark's own functions.
 
 from __future__ import annotations
 
-import random
+import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +15,11 @@ from .components import connected_groups
 
 #: Up to this many rows of four short columns are sent to every task; more are joined by a shuffle.
 BROADCAST_ROWS = 300_000
-#: Words in a shingle, and MinHash values taken of each line's shingles.  Of two lines of n words with n / 5 edits,
-#: each of which changes three shingles at most, a quarter of the shingles is common.  So one value is equal with
-#: probability 1/4 or more, and one of 16 with 99%.
-SHINGLE = 3
-MINIMA = 16
+#: Of a line's longest words, each two together are a block.  If a fifth of the words is changed anywhere, at least two
+#: of the five are left in 99% of the lines, and long words are rare enough that other lines seldom have the same two.
+LONGEST = 5
+#: Bits in which the SimHashes of lines may differ.  With a fifth of the words changed, 13 of 64 differ on average.
+MOST_BITS = 23
 #: A line's id has a hash in its low bits and the number of words, up to ``MOST_WORDS``, above.
 HASH_BITS = 52
 MOST_WORDS = (1 << 63 - HASH_BITS) - 1
@@ -40,23 +40,40 @@ def _close_lengths(p: Column, q: Column, similarity: float) -> Column:
     return (F.abs(n - m) <= F.floor(F.greatest(n, m) * (1 - similarity) + 1e-9)) | (F.greatest(n, m) == MOST_WORDS)
 
 
+def _longest_words(words: Column) -> Column:
+    """The ``LONGEST`` longest words, in an order that is the same in every line, as numbers of length and hash."""
+    rank = F.transform(words, lambda w: F.shiftleft(F.least(F.length(w), F.lit(127)).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8)))
+    return F.slice(F.sort_array(rank, asc=False), 1, LONGEST)
+
+
 def _shared_blocks(lines: DataFrame) -> DataFrame:
-    """``block, id, first``: the lines of ``lines(key, normal)`` that have a MinHash value in common with another.
+    """``block, id, first``: the lines of ``lines(id, longest)`` that have two long words in common with another.
 
-    ``id`` is made of the key's hash and the line's length, ``first`` is the smallest in the block.  A line has
-    as many shingles as words; the last ones are shorter.
+    ``first`` is the smallest id in the block.
     """
-    words = lines.select("key", F.split("normal", " ").alias("words"))
-    hashed = F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, SHINGLE)]))
-    shingles = words.select("key", F.explode(hashed).alias("h"))
-    salts = random.Random(23)
-    minima = [F.min(F.col("h").bitwiseXOR(F.lit(salts.getrandbits(63)))).alias(f"m{k}") for k in range(MINIMA)]
-    blocks = F.explode(F.array(*[F.xxhash64(F.lit(k), f"m{k}") for k in range(MINIMA)]))
-    line_id = F.shiftleft(F.least("n", F.lit(MOST_WORDS)), HASH_BITS).bitwiseOR(_line_hash(F.xxhash64("key")))
-    held = shingles.groupBy("key").agg(F.count("*").alias("n"), *minima).select(line_id.alias("id"), blocks.alias("block"))
-    block = Window.partitionBy("block")
-    met = held.select("block", "id", F.min("id").over(block).alias("first"), F.max("id").over(block).alias("last"))
-    return met.where("first != last").drop("last")
+    pairs = [F.xxhash64(F.get("longest", F.lit(i)), F.get("longest", F.lit(j))) for i, j in itertools.combinations(range(LONGEST), 2)]
+    held = lines.select("id", F.explode(F.array_distinct(F.array(*pairs))).alias("block"))
+    ends = held.groupBy("block").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    ends = materialize(ends.select("block", "first"), "line-blocks")
+    few = F.broadcast(ends) if ends.count() <= BROADCAST_ROWS else ends
+    return held.join(few, "block").select("block", "id", "first")
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """``id, print``: the 64-bit SimHash of each line's words, for ``lines(id, normal)``.
+
+    A bit is set if it is in over half of the words' hashes.  Each sum counts two bits, one in either half.
+    """
+    words = lines.select("id", F.explode(F.split("normal", " ")).alias("word")).select("id", F.xxhash64("word").alias("h"))
+    both = F.lit((1 << 32) + 1)
+    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(both)).alias(f"s{k}") for k in range(32)]
+    counted = words.groupBy("id").agg(F.count("*").alias("n"), *sums)
+    bits = F.lit(0).cast("long")
+    for k in range(32):
+        low, high = F.col(f"s{k}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"s{k}", 32)
+        for count, place in ((low, k), (high, k + 32)):
+            bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), place))
+    return counted.select("id", bits.alias("print"))
 
 
 def _word_marks(line: Column) -> Column:
@@ -83,22 +100,29 @@ def _similar(x: Column, y: Column, similarity: float) -> Column:
 def _similar_lines(shared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``a, b``: links that join the same lines as all similar pairs within a block of ``shared(block, id, first)`` do.
 
-    ``texts`` has ``key, id, marks``.  Every line is compared with the first one
+    ``texts`` has ``key, id, marks, print``.  Every line is compared with the first one
     of its block.  Those similar to it are joined already; only lines unlike
-    their first one are compared with the whole block.
+    their first one are compared with the whole block.  Texts are only fetched for
+    pairs whose lengths and SimHashes are close.
     """
+    prints = materialize(texts.select("id", "print"), "line-prints")
+    few = F.broadcast(prints) if prints.count() <= BROADCAST_ROWS else prints
+
+    def possible(p: str, q: str) -> Column:
+        return _close_lengths(F.col(p), F.col(q), similarity) & (F.bit_count(F.col(f"{p}_print").bitwiseXOR(F.col(f"{q}_print"))) <= MOST_BITS)
 
     def compared(pairs: DataFrame) -> DataFrame:
         x = texts.select(F.col("id").alias("p"), F.col("key").alias("a"), F.col("marks").alias("x"))
         y = texts.select(F.col("id").alias("q"), F.col("key").alias("b"), F.col("marks").alias("y"))
-        near = pairs.where(_close_lengths(F.col("p"), F.col("q"), similarity)).distinct()
-        return near.join(x, "p").join(y, "q").where(_similar(F.col("x"), F.col("y"), similarity)).select("p", "q", "a", "b")
+        return pairs.distinct().join(x, "p").join(y, "q").where(_similar(F.col("x"), F.col("y"), similarity)).select("p", "q", "a", "b")
 
-    others = shared.where("id != first")
-    by_first = materialize(compared(others.select(F.col("first").alias("p"), F.col("id").alias("q"))), "lines-by-first")
+    others = shared.where("id != first").join(few.withColumnRenamed("print", "id_print"), "id")
+    others = materialize(others.join(few.select(F.col("id").alias("first"), F.col("print").alias("first_print")), "first"), "line-blocks")
+    by_first = materialize(compared(others.where(possible("first", "id")).select(F.col("first").alias("p"), F.col("id").alias("q"))), "lines-by-first")
     like = by_first.select(F.col("p").alias("first"), F.col("q").alias("id")).distinct()
-    odd = others.join(like, ["first", "id"], "left_anti").select("block", F.col("id").alias("odd"))
-    rest = odd.join(others, "block").where("odd != id").select(F.least("odd", "id").alias("p"), F.greatest("odd", "id").alias("q"))
+    odd = others.join(like, ["first", "id"], "left_anti").select("block", F.col("id").alias("odd"), F.col("id_print").alias("odd_print"))
+    meet = (F.col("o.block") == F.col("s.block")) & (F.col("odd") != F.col("id")) & possible("odd", "id")
+    rest = odd.alias("o").join(others.alias("s"), meet).select(F.least("odd", "id").alias("p"), F.greatest("odd", "id").alias("q"))
     return by_first.select("a", "b").unionByName(compared(rest).select("a", "b"))
 
 
@@ -109,9 +133,9 @@ def repeated_lines(
 
     ``body`` is a hash of the whole text, ``line`` the line's number from 0.  Lines are
     equal if they are after normalising, and near if the edits between them, counted in
-    words, are at most ``1 - similarity`` of the longer one.  Near lines are looked for by
-    MinHash, which finds 99% of the pairs of similarity 0.8 and more of those above.  Of each
-    connected group, the first line by document id, text hash and number has ``keep``.
+    words, are at most ``1 - similarity`` of the longer one.  Near lines are looked for among those
+    that share two of their longest words and have close SimHashes, which finds 98% of the pairs
+    of similarity 0.8 and more of those above.  Of each connected group, the first line by document id, text hash and number has ``keep``.
     Lines of fewer than ``min_words`` words are only compared for being equal, and never
     count as repeated if they also have fewer than ``min_letters`` letters and digits.
     Languages without blanks have long lines of one word.
@@ -123,20 +147,27 @@ def repeated_lines(
     enough = rf"^[^\p{{L}}\p{{N}}]*+(?:(?:[\p{{L}}\p{{N}}][^\p{{L}}\p{{N}}]*+){{{min_letters}}}|(?:[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}]++){{{min_words - 1}}}[\p{{L}}\p{{N}}])"
     lines = split.where(F.col("content").rlike(enough))
     lines = lines.select("id", "body", "line", _normal(F.col("content")).alias("normal"))
-    keyed = lines.withColumn("key", F.unhex(F.md5("normal")))
-    places = materialize(keyed.select("id", "body", "line", "key"), "line-places")
-
-    long = keyed.where(F.size(F.split("normal", " ")) >= min_words)
-    shared = materialize(_shared_blocks(long.groupBy("key").agg(F.any_value("normal").alias("normal"))), "shared-blocks")
-
-    # The texts to compare are fetched from one place each, by document.
-    met = shared.select("id").distinct().withColumnRenamed("id", "line_id")
-    found = places.join(met, _line_hash(F.xxhash64("key")) == _line_hash(F.col("line_id"))).groupBy("key", "line_id").agg(F.min(F.struct("id", "body", "line")).alias("place"))
+    words = F.split("normal", " ")
+    keyed = lines.select("id", "body", "line", F.unhex(F.md5("normal")).alias("key"), words.alias("words"))
+    n = F.size("words")
+    line_id = F.shiftleft(F.least(n, F.lit(MOST_WORDS)).cast("long"), HASH_BITS).bitwiseOR(_line_hash(F.xxhash64("key")))
+    places = keyed.select("id", "body", "line", "key", F.when(n >= min_words, line_id).alias("line_id"), F.when(n >= min_words, _longest_words(F.col("words"))).alias("longest"))
+    places = materialize(places, "line-places")
+
+    # One place of each long line, where its text is fetched from if it has to be compared.
+    about = [F.min(F.struct("id", "body", "line")).alias("place"), F.min("longest").alias("longest")]
+    long = materialize(places.where("line_id is not null").groupBy("key", "line_id").agg(*about), "long-lines")
+    shared = materialize(_shared_blocks(long.select(F.col("line_id").alias("id"), "longest")), "shared-blocks")
+    met = materialize(shared.select(F.col("id").alias("line_id")).distinct(), "met-lines")
+    found = long.join(F.broadcast(met) if met.count() <= BROADCAST_ROWS else met, "line_id")
     found = materialize(found.select("key", "line_id", F.col("place.id").alias("at"), "place.body", "place.line"), "lines-to-compare")
     few = F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
     here = F.col("id").eqNullSafe(F.col("at")) & (F.col("l.body") == F.col("f.body")) & (F.col("l.line") == F.col("f.line"))
-    texts = split.alias("l").join(few.alias("f"), here).groupBy("key", "line_id").agg(F.any_value("content").alias("content"))
-    texts = materialize(texts.select("key", F.col("line_id").alias("id"), _word_marks(_normal(F.col("content"))).alias("marks")), "compared-lines")
+    # Documents repeated with id and text give a line more than once.
+    fetched = split.alias("l").join(few.alias("f"), here).groupBy("key", "line_id").agg(F.any_value("content").alias("content"))
+    fetched = materialize(fetched.select("key", F.col("line_id").alias("id"), _normal(F.col("content")).alias("normal")), "fetched-lines")
+    texts = fetched.select("key", "id", _word_marks(F.col("normal")).alias("marks")).join(_fingerprints(fetched), "id")
+    texts = materialize(texts, "compared-lines")
     links = _similar_lines(shared, texts, similarity)
     groups = connected_groups(links).withColumnRenamed("node", "key")
 

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rfmforge.llm import components
 from rfmforge.llm.components import connected_groups
@@ -183,7 +184,9 @@ def test_comparing_with_first_lines_joins_what_all_pairs_join(spark):
     shared = [(n, i, min(i for _, i, _ in block)) for n, block in enumerate(blocks) for _, i, _ in block]
     links = [(a, b) for block in blocks for a, _, x in block for b, _, y in block if a < b and edits(x, y) <= int(12 * 0.2)]
     found = _similar_lines(
-        spark.createDataFrame(shared, "block long, id long, first long"), spark.createDataFrame(texts, "key long, id long, marks string"), 0.8
+        spark.createDataFrame(shared, "block long, id long, first long"),
+        spark.createDataFrame(texts, "key long, id long, marks string").withColumn("print", F.lit(0).cast("long")),
+        0.8,
     )
     keys = range(len(texts))
     expected = roots(keys, links)
