@@ -26,10 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     tagger = language_id.fit(docs)
     if not tagger.languages:
         return docs
-    found = language_id.predict_language(docs, tagger)
-    unknown = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_SHARE)).select("doc_id").distinct()
-    unknown = materialize(unknown, "no-language")
-    return docs.join(unknown.withColumnRenamed("doc_id", "__id"), docs["doc_id"].eqNullSafe(F.col("__id")), "left_anti")
+    # Predictions go with id and text, as ids can be missing or repeated.
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("body"))
+    found = language_id.predict_language(docs.select(row.alias("row"), "text"), tagger, id_col="row")
+    unknown = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_SHARE)).select(F.col("row.id").alias("__id"), F.col("row.body").alias("__body"))
+    unknown = materialize(unknown.distinct(), "no-language")
+    return docs.join(unknown, docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__body")), "left_anti")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
