@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -84,8 +84,10 @@ def common_licenses() -> dict[str, list[str]]:
         found[name] += [f"{lead} {c}" for lead in LEADS for c in called]
         found[name] += [f"SPDX-License-Identifier: {name}{end}" for end in ("", "-only", "-or-later")]
     found["BSD"] += [f"SPDX-License-Identifier: BSD-{n}-Clause" for n in (2, 3)]
-    for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
-        found[path.stem].append(path.read_text())
+    # Also found if the library is imported from an archive.
+    texts = [file for file in resources.files(__package__).joinpath("licenses").iterdir() if file.name.endswith(".txt")]
+    for file in sorted(texts, key=lambda f: f.name):
+        found[file.name.removesuffix(".txt")].append(file.read_text())
     return dict(found)
 
 

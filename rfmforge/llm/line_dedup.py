@@ -189,12 +189,12 @@ def drop_repeated_lines(
     Documents repeated with id and text lose the same lines.
     """
     found = repeated_lines(docs, min_words, min_letters, similarity, id_col, text_col)
-    gone = found.where("not keep").groupBy("id", "body").agg(F.collect_set("line").alias("gone"))
-    gone = gone.select(F.col("id").alias("__id"), F.col("body").alias("__body"), "gone")
+    gone = found.where("not keep").groupBy("id", "body").agg(F.collect_set("line").alias("__gone"))
+    gone = gone.select(F.col("id").alias("__id"), F.col("body").alias("__body"), "__gone")
     body = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     joined = docs.join(gone, docs[id_col].eqNullSafe(gone["__id"]) & (body == gone["__body"]), "left")
-    joined = joined.withColumn("__lines", F.when(F.col("gone").isNotNull(), F.split(F.col(text_col), "\n")))
-    left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("gone"))
-    text = F.when(F.col("gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.col("__lines")[i]), "\n"))
+    joined = joined.withColumn("__lines", F.when(F.col("__gone").isNotNull(), F.split(F.col(text_col), "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__gone"))
+    text = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.col("__lines")[i]), "\n"))
     kept = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*kept, F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))
+    return joined.select(*kept, F.coalesce(F.size("__gone"), F.lit(0)).alias("lines_removed"))

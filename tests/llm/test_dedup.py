@@ -156,7 +156,8 @@ def test_nearly_equal_lines_are_found(spark):
 
 def test_equal_lines_of_few_words_are_found(spark):
     lines = ["Terms and conditions", "この文章は空白のない長い一行です", "a b c d e"]
-    docs = spark.createDataFrame([(i, "\n".join([*lines, "Contents", f"Terms and condition{i}"])) for i in range(3)], "doc_id long, text string")
+    rows = [(i, "\n".join([*lines, "Contents", f"Terms and condition{i}"]), i) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone long")
     found = {r["doc_id"]: r["text"].split("\n") for r in drop_repeated_lines(docs).collect()}
     own = {i: ["Contents", f"Terms and condition{i}"] for i in range(3)}
     assert found == {0: lines + own[0], 1: own[1], 2: own[2]}
