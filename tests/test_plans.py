@@ -48,3 +48,12 @@ def test_row_gaps_aggregate_before_any_shuffle(spark, data_dir, no_aqe):
     assert scan_exchanges
     assert "partial_count" in plan
     assert "Window [row_number()" not in plan
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_looked_for(spark, tmp_path, no_aqe):
+    rows = [(1, "a", 0.5), (1, "a", 0.5), (1, "A", 0.5), (2, None, None), (2, None, None), (3, "a", 0.5)]
+    spark.createDataFrame(rows, "line_id long, memo string, gross_amount double").write.parquet(f"{tmp_path}/purchase_lines.parquet")
+    found = C.dedupe_purchase_lines(spark, str(tmp_path))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, set(rows)))
+    above, below = _plan(found).split("Exchange")
+    assert "HashAggregate" in above and "Aggregate" not in below
