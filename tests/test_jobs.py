@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import differences, duckdb_rows
 from rfmforge.plans import catalog as C
+from rfmforge.plans import rfm
 from rfmforge.plans.reference_sql import TRAILING_JOB_CUSTOMERS_SQL
 from rfmforge.plans.rfm import run_rfm_job
 from rfmforge.sources.files import read_csv
@@ -49,6 +50,19 @@ def test_outputs_written_and_appended(spark, data_dir):
     assert differences(customers.limit(10**9).dropDuplicates(["uid"]).drop("uid").distinct(), first.customers.drop("uid").toPandas()) == []
 
 
+def test_customer_table_is_only_stored_as_csv(spark, data_dir, monkeypatch):
+    stored, keep = [], rfm.materialize
+    monkeypatch.setattr(rfm, "materialize", lambda df, *name: stored.append(df.columns) or keep(df, *name))
+    root = tempfile.mkdtemp(prefix="rfmforge-job-")
+    lines = os.path.join(data_dir, "sf0.001", "purchase_lines.parquet")
+    job = run_rfm_job(spark, lines, C.JOB_MAPPING, f"{root}/customers", f"{root}/summary", start="2024-01-01", end="2024-12-31")
+    assert not any({"uid", "segments"} & set(columns) for columns in stored)
+    # Rows scored again for the caller have the ids that were written.
+    written = read_csv(spark, f"{root}/customers", job.customers.schema).select("uid", "track_id")
+    assert differences(written, job.customers.select("uid", "track_id").toPandas()) == []
+    assert written.select("uid").distinct().count() == written.count()
+
+
 def test_all_dimension_job_keys(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     got = C.rfm_job_all_dimensions(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 import rfmforge as rf
 from oracle import differences
 from rfmforge.operators import gaps as G
+from rfmforge.operators import profile as P
 from rfmforge.operators.gaps import gap_multiset, purchase_gaps, window_gaps
 from rfmforge.operators.period import explicit
 from rfmforge.operators.profile import customer_profile, period_profiles
@@ -46,6 +47,16 @@ def test_profile_latency_paths(spark):
         assert differences(got, expected) == [], dims
 
 
+def test_profiles_do_not_depend_on_who_is_frequent(spark, monkeypatch):
+    tx = spark.createDataFrame(_rows(), SCHEMA)
+    period, dims = explicit("2024-01-02", "2024-03-20"), ("product", "country")
+    expected = _brute_profile(tx, period, dims, ("product",)).toPandas()
+    for frequent in (1, 3, 10_000):  # nobody, one customer, everybody
+        monkeypatch.setattr(P, "FREQUENT", frequent)
+        got = customer_profile(tx, period, dims)
+        assert differences(got.select("track_id", *dims, "frequency", "total_latency"), expected) == [], frequent
+
+
 def test_row_gaps_match_window(spark, monkeypatch):
     tx = spark.createDataFrame(_rows(), SCHEMA)
     for within in ((), ("product",)):
