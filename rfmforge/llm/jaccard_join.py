@@ -1,8 +1,9 @@
 """Documents whose word shingles are nearly the same set, and the groups that they form.
 
-If two sets are similar enough, their first few members in any order of all
-shingles have one in common.  Sets that meet in a first order must also meet in
-the others before their texts are fetched and compared exactly.
+Very similar sets are cut into more parts than they have differences, so that
+one part is equal in both.  For less similar ones, the first few members in any order of all
+shingles have one in common.  Sets that meet in either way must also meet in
+two other orders before their texts are fetched and compared exactly.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ FREQUENT = 1_000_000
 _HELD = 2_000_000
 #: Tables of up to this many rows of short columns are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: From this similarity on, in hundredths, sets are looked up by parts, which then hold about eight shingles each.  Unlike
+#: texts often have a shingle in common, and more often the more texts there are, but hardly ever a whole part.
+PARTS_FROM = 90
 #: Sets compared with each other in one step.  More that share a shingle are dealt out to several steps.
 CHUNK = 500
 _ORDERS = tuple(np.array([0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD6E8FEB86659FD93], np.uint64))
@@ -46,6 +50,46 @@ def shingles(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(total)
 
 
+def _size_limits(n: int, percent: int) -> list[int]:
+    """The largest sizes of the group of sizes that ``n`` is in and of the group below.
+
+    Similar sets are in the same group or in neighbouring ones.
+    """
+    if percent == 100:
+        return [n]
+    below, limit = 0, 0
+    while limit < n:
+        below, limit = limit, (limit + 1) * 100 // percent
+    return [limit, below] if below else [limit]
+
+
+def _parts(own: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the parts of a set of sorted shingles; any two sets that are similar enough have one in common.
+
+    Parts are ranges of shingles, as many for all sets of a group of sizes.  Each
+    difference between two sets changes one part, and there are more parts than differences.
+    Some spare parts make up for empty ones, which say nothing; only
+    a set with more empty parts than that is looked up by them as well.
+    """
+    sums = np.zeros(len(own) + 1, np.uint64)
+    np.cumsum(mix(own ^ _ORDERS[0]), out=sums[1:])
+    found = []
+    for largest in _size_limits(len(own), percent):
+        differences = (100 - percent) * largest // percent
+        spare = 1 + differences // 32 if differences else 0
+        count = differences + 1 + spare
+        held = np.bincount((((own >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64), minlength=count)
+        ends = np.cumsum(held)
+        parts = sums[ends] - sums[ends - held]
+        empty = held == 0
+        if np.count_nonzero(empty) > spare:
+            parts[empty] = np.flatnonzero(empty).astype(np.uint64) + np.uint64(largest << 32)
+        else:
+            parts = parts[~empty]
+        found.append(mix(parts))
+    return np.concatenate(found)
+
+
 def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and the magnitude of how often tasks saw them.
 
@@ -81,7 +125,7 @@ def _frequent(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """One row for each text: its set's size and hash, its first shingles in each order, and a parity sketch.
+    """One row for each text: its set's size and hash, what it is looked up by, its first shingles in two more orders, and a parity sketch.
 
     The sketch has a bit for each place that an odd number of shingles fall on.
     Where two sketches differ the sets do too, so it bounds their difference from below.
@@ -100,16 +144,17 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
             last = np.where(known[at] == own, magnitude[at] + np.uint64(1), last)
         first = n + percent * n // -100 + 1
         orders = []
-        for seed in _ORDERS:
+        for seed in _ORDERS[1:] if percent >= PARTS_FROM else _ORDERS:
             rank = (last << np.uint64(58)) | (mix(own ^ seed) >> np.uint64(6))
             orders.append(own[np.argpartition(rank, first - 1)[:first]])
+        lookup = _parts(own, percent) if percent >= PARTS_FROM else orders[0]
         places = 1 << max(6, (n - 1).bit_length() - 1)
         odd = np.bincount(((own >> np.uint64(20)) & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
         key = int(np.bitwise_xor.reduce(mix(own * _PLACES[0])) ^ np.uint64(n))
         # The other orders only decide on given pairs, for which half of each hash will do.
-        second, third = ((part >> np.uint64(32)).astype(np.uint32).view(np.int32) for part in orders[1:])
+        second, third = ((part >> np.uint64(32)).astype(np.uint32).view(np.int32) for part in orders[-2:])
         sketch = np.packbits(odd.astype(bool), bitorder="little").tobytes()
-        return n, key - (1 << 64) if key >> 63 else key, orders[0].view(np.int64), second, third, sketch
+        return n, key - (1 << 64) if key >> 63 else key, lookup.view(np.int64), second, third, sketch
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,10 +163,10 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
             columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], names)
 
-    names = ["id", "text_hash", "n", "key", "first", "second", "third", "sketch"]
+    names = ["id", "text_hash", "n", "key", "lookup", "second", "third", "sketch"]
     rows = texts.select("id", "text", "text_hash")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, text_hash long, n long, key long, first array<long>, second array<int>, third array<int>, sketch binary")
+    return rows.mapInArrow(run, f"id {kind}, text_hash long, n long, key long, lookup array<long>, second array<int>, third array<int>, sketch binary")
 
 
 def _sent(table: DataFrame) -> DataFrame:
@@ -130,16 +175,16 @@ def _sent(table: DataFrame) -> DataFrame:
 
 
 def _shared_shingles(profiles: DataFrame, percent: int) -> DataFrame:
-    """``key, token, sets``: which sets have which first shingles in common, and how many.
+    """``key, token, sets``: which sets have which parts or first shingles in common, and how many.
 
-    Long copies have very many in common.  A shingle is left out if another one
+    Both are called shingles here.  Long copies have very many in common.  A shingle is left out if another one
     is in all of its sets: either in the very same sets, or in those that are
     all best covered by that other shingle.  Sets that have a shingle in common
     only with much larger or smaller ones are left out too.
     """
     # Sizes that similar sets can have lie in the same band or in neighbouring ones.
     band = F.floor(F.ln("n") / math.log(100 / percent) + 1e-9).cast("int") if percent < 100 else F.col("n")
-    entries = profiles.select("key", "n", F.explode("first").alias("token"))
+    entries = profiles.select("key", "n", F.explode("lookup").alias("token"))
     tokens = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
     tokens = materialize(tokens.select("token"), "shared-shingles")
     shared = materialize(entries.join(_sent(tokens), "token").select("key", band.alias("band"), "token").distinct(), "set-shingles")

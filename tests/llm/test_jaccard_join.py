@@ -1,6 +1,8 @@
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rfmforge.llm import jaccard_join
 from rfmforge.llm.jaccard_join import shingles, similar_documents
@@ -70,6 +72,32 @@ def test_groups_equal_a_search_over_all_pairs(spark, monkeypatch, size, percent,
     assert 20 < len({r[2] for r in expected}) < len(rows) - 100
 
 
+@pytest.mark.parametrize("percent", [90, 97, 100])
+def test_similar_sets_have_a_part_in_common(percent):
+    rng = np.random.default_rng(2)
+    for n in [*range(1, 60), 100, 333, 5000]:
+        for bits in (64, 40, 33):  # fewer bits leave most parts empty
+            pool = rng.permutation(np.unique(rng.integers(0, (1 << bits) - 1, 2 * n + 20, dtype=np.uint64)))
+            for added in {0, n * (100 - percent) // percent, n * (100 - percent) // percent // 2}:
+                gone = 0
+                while 100 * (n - gone - 1) >= percent * (n + added) and n - gone > 1:
+                    gone += 1
+                a, b = np.sort(pool[:n]), np.sort(pool[gone : n + added])
+                assert 100 * (n - gone) >= percent * (n + added)
+                assert np.intersect1d(jaccard_join._parts(a, percent), jaccard_join._parts(b, percent)).size
+
+
+def test_unlike_texts_with_common_shingles_do_not_meet(spark):
+    # Made-up texts of thirty words, so that most have some shingle in common with others.
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123", k=150)) for _ in range(300)]
+    rows = [*enumerate(texts), (300, texts[0] + " z")]
+    docs = spark.createDataFrame(rows, "id long, text string").select("id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_hash"))
+    profiles = jaccard_join._profiles(docs, 3, 90)
+    met = jaccard_join._shared_shingles(profiles, 90).select("key").distinct().join(profiles, "key").select("id")
+    assert {r["id"] for r in met.collect()} == {0, 300}
+
+
 def test_odd_rows(spark, odd_docs):
     found = sorted(map(str, similar_documents(odd_docs).collect()))
     assert len(found) == odd_docs.count()
