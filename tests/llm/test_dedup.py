@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rfmforge.llm import components
 from rfmforge.llm.components import connected_groups
 from rfmforge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from rfmforge.llm.line_dedup import _similar_lines, drop_repeated_lines
+from rfmforge.llm.line_dedup import WORD_BITS, _marked, _shared_blocks, _similar_lines, drop_repeated_lines
 from rfmforge.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
 
 
@@ -212,3 +212,22 @@ def test_lines_of_similarity_0_8_are_found(spark):
     removed = {r["doc_id"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_removed = 1").collect()}
     assert all(i % 2 for i in removed)
     assert len(removed) >= 0.98 * 600
+
+
+def test_lines_of_far_lengths_share_no_block(spark):
+    sizes = [10, 11, 13, 40, 80, 90, 300]
+    lines = spark.createDataFrame([(n << WORD_BITS | size, [1, 2, 3, 4, 5]) for n, size in enumerate(sizes)], "id long, longest array<int>")
+    blocks = defaultdict(set)
+    for r in _shared_blocks(lines, 0.8).collect():
+        blocks[r["block"]].add(sizes[r["id"] >> WORD_BITS])
+    assert {frozenset(b) for b in blocks.values()} == {frozenset({10, 11, 13}), frozenset({80, 90})}
+
+
+def test_rows_a_join_needs_are_marked(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"), F.lit("x").alias("text"))
+    marked = _marked(rows, rows.where("id is null or id % 7 = 0"), F.col("id"), F.col("text"))
+    assert marked.columns == ["id", "text", "__wanted"]
+    found = {r["id"] for r in marked.where("__wanted").collect()}
+    needed = {None, *range(7, 20_000, 7)}
+    assert found >= needed and len(found) < len(needed) + 100
+    assert marked.count() == 20_000
